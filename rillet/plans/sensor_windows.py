@@ -148,7 +148,7 @@ def window_counts_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 _VALID = (
     "SELECT DISTINCT seq, id, name, ts_ms, temperature FROM sensor_readings "
-    "WHERE name IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)"
+    "WHERE name IS NOT NULL AND NOT (temperature IS NULL) AND NOT isnan(temperature)"
 )
 
 

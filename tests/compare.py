@@ -20,7 +20,10 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    tbl = con.sql(sql).to_arrow_table()
+    if hasattr(tbl, "read_all"):
+        tbl = tbl.read_all()
+    return tbl.to_pandas(date_as_object=True)
 
 
 def _norm_value(v):
