@@ -91,28 +91,28 @@ def with_halo(
     rsort = [F.col(c).asc() if descending else F.col(c).desc() for c in order]
     bsort = F.col(bucket).desc() if descending else F.col(bucket).asc()
 
-    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_h_n"))
     wk = _window(keys).orderBy(bsort)
-    counts = counts.withColumn("_cum", F.sum("_n").over(wk.rowsBetween(Window.unboundedPreceding, 0)))
-    counts = counts.withColumn("_before", F.col("_cum") - F.col("_n"))
+    counts = counts.withColumn("_h_cum", F.sum("_h_n").over(wk.rowsBetween(Window.unboundedPreceding, 0)))
+    counts = counts.withColumn("_before", F.col("_h_cum") - F.col("_h_n"))
 
     # Each source bucket feeds the next (at most k) buckets whose first row
     # lies within k rows after the source's last row.
     targets = counts.withColumn(
-        "_next",
+        "_h_next",
         F.collect_list(F.struct(F.col(bucket).alias("b"), F.col("_before").alias("sb"))).over(wk.rowsBetween(1, k)),
-    ).select(*keys, F.col(bucket).alias("_src"), "_cum", F.explode("_next").alias("_t"))
+    ).select(*keys, F.col(bucket).alias("_h_src"), "_h_cum", F.explode("_h_next").alias("_h_t"))
 
     tail_rank = F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(*rsort))
-    tail = df.withColumn("_rd", tail_rank).where(F.col("_rd") <= k).withColumnRenamed(bucket, "_src")
+    tail = df.withColumn("_h_rd", tail_rank).where(F.col("_h_rd") <= k).withColumnRenamed(bucket, "_h_src")
     halo = (
-        tail.join(targets, [*keys, "_src"])
-        .withColumn("_idx", F.col("_cum") - F.col("_rd"))
-        .where(F.col("_idx") >= F.col("_t.sb") - k)
-        .withColumn(bucket, F.col("_t.b"))
-        .withColumn("_before", F.col("_t.sb"))
+        tail.join(targets, [*keys, "_h_src"])
+        .withColumn("_h_idx", F.col("_h_cum") - F.col("_h_rd"))
+        .where(F.col("_h_idx") >= F.col("_h_t.sb") - k)
+        .withColumn(bucket, F.col("_h_t.b"))
+        .withColumn("_before", F.col("_h_t.sb"))
         .withColumn("_halo", F.lit(True))
-        .drop("_src", "_cum", "_t", "_rd", "_idx")
+        .drop("_h_src", "_h_cum", "_h_t", "_h_rd", "_h_idx")
     )
     own = df.join(counts.select(*keys, bucket, "_before"), [*keys, bucket]).withColumn("_halo", F.lit(False))
     del sort

@@ -11,6 +11,7 @@ from rillet.operators.screening import above, with_counters
 from rillet.operators.stats import kth_smallest
 from rillet.operators.windows import assign_window, event_time, top_k_per_group
 from rillet.session import run_folder
+from rillet.sources import snapshots
 from rillet.sources.tables import sensor_readings
 
 ABNORMAL_AT = 36.2
@@ -141,23 +142,14 @@ LATEST_SCHEMA = "name string, seq bigint, id int, ts_ms bigint, temperature doub
 def upsert_latest(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of readings into the latest-reading table at ``table``.
 
-    The table is kept as numbered snapshots; each upsert writes the next one
-    from the previous snapshot and the batch, so a rerun of the same batch gives
-    the same rows.  Returns the new snapshot.
+    Each upsert writes the next snapshot from the previous one and the batch,
+    so rerunning a batch leaves the rows unchanged.  Returns the new snapshot.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    if fs.exists(root):
-        versions = sorted(int(s.getPath().getName()[2:]) for s in fs.listStatus(root) if s.getPath().getName().startswith("v="))
     merged = latest_per_sensor(batch)
-    if versions:
-        current = spark.read.schema(LATEST_SCHEMA).parquet(f"{table}/v={versions[-1]}")
-        merged = latest_per_sensor(current.unionByName(merged))
-    nxt = f"{table}/v={(versions[-1] + 1) if versions else 0}"
-    merged.write.mode("overwrite").parquet(nxt)
-    return spark.read.schema(LATEST_SCHEMA).parquet(nxt)
+    now = snapshots.current(spark, table, LATEST_SCHEMA)
+    if now is not None:
+        merged = latest_per_sensor(now.unionByName(merged))
+    return snapshots.commit(spark, table, merged, LATEST_SCHEMA)
 
 
 def latest_reading_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
