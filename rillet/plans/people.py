@@ -216,6 +216,13 @@ def people_session_window_join(spark: SparkSession, folder: str) -> DataFrame:
     return session_join(work_people(spark, folder), code_updates(spark, folder))
 
 
+def resumable_people_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Checkpointed stream enriching people from the label file; raw and enriched outputs."""
+    from rillet.streaming.enrichment import run_people_enrichment
+
+    return run_people_enrichment(spark, folder, run_folder(spark, "resumable_people_enrichment"))
+
+
 CATALOG_DB = "people_archive"
 CATALOG_TABLE = "work_people"
 
@@ -325,6 +332,11 @@ JOIN {_U} u ON u.seq = su.seq
 JOIN g ON g.code = sp.code AND g.sid = sp.sid
 """
 
+RESUMABLE_PEOPLE_ENRICHMENT_SQL = f"""
+SELECT p.seq, p.id, p.name, d.label, p.address, p.price, p.event_ts AT TIME ZONE 'UTC' AS event_ts
+FROM {_P} p LEFT JOIN {_LAST} d ON p.code = d.code
+"""
+
 CATALOG_TABLE_QUERY_SQL = f"""
 SELECT seq, id, name, code, address, price, event_ts AT TIME ZONE 'UTC' AS event_ts FROM {_P}
 """
