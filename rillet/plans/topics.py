@@ -244,3 +244,8 @@ SELECT partition, "offset", epoch_ms(ms) AS event_time, epoch_ms(greatest(ms, co
        coalesce(ms <= seen - 5000, false) AS late
 FROM m
 """
+
+KAFKA_TOPIC_RELAY_SQL = f"""
+SELECT partition AS source_partition, "offset" AS source_offset, value, timestamp AT TIME ZONE 'UTC' AS timestamp
+FROM {_K} WHERE topic = 'plant.readings.raw'
+"""
