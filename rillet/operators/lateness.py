@@ -49,9 +49,12 @@ def max_before(
     )
 
 
-def with_watermark_ms(df: DataFrame, time_ms: str, order: Sequence[str], delay_ms: int, out: str = "wm_ms") -> DataFrame:
+def with_watermark_ms(
+    df: DataFrame, time_ms: str, order: Sequence[str], delay_ms: int, out: str = "wm_ms", width: int | None = None
+) -> DataFrame:
     """Add ``out`` = greatest ``time_ms`` among earlier arrivals minus ``delay_ms``."""
-    d = max_before(df, time_ms, order, "_seen")
+    bucket = bucket_of(order[0], width) if width else None
+    d = max_before(df, time_ms, order, "_seen", bucket=bucket)
     return d.withColumn(out, F.col("_seen") - F.lit(delay_ms)).drop("_seen")
 
 

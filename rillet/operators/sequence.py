@@ -33,15 +33,24 @@ def bucket_of(order: str | Column, width: int) -> Column:
     return F.floor(c.cast("double") / F.lit(float(width))).cast("long")
 
 
-def bucket_width(df: DataFrame, order: str | Column, rows_per_bucket: int = 1 << 20) -> int:
+MIN_BUCKET_ROWS = 1 << 14
+MAX_BUCKET_ROWS = 1 << 20
+
+
+def bucket_width(df: DataFrame, order: str | Column, rows_per_bucket: int | None = None) -> int:
     """A bucket width giving about ``rows_per_bucket`` rows per bucket.
 
-    Runs one small aggregate (min, max, count of a single column).
+    By default buckets hold enough rows for every core to get several of them,
+    between 16K and 1M rows each.  Runs one small aggregate (min, max and count
+    of a single column).
     """
     c = F.col(order) if isinstance(order, str) else order
     lo, hi, n = df.agg(F.min(c).cast("long"), F.max(c).cast("long"), F.count(F.lit(1))).first()
     if not n or lo is None:
         return 1
+    if rows_per_bucket is None:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        rows_per_bucket = min(MAX_BUCKET_ROWS, max(MIN_BUCKET_ROWS, n // (4 * cores)))
     buckets = max(1, -(-n // rows_per_bucket))
     return max(1, -(-(hi - lo + 1) // buckets))
 

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.keyed import with_last_values, with_running
-from rillet.sources.tables import counter_values
+from rillet.sources.tables import counter_values, order_width
+
+
+def _width(spark: SparkSession, folder: str) -> int:
+    return order_width(spark, folder, "counter_values", "seq")
 
 
 def count_window_means(values: DataFrame, n: int = 2, width: int | None = None) -> DataFrame:
@@ -24,7 +28,7 @@ def count_window_means(values: DataFrame, n: int = 2, width: int | None = None)
 
 def count_window_average(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, the integer mean of every two consecutive values."""
-    return count_window_means(counter_values(spark, folder))
+    return count_window_means(counter_values(spark, folder), width=_width(spark, folder))
 
 
 def count_trigger(values: DataFrame, n: int = 4, purge: bool = False, width: int | None = None) -> DataFrame:
@@ -43,7 +47,7 @@ def count_trigger(values: DataFrame, n: int = 4, purge: bool = False, width: int
 
 def count_trigger_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, the running sum at every 4th row, without purging."""
-    return count_trigger(counter_values(spark, folder))
+    return count_trigger(counter_values(spark, folder), width=_width(spark, folder))
 
 
 def last_values(values: DataFrame, n: int = 3, width: int | None = None) -> DataFrame:
@@ -54,7 +58,7 @@ def last_values(values: DataFrame, n: int = 3, width: int | None = None) -> Data
 
 def keyed_last_values(spark: SparkSession, folder: str) -> DataFrame:
     """At each row, the last three values of its key."""
-    return last_values(counter_values(spark, folder))
+    return last_values(counter_values(spark, folder), width=_width(spark, folder))
 
 
 _V = "(SELECT DISTINCT * FROM counter_values)"

@@ -12,13 +12,18 @@ from rillet.operators.joins import as_of_latest, broadcast_if_small, last_per_ke
 from rillet.operators.keyed import with_previous
 from rillet.session import run_folder
 from rillet.sources import snapshots
-from rillet.sources.tables import code_labels, code_updates, work_people
+from rillet.sources.tables import code_labels, code_updates, order_width, work_people
 
 PERSON = ["seq", "id", "name", "label", "address", "price"]
 JOINED = ["seq", "update_seq", "id", "name", "label", "address", "price"]
 MISS = "x"
 
 
+def _time_width(spark: SparkSession, folder: str) -> int:
+    """Bucket width in microseconds of event time for per-code sequences."""
+    return order_width(spark, folder, "work_people", F.unix_micros("event_ts"))
+
+
 def file_labels(labels: DataFrame) -> DataFrame:
     """Per code, the label of its last line (as stored, null included)."""
     return last_per_key(labels, "code", "label", "line_no", "label")
@@ -117,7 +122,7 @@ def latest_label(people: DataFrame, updates: DataFrame, width: int | None = None
 
 def people_latest_label(spark: SparkSession, folder: str) -> DataFrame:
     """As-of enrichment from the label update stream; later updates never revise a record."""
-    return latest_label(work_people(spark, folder), code_updates(spark, folder))
+    return latest_label(work_people(spark, folder), code_updates(spark, folder), width=_time_width(spark, folder))
 
 
 def label_history(updates: DataFrame, width: int | None = None) -> DataFrame:
@@ -129,7 +134,7 @@ def label_history(updates: DataFrame, width: int | None = None) -> DataFrame:
 
 def code_label_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per code, consecutive validity ranges of its labels from the update stream."""
-    return label_history(code_updates(spark, folder))
+    return label_history(code_updates(spark, folder), width=order_width(spark, folder, "code_updates", F.unix_micros("update_ts")))
 
 
 DIMENSION_SCHEMA = "code int, label string, source string, updated_at timestamp"
@@ -213,7 +218,7 @@ def session_join(people: DataFrame, updates: DataFrame, gap_us: int = 1_000_000,
 
 def people_session_window_join(spark: SparkSession, folder: str) -> DataFrame:
     """People and label updates of the same code within shared 1 s-gap sessions."""
-    return session_join(work_people(spark, folder), code_updates(spark, folder))
+    return session_join(work_people(spark, folder), code_updates(spark, folder), width=_time_width(spark, folder))
 
 
 def resumable_people_enrichment(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.keyed import with_previous, with_rolling_stats, with_running
-from rillet.sources.tables import sensor_readings
+from rillet.sources.tables import order_width, sensor_readings
 
 
 def _jumped(t: Column, prev: Column, threshold: float) -> Column:
@@ -33,12 +33,12 @@ def jump_alerts(readings: DataFrame, threshold: float = 1.0, ttl_ms: int | None
 
 def temperature_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts when a sensor's temperature moves more than 1 degree from its previous reading."""
-    return jump_alerts(sensor_readings(spark, folder))
+    return jump_alerts(sensor_readings(spark, folder), width=order_width(spark, folder, "sensor_readings", "seq"))
 
 
 def temperature_jump_alerts_ttl(spark: SparkSession, folder: str) -> DataFrame:
     """Jump alerts whose remembered previous value expires 1 second after it was written."""
-    return jump_alerts(sensor_readings(spark, folder), ttl_ms=1_000)
+    return jump_alerts(sensor_readings(spark, folder), ttl_ms=1_000, width=order_width(spark, folder, "sensor_readings", "seq"))
 
 
 def zscore_alerts(readings: DataFrame, history: int = 100, min_history: int = 30, limit: float = 3.0, width: int | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def zscore_alerts(readings: DataFrame, history: int = 100, min_history: int = 30
 
 def rolling_zscore_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Readings more than 3 standard deviations from the sensor's previous 100 valid readings."""
-    return zscore_alerts(sensor_readings(spark, folder))
+    return zscore_alerts(sensor_readings(spark, folder), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
 
 
 def gap_alerts(readings: DataFrame, threshold_ms: int = 60_000, width: int | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def gap_alerts(readings: DataFrame, threshold_ms: int = 60_000, width: int | Non
 
 def sensor_gap_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps of more than 60 seconds between consecutive readings of a sensor."""
-    return gap_alerts(sensor_readings(spark, folder))
+    return gap_alerts(sensor_readings(spark, folder), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
 
 
 def sessions(readings: DataFrame, gap_ms: int = 10_000, width: int | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def sessions(readings: DataFrame, gap_ms: int = 10_000, width: int | None = None
 
 def sensor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, sessions of readings separated by at most 10 seconds."""
-    return sessions(sensor_readings(spark, folder))
+    return sessions(sensor_readings(spark, folder), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
 
 
 _R = "(SELECT DISTINCT * FROM sensor_readings)"

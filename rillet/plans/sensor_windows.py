@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from rillet.operators.lateness import lateness_class, with_watermark_ms
 from rillet.operators.windows import assign_window, event_time, top_k_per_group
-from rillet.sources.tables import sensor_readings
+from rillet.sources.tables import order_width, sensor_readings
 
 READING = ["seq", "id", "ts_ms", "temperature"]
 
 
+def _seq_width(spark: SparkSession, folder: str) -> int:
+    return order_width(spark, folder, "sensor_readings", "seq")
+
+
 def valid_readings(df: DataFrame) -> DataFrame:
     """Readings with a name and a temperature that is a number."""
     return df.where(F.col("name").isNotNull() & F.col("temperature").isNotNull() & ~F.isnan("temperature"))
@@ -25,6 +29,7 @@ def hottest_per_window(
     delay_ms: int = 5_000,
     last_wins_ties: bool = False,
     zero_seed: bool = False,
+    width: int | None = None,
 ) -> DataFrame:
     """Hottest reading per sensor name and sliding event-time window.
 
@@ -34,7 +39,7 @@ def hottest_per_window(
     ``last_wins_ties``.  With ``zero_seed`` the fold starts from a zero record
     that only a temperature above 0 replaces.
     """
-    r = with_watermark_ms(readings, "ts_ms", ["seq"], delay_ms)
+    r = with_watermark_ms(readings, "ts_ms", ["seq"], delay_ms, width=width)
     r = assign_window(r, event_time("ts_ms"), size_ms, slide_ms)
     r = r.where(F.col("wm_ms").isNull() | (F.col("wm_ms") < F.unix_millis("window_end") - 1))
     tie = F.col("seq") if last_wins_ties else -F.col("seq")
@@ -58,17 +63,21 @@ def hottest_per_window(
 
 def hottest_reading_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hottest reading per sensor, 10 s windows sliding by 5 s, 5 s watermark delay; first arrival wins ties."""
-    return hottest_per_window(valid_readings(sensor_readings(spark, folder)))
+    return hottest_per_window(valid_readings(sensor_readings(spark, folder)), width=_seq_width(spark, folder))
 
 
 def sliding_reduce_last_tie(spark: SparkSession, folder: str) -> DataFrame:
     """As the hottest reading per window with a 1 s delay, the latest arrival winning ties."""
-    return hottest_per_window(valid_readings(sensor_readings(spark, folder)), delay_ms=1_000, last_wins_ties=True)
+    return hottest_per_window(
+        valid_readings(sensor_readings(spark, folder)), delay_ms=1_000, last_wins_ties=True, width=_seq_width(spark, folder)
+    )
 
 
 def sliding_aggregate_zero_seed(spark: SparkSession, folder: str) -> DataFrame:
     """Hottest reading per window folded from a zero record (1 s delay)."""
-    return hottest_per_window(valid_readings(sensor_readings(spark, folder)), delay_ms=1_000, zero_seed=True)
+    return hottest_per_window(
+        valid_readings(sensor_readings(spark, folder)), delay_ms=1_000, zero_seed=True, width=_seq_width(spark, folder)
+    )
 
 
 def window_report(hottest: DataFrame) -> DataFrame:
@@ -112,16 +121,18 @@ def window_evict_last_n(spark: SparkSession, folder: str) -> DataFrame:
     return evict_last_n(sensor_readings(spark, folder))
 
 
-def classify_lateness(readings: DataFrame, size_ms: int = 5_000, delay_ms: int = 0, lateness_ms: int = 2_000) -> DataFrame:
+def classify_lateness(
+    readings: DataFrame, size_ms: int = 5_000, delay_ms: int = 0, lateness_ms: int = 2_000, width: int | None = None
+) -> DataFrame:
     """Class of every reading for tumbling event-time windows: on_time, accepted or late."""
-    r = with_watermark_ms(readings, "ts_ms", ["seq"], delay_ms)
+    r = with_watermark_ms(readings, "ts_ms", ["seq"], delay_ms, width=width)
     r = assign_window(r, event_time("ts_ms"), size_ms)
     return r.withColumn("class", lateness_class("wm_ms", F.unix_millis("window_end"), lateness_ms))
 
 
 def classify_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's class for 5 s windows with no delay and 2 s allowed lateness."""
-    r = classify_lateness(sensor_readings(spark, folder))
+    r = classify_lateness(sensor_readings(spark, folder), width=_seq_width(spark, folder))
     return r.select("seq", "name", "window_start", "class")
 
 
@@ -130,9 +141,9 @@ def late_side_output(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("class") == "late")
 
 
-def counts_with_lateness(readings: DataFrame, size_ms: int = 5_000, lateness_ms: int = 2_000) -> DataFrame:
+def counts_with_lateness(readings: DataFrame, size_ms: int = 5_000, lateness_ms: int = 2_000, width: int | None = None) -> DataFrame:
     """Readings per sensor and window, counting late-but-accepted rows and reporting left-out ones."""
-    r = classify_lateness(readings.where(F.col("name").isNotNull()), size_ms, 0, lateness_ms)
+    r = classify_lateness(readings.where(F.col("name").isNotNull()), size_ms, 0, lateness_ms, width=width)
     counted = F.col("class") != "late"
     return (
         r.groupBy("name", "window_start", "window_end")
@@ -143,7 +154,7 @@ def counts_with_lateness(readings: DataFrame, size_ms: int = 5_000, lateness_ms:
 
 def window_counts_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and 5 s window: accepted count and left-out late count."""
-    return counts_with_lateness(sensor_readings(spark, folder))
+    return counts_with_lateness(sensor_readings(spark, folder), width=_seq_width(spark, folder))
 
 
 _VALID = (

@@ -16,7 +16,7 @@ from rillet.operators.sequence import bucket_width
 from rillet.plans.people import file_labels
 from rillet.session import run_folder
 from rillet.sources.kafka import ConsumerSettings, from_offsets, require_partitions, select_topics, utf8
-from rillet.sources.tables import code_labels, code_updates, kafka_records
+from rillet.sources.tables import code_labels, code_updates, kafka_records, order_width
 
 PEOPLE_TOPIC = "hr.workers.v1"
 READINGS_TOPIC = "plant.readings.raw"
@@ -25,6 +25,10 @@ SAMPLE_STARTS = {0: 23, 1: 24, 2: 25}
 PLANT_PATTERN = r"plant\..*"
 
 
+def _offset_width(spark: SparkSession, folder: str) -> int:
+    return order_width(spark, folder, "kafka_records", "offset")
+
+
 def key_values(records: DataFrame) -> DataFrame:
     return records.select("topic", "partition", "offset", utf8("key").alias("key"), utf8("value").alias("value"))
 
@@ -67,10 +71,11 @@ def kafka_topic_select(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
-def partition_offsets(records: DataFrame) -> DataFrame:
+def partition_offsets(records: DataFrame, width: int | None = None) -> DataFrame:
     """Per topic partition: counts, offset and time ranges and out-of-order timestamps."""
     r = records.withColumn("_ts", F.unix_micros("timestamp"))
-    r = max_before(r, "_ts", ["offset"], "_max_before", keys=["topic", "partition"])
+    bucket = F.floor(F.col("offset") / (width or bucket_width(r, "offset"))).cast("long")
+    r = max_before(r, "_ts", ["offset"], "_max_before", keys=["topic", "partition"], bucket=bucket)
     return r.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("offset").alias("min_offset"),
@@ -83,7 +88,7 @@ def partition_offsets(records: DataFrame) -> DataFrame:
 
 def kafka_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: records, offsets, times and out-of-order records."""
-    return partition_offsets(kafka_records(spark, folder))
+    return partition_offsets(kafka_records(spark, folder), width=_offset_width(spark, folder))
 
 
 def retry_copies(records: DataFrame, width: int | None = None) -> DataFrame:
@@ -105,10 +110,12 @@ def retry_copies(records: DataFrame, width: int | None = None) -> DataFrame:
 
 def kafka_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Producer retry copies and the offset of the record they repeat."""
-    return retry_copies(kafka_records(spark, folder))
+    return retry_copies(kafka_records(spark, folder), width=_offset_width(spark, folder))
 
 
-def payload_times(records: DataFrame, topic: str = TICKS_TOPIC, delay_ms: int = 5_000) -> tuple[DataFrame, DataFrame]:
+def payload_times(
+    records: DataFrame, topic: str = TICKS_TOPIC, delay_ms: int = 5_000, width: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Event time from the value text, a watermark ``delay_ms`` behind the greatest
     time seen (in partition, offset order), and lateness against the previous watermark.
     Returns the parsed rows and the quarantined ones."""
@@ -116,7 +123,7 @@ def payload_times(records: DataFrame, topic: str = TICKS_TOPIC, delay_ms: int =
     r = r.withColumn("_ms", to_whole("_text", "bigint"))
     bad = r.where(F.col("_ms").isNull()).select("topic", "partition", "offset", "value")
     good = r.where(F.col("_ms").isNotNull())
-    w = bucket_width(good, "offset")
+    w = width or bucket_width(good, "offset")
     bucket = F.col("partition").cast("long") * F.lit(1 << 40) + F.floor(F.col("offset") / w).cast("long")
     good = max_before(good, "_ms", ["partition", "offset"], "_seen", bucket=bucket)
     upto = F.greatest("_seen", "_ms")
@@ -132,7 +139,7 @@ def payload_times(records: DataFrame, topic: str = TICKS_TOPIC, delay_ms: int =
 
 def payload_time_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Tick records with their payload event time, watermark and lateness; non-times quarantined."""
-    out, bad = payload_times(kafka_records(spark, folder))
+    out, bad = payload_times(kafka_records(spark, folder), width=_offset_width(spark, folder))
     bad.write.mode("overwrite").parquet(run_folder(spark, "payload_time_watermark_quarantine"))
     return out
 

@@ -10,10 +10,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rillet.functions.text import words
 from rillet.operators.keyed import with_running
+from rillet.operators.sequence import bucket_of
 from rillet.operators.lateness import LATE, lateness_class, max_before
 from rillet.operators.windows import assign_window, top_k_per_group
 from rillet.session import run_folder
-from rillet.sources.tables import text_lines
+from rillet.sources.tables import order_width, text_lines
 
 COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
 CSV_OPTIONS = {
@@ -26,6 +27,10 @@ CSV_OPTIONS = {
 }
 
 
+def _landed_width(spark: SparkSession, folder: str) -> int:
+    return order_width(spark, folder, "text_lines", F.unix_micros("landed"))
+
+
 def tokens(lines: DataFrame) -> DataFrame:
     """One row per word occurrence with its 1-based position in the line."""
     return lines.select("*", F.posexplode(words("line")).alias("pos", "word")).withColumn("pos", (F.col("pos") + 1).cast("int"))
@@ -139,7 +144,9 @@ def approx_distinct_words_per_day(spark: SparkSession, folder: str) -> DataFrame
     return distinct_words_per_day(text_lines(spark, folder))
 
 
-def line_counts(lines: DataFrame, size_ms: int = 5_000, lateness_ms: int = 2_000) -> tuple[DataFrame, DataFrame]:
+def line_counts(
+    lines: DataFrame, size_ms: int = 5_000, lateness_ms: int = 2_000, width: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Whole-line counts per arrival-time window, and the rows too late for their window.
 
     Lines are stamped with their arrival time (``landed``).  A row is late when
@@ -148,14 +155,16 @@ def line_counts(lines: DataFrame, size_ms: int = 5_000, lateness_ms: int = 2_000
     """
     stamped = assign_window(lines.select("path", "line_no", "line", "landed"), F.col("landed"), size_ms)
     counts = stamped.groupBy("line", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"))
-    seen = max_before(stamped.withColumn("_lt", F.unix_micros("landed")), F.unix_millis("landed"), ["_lt", "path", "line_no"], "_wm")
+    stamped = stamped.withColumn("_lt", F.unix_micros("landed"))
+    bucket = bucket_of("_lt", width) if width else None
+    seen = max_before(stamped, F.unix_millis("landed"), ["_lt", "path", "line_no"], "_wm", bucket=bucket)
     late = seen.where(lateness_class("_wm", F.unix_millis("window_end"), lateness_ms) == LATE).drop("_wm", "_lt")
     return counts, late
 
 
 def tumbling_line_count(spark: SparkSession, folder: str) -> DataFrame:
     """Identical whole lines per 5 s arrival window; late rows go to a side output."""
-    counts, late = line_counts(text_lines(spark, folder))
+    counts, late = line_counts(text_lines(spark, folder), width=_landed_width(spark, folder))
     late.write.mode("overwrite").parquet(run_folder(spark, "tumbling_line_count_late"))
     return counts
 

@@ -15,12 +15,28 @@ from rillet.session import use_utc
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
     use_utc(spark)
+    if spark.conf.get("spark.sql.parquet.aggregatePushdown", "false") != "true":
+        spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def once(df: DataFrame, *keys: str) -> DataFrame:
-    """Keep one row per delivery key; copies are identical in every column."""
-    return df.dropDuplicates(list(keys))
+    """Keep one row per delivery key.
+
+    Copies of a delivery are identical in every column, so whole-row
+    ``distinct`` (a hash aggregate) removes them; ``keys`` documents the
+    delivery key the copies share.
+    """
+    del keys
+    return df.distinct()
+
+
+def order_width(spark: SparkSession, folder: str, name: str, column, rows_per_bucket: int | None = None) -> int:
+    """Bucket width for ordering column ``column`` of table ``name``, from the raw
+    table (min, max and count come from Parquet footers)."""
+    from rillet.operators.sequence import bucket_width
+
+    return bucket_width(read_table(spark, folder, name), column, rows_per_bucket)
 
 
 def sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
