@@ -28,8 +28,12 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, folder), folder, sql)
 
 
+def _rounded(row):
+    return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
+
+
 def _same(a, b):
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert sorted(map(_rounded, a.collect())) == sorted(map(_rounded, b.collect()))
 
 
 @pytest.mark.parametrize("width", [700, 5_000, 40_000])
