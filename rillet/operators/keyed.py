@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.sequence import BUCKET, bucket_of, bucket_width, carry, with_halo
+from rillet.operators.sequence import BUCKET, bucket_of, bucket_width, carry, shared, with_halo
 
 
 def _bucketed(df: DataFrame, order: str, width: int | None) -> DataFrame:
@@ -119,7 +119,7 @@ def with_running(
     and including this one.
     """
     sums = sums or {}
-    d = _bucketed(df, order[0], width)
+    d = _bucketed(shared(df), order[0], width)
     for name, expr in sums.items():
         d = d.withColumn(f"_v_{name}", expr)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)

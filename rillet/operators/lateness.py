@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.sequence import BUCKET, bucket_of, bucket_width, carry
+from rillet.operators.sequence import BUCKET, bucket_of, bucket_width, carry, shared
 
 ON_TIME, ACCEPTED, LATE = "on_time", "accepted", "late"
 
@@ -35,6 +35,7 @@ def max_before(
     ``order``; by default it is derived from the first ordering column.
     """
     v = F.col(value) if isinstance(value, str) else value
+    df = shared(df)
     if bucket is None:
         bucket = bucket_of(order[0], bucket_width(df, order[0]))
     d = df.withColumn(BUCKET, bucket).withColumn("_v", v)

@@ -26,6 +26,27 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 
+# Plan nodes whose work is worth saving when one input feeds several branches.
+_COSTLY = ("Aggregate", "Join", "Window", "Union", "Repartition", "Generate", "Expand", "Deduplicate", "Sort")
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once when several branches of a plan read it.
+
+    Spark recomputes a DataFrame for every branch that uses it.  When its plan
+    holds shuffles or joins, the result is written once with a reliable
+    checkpoint under ``spark.checkpoint.dir`` (which also cuts the lineage, so a
+    lost executor does not replay the whole history); a plain scan is left
+    as it is, since reading it again costs less than writing it.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    if not any(node in plan for node in _COSTLY):
+        return df
+    from rillet.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def bucket_of(order: str | Column, width: int) -> Column:
     """Bucket index of an ordering value: monotone, ``width`` values per bucket."""
@@ -96,7 +117,7 @@ def with_halo(
     partitioned by (keys, bucket) and ordered by ``order`` then sees the
     ``k`` previous rows of every own row.
     """
-    sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    df = shared(df)
     rsort = [F.col(c).asc() if descending else F.col(c).desc() for c in order]
     bsort = F.col(bucket).desc() if descending else F.col(bucket).asc()
 
@@ -124,5 +145,4 @@ def with_halo(
         .drop("_h_src", "_h_cum", "_h_t", "_h_rd", "_h_idx")
     )
     own = df.join(counts.select(*keys, bucket, "_before"), [*keys, bucket]).withColumn("_halo", F.lit(False))
-    del sort
     return own.unionByName(halo.select(*own.columns))
