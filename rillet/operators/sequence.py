@@ -27,25 +27,28 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 # Plan nodes whose work is worth saving when one input feeds several branches.
-_COSTLY = ("Aggregate", "Join", "Window", "Union", "Repartition", "Generate", "Expand", "Deduplicate", "Sort")
+_COSTLY = ("Aggregate", "Join", "Window", "Union", "Repartition", "Deduplicate")
 
 
 def shared(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once when several branches of a plan read it.
 
     Spark recomputes a DataFrame for every branch that uses it.  When its plan
-    holds shuffles or joins, the result is written once with a reliable
-    checkpoint under ``spark.checkpoint.dir`` (which also cuts the lineage, so a
-    lost executor does not replay the whole history); a plain scan is left
-    as it is, since reading it again costs less than writing it.
+    holds shuffles or joins, the result is written once as a
+    Parquet table in a new folder under ``spark.checkpoint.dir`` and read back,
+    which also cuts the lineage, so a lost executor does not replay the whole
+    history.  A plain scan is left as it is: reading it again costs less than
+    writing it.
     """
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     if not any(node in plan for node in _COSTLY):
         return df
-    from rillet.session import checkpoint_root
+    from rillet.session import run_folder
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "shared")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bucket_of(order: str | Column, width: int) -> Column:
