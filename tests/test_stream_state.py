@@ -112,3 +112,14 @@ def test_hottest_window_stream_matches_table_when_nothing_is_late(spark, tmp_pat
     from rillet.plans.sensor_windows import hottest_per_window
     want = hottest_per_window(df)
     assert _rounded(got.collect()) == _rounded(want.select(got.columns).collect())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_registered_stream_forms_match_sql(spark, request, which):
+    from rillet.plans import streams
+    from tests.compare import assert_same
+
+    folder = request.getfixturevalue(which)
+    assert_same(streams.temperature_jump_alerts_stream(spark, folder), folder, sa.TEMPERATURE_JUMP_ALERTS_SQL)
+    assert_same(streams.count_window_average_stream(spark, folder), folder, ct.COUNT_WINDOW_AVERAGE_SQL)
+    assert_same(streams.people_latest_label_stream(spark, folder), folder, pp.PEOPLE_LATEST_LABEL_SQL)
