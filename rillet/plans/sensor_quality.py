@@ -103,12 +103,16 @@ def render_readings(spark: SparkSession, folder: str) -> DataFrame:
     return render(sensor_readings(spark, folder))
 
 
-def write_by_day(readings: DataFrame, table: str) -> None:
-    """Write readings partitioned by event day, replacing only the days present."""
+def write_by_day(readings: DataFrame, table: str, max_records_per_file: int = 5_000_000) -> None:
+    """Write readings partitioned by event day, replacing only the days present.
+
+    Every task writes its own rows of each day it holds, so a large day is
+    written by many tasks in parallel instead of being gathered into one.
+    """
     (
         readings.withColumn("day", utc_day())
-        .repartition("day")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", max_records_per_file)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table)
