@@ -123,3 +123,16 @@ def test_registered_stream_forms_match_sql(spark, request, which):
     assert_same(streams.temperature_jump_alerts_stream(spark, folder), folder, sa.TEMPERATURE_JUMP_ALERTS_SQL)
     assert_same(streams.count_window_average_stream(spark, folder), folder, ct.COUNT_WINDOW_AVERAGE_SQL)
     assert_same(streams.people_latest_label_stream(spark, folder), folder, pp.PEOPLE_LATEST_LABEL_SQL)
+
+
+def test_sql_over_a_stream_view(spark, odd, tmp_path):
+    from rillet.streaming.views import list_views, stream_sql
+
+    folder = os.path.join(odd)
+    schema = spark.read.parquet(os.path.join(odd, "work_people.parquet")).schema
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", "work_people.parquet").parquet(folder)
+    out = stream_sql(spark, stream, "people_stream", "SELECT seq, code FROM people_stream WHERE code = 1")
+    assert out.isStreaming and "people_stream" in list_views(spark)
+    got = _run(spark, out, tmp_path)
+    want = spark.read.parquet(os.path.join(odd, "work_people.parquet")).where("code = 1").select("seq", "code")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
