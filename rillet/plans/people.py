@@ -37,7 +37,7 @@ def code_join(people: DataFrame, labels: DataFrame) -> DataFrame:
 
 def people_code_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each person record with every label line of its code."""
-    return code_join(work_people(spark, folder), code_labels(spark, folder))
+    return code_join(work_people(spark, folder, "id", "name", "code", "address", "price"), code_labels(spark, folder))
 
 
 def label_lookup(people: DataFrame, labels: DataFrame, default: str | None = MISS) -> DataFrame:
@@ -47,7 +47,7 @@ def label_lookup(people: DataFrame, labels: DataFrame, default: str | None = MIS
 
 def people_label_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each person labelled from the broadcast code table, 'x' for a miss."""
-    return label_lookup(work_people(spark, folder), code_labels(spark, folder))
+    return label_lookup(work_people(spark, folder, "id", "name", "code", "address", "price"), code_labels(spark, folder))
 
 
 def side_file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +76,7 @@ def label_from_side_file(people: DataFrame, lines: DataFrame) -> DataFrame:
 
 def people_label_side_file(spark: SparkSession, folder: str) -> DataFrame:
     """People labelled with the first character of their code's side-file label."""
-    return label_from_side_file(work_people(spark, folder), code_labels(spark, folder))
+    return label_from_side_file(work_people(spark, folder, "id", "name", "code", "address", "price"), code_labels(spark, folder))
 
 
 def spend_summary(people: DataFrame, labels: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def spend_summary(people: DataFrame, labels: DataFrame) -> DataFrame:
 
 def label_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per label: records, distinct people, total and mean price."""
-    return spend_summary(work_people(spark, folder), code_labels(spark, folder))
+    return spend_summary(work_people(spark, folder, "id", "name", "code", "address", "price"), code_labels(spark, folder))
 
 
 def miss_report(people: DataFrame, labels: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def miss_report(people: DataFrame, labels: DataFrame) -> DataFrame:
 
 def enrichment_miss_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per code without a label line: records, people and time range."""
-    return miss_report(work_people(spark, folder), code_labels(spark, folder))
+    return miss_report(work_people(spark, folder, "id", "code", "event_ts"), code_labels(spark, folder))
 
 
 def latest_label(people: DataFrame, updates: DataFrame, width: int | None = None) -> DataFrame:

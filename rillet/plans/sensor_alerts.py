@@ -54,7 +54,7 @@ def zscore_alerts(readings: DataFrame, history: int = 100, min_history: int = 30
 
 def rolling_zscore_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Readings more than 3 standard deviations from the sensor's previous 100 valid readings."""
-    return zscore_alerts(sensor_readings(spark, folder), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
+    return zscore_alerts(sensor_readings(spark, folder, "name", "ts_ms", "temperature"), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
 
 
 def gap_alerts(readings: DataFrame, threshold_ms: int = 60_000, width: int | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def gap_alerts(readings: DataFrame, threshold_ms: int = 60_000, width: int | Non
 
 def sensor_gap_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps of more than 60 seconds between consecutive readings of a sensor."""
-    return gap_alerts(sensor_readings(spark, folder), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
+    return gap_alerts(sensor_readings(spark, folder, "name", "ts_ms"), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
 
 
 def sessions(readings: DataFrame, gap_ms: int = 10_000, width: int | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def sessions(readings: DataFrame, gap_ms: int = 10_000, width: int | None = None
 
 def sensor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, sessions of readings separated by at most 10 seconds."""
-    return sessions(sensor_readings(spark, folder), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
+    return sessions(sensor_readings(spark, folder, "name", "ts_ms", "temperature"), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
 
 
 _R = "(SELECT DISTINCT * FROM sensor_readings)"

@@ -50,7 +50,7 @@ def screen(readings: DataFrame, threshold: float = ABNORMAL_AT, base: float = 36
 
 def screen_readings_counted(spark: SparkSession, folder: str):
     """Screened readings and an observation holding normal, abnormal and total counts."""
-    screened = screen(sensor_readings(spark, folder).where(F.col("temperature").isNotNull()))
+    screened = screen(sensor_readings(spark, folder, "name", "temperature").where(F.col("temperature").isNotNull()))
     return with_counters(screened, F.col("status") == "abnormal")
 
 
@@ -89,7 +89,7 @@ def write_routes(routed: DataFrame, out: str) -> None:
 
 def route_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings routed 'main' above 36 degrees, else 'normals'; both routes written with their union."""
-    routed = route(sensor_readings(spark, folder))
+    routed = route(sensor_readings(spark, folder, "id", "name", "ts_ms", "temperature"))
     write_routes(routed, run_folder(spark, "route_readings"))
     return routed
 
@@ -100,7 +100,7 @@ def render(readings: DataFrame, suffix: str = "") -> DataFrame:
 
 def render_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading as ``SensorReading(id,name,ts_ms,temperature)``."""
-    return render(sensor_readings(spark, folder))
+    return render(sensor_readings(spark, folder, "id", "name", "ts_ms", "temperature"))
 
 
 def write_by_day(readings: DataFrame, table: str, max_records_per_file: int = 5_000_000) -> None:
@@ -158,7 +158,7 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame) -> DataFram
 
 def latest_reading_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """The latest valid reading per sensor, upserted into a table keyed by name."""
-    return upsert_latest(spark, run_folder(spark, "latest_reading_per_sensor"), sensor_readings(spark, folder))
+    return upsert_latest(spark, run_folder(spark, "latest_reading_per_sensor"), sensor_readings(spark, folder, "id", "name", "ts_ms", "temperature"))
 
 
 def daily_summary(readings: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def daily_summary(readings: DataFrame) -> DataFrame:
 
 def sensor_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and UTC day: counts, abnormal count and temperature range and mean."""
-    return daily_summary(sensor_readings(spark, folder))
+    return daily_summary(sensor_readings(spark, folder, "name", "ts_ms", "temperature"))
 
 
 def hot_sensors(readings: DataFrame, k: int = 10) -> DataFrame:
@@ -201,7 +201,7 @@ def hot_sensors(readings: DataFrame, k: int = 10) -> DataFrame:
 
 def hot_sensor_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each day, the ten sensors with the most readings at 36.2 degrees or more."""
-    return hot_sensors(sensor_readings(spark, folder))
+    return hot_sensors(sensor_readings(spark, folder, "name", "ts_ms", "temperature"))
 
 
 def distinct_sensors_per_hour(readings: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -215,7 +215,7 @@ def distinct_sensors_per_hour(readings: DataFrame, lg_k: int = 14) -> DataFrame:
 
 def approx_distinct_sensors_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour of event time: readings and approximate distinct sensors."""
-    return distinct_sensors_per_hour(sensor_readings(spark, folder))
+    return distinct_sensors_per_hour(sensor_readings(spark, folder, "name", "ts_ms"))
 
 
 def temperature_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -228,7 +228,7 @@ def temperature_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFr
 
 def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile temperature per sensor and day."""
-    return temperature_quantiles(sensor_readings(spark, folder))
+    return temperature_quantiles(sensor_readings(spark, folder, "name", "ts_ms", "temperature"))
 
 
 def delay_stats(readings: DataFrame, late_ms: float = 5000.0) -> DataFrame:
@@ -248,7 +248,7 @@ def delay_stats(readings: DataFrame, late_ms: float = 5000.0) -> DataFrame:
 
 def arrival_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: readings, late (> 5 s) and early counts, maximum and median delay."""
-    return delay_stats(sensor_readings(spark, folder))
+    return delay_stats(sensor_readings(spark, folder, "name", "ts_ms", "arrived"))
 
 
 def sub_key_counts(readings: DataFrame) -> DataFrame:
@@ -258,7 +258,7 @@ def sub_key_counts(readings: DataFrame) -> DataFrame:
 
 def keyed_sub_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, readings per device id (the final per-key map state)."""
-    return sub_key_counts(sensor_readings(spark, folder))
+    return sub_key_counts(sensor_readings(spark, folder, "name", "id"))
 
 
 _R = "(SELECT DISTINCT * FROM sensor_readings)"

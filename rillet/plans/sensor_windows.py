@@ -63,20 +63,20 @@ def hottest_per_window(
 
 def hottest_reading_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hottest reading per sensor, 10 s windows sliding by 5 s, 5 s watermark delay; first arrival wins ties."""
-    return hottest_per_window(valid_readings(sensor_readings(spark, folder)), width=_seq_width(spark, folder))
+    return hottest_per_window(valid_readings(sensor_readings(spark, folder, "id", "name", "ts_ms", "temperature")), width=_seq_width(spark, folder))
 
 
 def sliding_reduce_last_tie(spark: SparkSession, folder: str) -> DataFrame:
     """As the hottest reading per window with a 1 s delay, the latest arrival winning ties."""
     return hottest_per_window(
-        valid_readings(sensor_readings(spark, folder)), delay_ms=1_000, last_wins_ties=True, width=_seq_width(spark, folder)
+        valid_readings(sensor_readings(spark, folder, "id", "name", "ts_ms", "temperature")), delay_ms=1_000, last_wins_ties=True, width=_seq_width(spark, folder)
     )
 
 
 def sliding_aggregate_zero_seed(spark: SparkSession, folder: str) -> DataFrame:
     """Hottest reading per window folded from a zero record (1 s delay)."""
     return hottest_per_window(
-        valid_readings(sensor_readings(spark, folder)), delay_ms=1_000, zero_seed=True, width=_seq_width(spark, folder)
+        valid_readings(sensor_readings(spark, folder, "id", "name", "ts_ms", "temperature")), delay_ms=1_000, zero_seed=True, width=_seq_width(spark, folder)
     )
 
 
@@ -106,7 +106,7 @@ def temperature_stats(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
 
 def tumbling_temperature_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and 10 s tumbling window: n, n_valid, min, max and mean temperature."""
-    return temperature_stats(sensor_readings(spark, folder))
+    return temperature_stats(sensor_readings(spark, folder, "name", "ts_ms", "temperature"))
 
 
 def evict_last_n(readings: DataFrame, size_ms: int = 10_000, n: int = 2) -> DataFrame:
@@ -118,7 +118,7 @@ def evict_last_n(readings: DataFrame, size_ms: int = 10_000, n: int = 2) -> Data
 
 def window_evict_last_n(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and 10 s window, the last 2 arrivals."""
-    return evict_last_n(sensor_readings(spark, folder))
+    return evict_last_n(sensor_readings(spark, folder, "name", "ts_ms", "temperature"))
 
 
 def classify_lateness(
@@ -132,7 +132,7 @@ def classify_lateness(
 
 def classify_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's class for 5 s windows with no delay and 2 s allowed lateness."""
-    r = classify_lateness(sensor_readings(spark, folder), width=_seq_width(spark, folder))
+    r = classify_lateness(sensor_readings(spark, folder, "name", "ts_ms"), width=_seq_width(spark, folder))
     return r.select("seq", "name", "window_start", "class")
 
 
@@ -154,7 +154,7 @@ def counts_with_lateness(readings: DataFrame, size_ms: int = 5_000, lateness_ms:
 
 def window_counts_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and 5 s window: accepted count and left-out late count."""
-    return counts_with_lateness(sensor_readings(spark, folder), width=_seq_width(spark, folder))
+    return counts_with_lateness(sensor_readings(spark, folder, "name", "ts_ms"), width=_seq_width(spark, folder))
 
 
 _VALID = (

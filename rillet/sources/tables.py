@@ -20,14 +20,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def once(df: DataFrame, *keys: str) -> DataFrame:
+def once(df: DataFrame, *keys: str, columns: tuple[str, ...] = ()) -> DataFrame:
     """Keep one row per delivery key.
 
-    Copies of a delivery are identical in every column, so whole-row
-    ``distinct`` (a hash aggregate) removes them; ``keys`` documents the
-    delivery key the copies share.
+    Copies of a delivery are identical in every column, so ``distinct`` over
+    the key and the needed ``columns`` (a hash aggregate) removes them; naming
+    the columns lets the scan read only those.
     """
-    del keys
+    if columns:
+        df = df.select(*dict.fromkeys([*keys, *columns]))
     return df.distinct()
 
 
@@ -39,24 +40,24 @@ def order_width(spark: SparkSession, folder: str, name: str, column, rows_per_bu
     return bucket_width(read_table(spark, folder, name), column, rows_per_bucket)
 
 
-def sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed readings, one row per ``seq``."""
-    return once(read_table(spark, folder, "sensor_readings"), "seq")
+def sensor_readings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Typed readings, one row per ``seq`` (only ``columns`` and ``seq`` when given)."""
+    return once(read_table(spark, folder, "sensor_readings"), "seq", columns=columns)
 
 
-def work_people(spark: SparkSession, folder: str) -> DataFrame:
+def work_people(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Person records, one row per ``seq``."""
-    return once(read_table(spark, folder, "work_people"), "seq")
+    return once(read_table(spark, folder, "work_people"), "seq", columns=columns)
 
 
-def code_updates(spark: SparkSession, folder: str) -> DataFrame:
+def code_updates(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Label changes, one row per ``seq``."""
-    return once(read_table(spark, folder, "code_updates"), "seq")
+    return once(read_table(spark, folder, "code_updates"), "seq", columns=columns)
 
 
-def counter_values(spark: SparkSession, folder: str) -> DataFrame:
+def counter_values(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Keyed whole numbers, one row per ``seq``."""
-    return once(read_table(spark, folder, "counter_values"), "seq")
+    return once(read_table(spark, folder, "counter_values"), "seq", columns=columns)
 
 
 def reading_lines(spark: SparkSession, folder: str) -> DataFrame:
