@@ -30,22 +30,31 @@ BUCKET = "_bucket"
 _COSTLY = ("Aggregate", "Join", "Window", "Union", "Repartition", "Deduplicate")
 
 
+# Inputs estimated below this many bytes are recomputed rather than written.
+MATERIALIZE_MIN_BYTES = 64 << 20
+
+
 def shared(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once when several branches of a plan read it.
 
     Spark recomputes a DataFrame for every branch that uses it.  When its plan
-    holds shuffles or joins, the result is written once as a
-    Parquet table in a new folder under ``spark.checkpoint.dir`` and read back,
-    which also cuts the lineage, so a lost executor does not replay the whole
-    history.  A plain scan is left as it is: reading it again costs less than
-    writing it.
+    holds shuffles or joins and the optimizer estimates it at
+    ``rillet.materialize.minBytes`` (default 64 MB) or more, the result is
+    written once as a Parquet table in a new folder under
+    ``spark.checkpoint.dir`` and read back, which also cuts the lineage, so a
+    lost executor does not replay the whole history.  Smaller or plain-scan
+    inputs are recomputed, which costs less than a write and a read.
     """
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    if not any(node in plan for node in _COSTLY):
+    qe = df._jdf.queryExecution()
+    plan = qe.optimizedPlan()
+    if not any(node in plan.toString() for node in _COSTLY):
+        return df
+    spark = df.sparkSession
+    threshold = int(spark.conf.get("rillet.materialize.minBytes", str(MATERIALIZE_MIN_BYTES)))
+    if int(str(plan.stats().sizeInBytes())) < threshold:
         return df
     from rillet.session import run_folder
 
-    spark = df.sparkSession
     path = run_folder(spark, "shared")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
