@@ -34,8 +34,8 @@ _COSTLY = ("Aggregate", "Join", "Window", "Union", "Repartition", "Deduplicate")
 MATERIALIZE_MIN_BYTES = 64 << 20
 
 
-def shared(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once when several branches of a plan read it.
+def shared(df: DataFrame, reads: int = 2) -> DataFrame:
+    """Materialise ``df`` once when ``reads`` branches of a plan read it.
 
     Spark recomputes a DataFrame for every branch that uses it.  When its plan
     holds shuffles or joins and the optimizer estimates it at
@@ -43,7 +43,8 @@ def shared(df: DataFrame) -> DataFrame:
     written once as a Parquet table in a new folder under
     ``spark.checkpoint.dir`` and read back, which also cuts the lineage, so a
     lost executor does not replay the whole history.  Smaller or plain-scan
-    inputs are recomputed, which costs less than a write and a read.
+    inputs are recomputed, which costs less than a write and a read; an input
+    read three or more times is always materialised when its plan is costly.
     """
     qe = df._jdf.queryExecution()
     plan = qe.optimizedPlan()
@@ -51,7 +52,7 @@ def shared(df: DataFrame) -> DataFrame:
         return df
     spark = df.sparkSession
     threshold = int(spark.conf.get("rillet.materialize.minBytes", str(MATERIALIZE_MIN_BYTES)))
-    if int(str(plan.stats().sizeInBytes())) < threshold:
+    if reads < 3 and int(str(plan.stats().sizeInBytes())) < threshold:
         return df
     from rillet.session import run_folder
 
@@ -129,7 +130,7 @@ def with_halo(
     partitioned by (keys, bucket) and ordered by ``order`` then sees the
     ``k`` previous rows of every own row.
     """
-    df = shared(df)
+    df = shared(df, reads=3)
     rsort = [F.col(c).asc() if descending else F.col(c).desc() for c in order]
     bsort = F.col(bucket).desc() if descending else F.col(bucket).asc()
 
