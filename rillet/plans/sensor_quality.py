@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from rillet.functions.render import double_text, labelled, record_text
 from rillet.operators.screening import above, with_counters
+from rillet.operators.sequence import shared
 from rillet.operators.stats import kth_smallest
 from rillet.operators.windows import assign_window, event_time, top_k_per_group
 from rillet.session import run_folder
@@ -236,6 +237,7 @@ def delay_stats(readings: DataFrame, late_ms: float = 5000.0) -> DataFrame:
     d = readings.where(F.col("name").isNotNull()).select(
         "name", ((F.unix_micros("arrived") - F.col("ts_ms") * 1000) / F.lit(1000.0)).alias("delay_ms")
     )
+    d = shared(d, reads=3)
     stats = d.groupBy("name").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("delay_ms") > late_ms).alias("n_late"),
