@@ -64,3 +64,20 @@ def test_ingest_resumes_and_partitions(spark, odd, tmp_path):
     assert kept.select("path", "line_no").distinct().count() == k
     want = ln.parse_lines(spark.read.parquet(os.path.join(odd, "reading_lines.parquet")).dropDuplicates(["path", "line_no"]))
     assert want.where("status = 'ok'").count() == k
+
+
+def test_ingest_from_raw_text_files(spark, tmp_path):
+    from rillet.sources.landing import stream_text_files
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up reading lines for the test, with one bad temperature and a blank line
+    (landing / "a.txt").write_text("1001,s1,1587778791011,34.1\n1002,s2,1587778791012,n/a\n", encoding="utf-8")
+    time.sleep(0.02)
+    (landing / "b.txt").write_text("\n 1003 , s3 ,x, 36.5 ,extra\n", encoding="utf-8")
+    work = str(tmp_path / "work")
+    kept = ingest_stream(spark, stream_text_files(spark, str(landing)), work)
+    rows = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.id, r.name, r.ts_ms, r.temperature) for r in kept.collect())
+    assert rows == [("a.txt", 1, 1001, "s1", 1587778791011, 34.1), ("b.txt", 2, 1003, "s3", None, 36.5)]
+    bad = sorted((r.path.rsplit("/", 1)[-1], r.line_no) for r in quarantine_table(spark, work).collect())
+    assert bad == [("a.txt", 2), ("b.txt", 1)]

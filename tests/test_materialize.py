@@ -17,3 +17,12 @@ def test_materialised_equals_recomputed(spark, odd, job):
     finally:
         spark.conf.unset("rillet.materialize.minBytes")
     assert materialised == recomputed
+
+
+def test_run_folders_live_under_the_checkpoint_setting(spark):
+    from rillet.session import checkpoint_root, run_folder
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert checkpoint_root(spark) == root.rstrip("/")
+    a, b = run_folder(spark, "job"), run_folder(spark, "job")
+    assert a.startswith(root.rstrip("/") + "/") and a != b
