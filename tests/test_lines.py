@@ -27,6 +27,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_parse_fixture(spark):
+    # made-up reading lines for the test, some malformed on purpose
     df = spark.createDataFrame(
         [("p", 1, " 1 , a ,2, 3.5 ,z"), ("p", 2, "1,a"), ("p", 3, "1,a,2,nan"), ("p", 4, "x,b,2026-03-02,NaN")],
         "path string, line_no long, line string",

@@ -55,6 +55,7 @@ def test_lookup_fixture(spark):
 
 def test_side_file_reader(spark, tmp_path):
     f = tmp_path / "codes.txt"
+    # made-up side-file lines for the test
     f.write_text("1,女\n2,男\n1,  xyz \n3,\n", encoding="utf-8")
     lines = pp.side_file_lines(spark, str(f))
     got = {r.code: r.label for r in pp.side_file_labels(lines).collect()}
