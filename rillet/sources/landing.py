@@ -53,3 +53,12 @@ def stream_table_files(spark: SparkSession, folder: str, name: str, schema: Stru
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
+
+
+def stamp_arrival(df: DataFrame, column: str = "landed") -> DataFrame:
+    """Stamp rows that carry no arrival time with the time they are processed.
+
+    File sources use the file's modification time instead (see the readers
+    above), which stays the same when a batch is replayed.
+    """
+    return df.withColumn(column, F.current_timestamp())

@@ -197,3 +197,12 @@ def hottest_window_stream(readings: DataFrame, size: str = "10 seconds", slide:
         "name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "_top.seq", "_top.id", "_top.ts_ms", "_top.temperature",
     )
+
+
+def sub_key_counts_stream(readings: DataFrame) -> DataFrame:
+    """Per sensor name, the running count of readings for each device id.
+
+    Spark keeps the per-(name, id) counts in its state store; run it in update
+    mode for changed counts or complete mode for the whole map.
+    """
+    return readings.where(F.col("name").isNotNull()).groupBy("name", "id").agg(F.count(F.lit(1)).alias("n"))

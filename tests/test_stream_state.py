@@ -136,3 +136,23 @@ def test_sql_over_a_stream_view(spark, odd, tmp_path):
     got = _run(spark, out, tmp_path)
     want = spark.read.parquet(os.path.join(odd, "work_people.parquet")).where("code = 1").select("seq", "code")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_sub_key_counts_stream_equals_table(spark, odd, tmp_path):
+    raw = pq.read_table(os.path.join(odd, "sensor_readings.parquet"))
+    table = spark.read.parquet(os.path.join(odd, "sensor_readings.parquet")).distinct()
+    folder = _land(tmp_path, raw, "seq")
+    stream = _stream(spark, folder, table.schema).dropDuplicates(["seq"])
+    q = (st.sub_key_counts_stream(stream).writeStream.format("memory").queryName("sub_key_counts_test")
+         .outputMode("complete").option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    assert q.awaitTermination(300)
+    got = spark.table("sub_key_counts_test")
+    from rillet.plans.sensor_quality import sub_key_counts
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, sub_key_counts(table).collect()))
+
+
+def test_stamp_arrival(spark):
+    from rillet.sources.landing import stamp_arrival
+
+    df = stamp_arrival(spark.range(3))
+    assert df.where("landed IS NULL").count() == 0
