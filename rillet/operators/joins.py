@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 from rillet.operators.keyed import with_previous, with_running
 from rillet.operators.sequence import BUCKET, bucket_of, bucket_width, carry, shared
 
-# Dimensions at or below this many rows are shipped to every task.
+# Dimensions within both bounds are shipped to every task.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 << 20
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only after checking its size; larger ones are left to the planner."""
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``dim`` only after checking its size; larger ones are left to the planner.
+
+    The row count is measured (reading at most ``max_rows + 1`` rows) and the
+    byte size is the optimizer's estimate, which errs on the large side.
+    """
+    if dim.limit(max_rows + 1).count() > max_rows:
+        return dim
+    estimate = int(str(dim._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(dim) if estimate <= max_bytes else dim
 
 
 def last_per_key(df: DataFrame, key: str, value: str | Column, order: str | Column, out: str) -> DataFrame:

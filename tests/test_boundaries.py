@@ -101,3 +101,13 @@ def test_lookup_misses_and_duplicates(spark):
     inner = sorted((r.seq, r.label) for r in pp.code_join(people, labels).collect())
     assert inner == [(1, "a"), (1, "b")]
     assert {r.seq: r.label for r in pp.label_lookup(people, labels).collect()} == {1: "b", 2: "x"}
+
+
+def test_broadcast_only_within_bounds(spark):
+    from rillet.operators.joins import broadcast_if_small
+
+    dim = spark.range(10).withColumnRenamed("id", "code")
+    small = broadcast_if_small(dim)
+    assert "ResolvedHint (strategy=broadcast)" in small._jdf.queryExecution().analyzed().toString()
+    assert broadcast_if_small(dim, max_rows=5) is dim
+    assert broadcast_if_small(dim, max_bytes=1) is dim
