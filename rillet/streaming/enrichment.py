@@ -146,3 +146,24 @@ def run_people_enrichment(spark: SparkSession, folder: str, work: str) -> DataFr
     labels = code_labels(spark, folder)
     people = stream_table_files(spark, folder, "work_people", PEOPLE_SCHEMA)
     return people_enrichment_stream(spark, people, labels, work)
+
+
+def topic_enrichment_from_broker(
+    spark: SparkSession,
+    settings,
+    folder: str,
+    work: str,
+    starts: Mapping[int, int] | None = None,
+) -> DataFrame:
+    """Enrich the live person topic (needs the Kafka connector); labels come from ``folder``.
+
+    Start offsets per partition, when given, go to the Kafka source; otherwise
+    the settings' offset reset applies.
+    """
+    from rillet.sources.kafka import stream_topics
+
+    options = settings.source_options(topics=[PEOPLE_TOPIC], start_offsets=starts, topic=PEOPLE_TOPIC)
+    records = stream_topics(spark, options)
+    updates = code_updates(spark, folder).persist()
+    labels = code_labels(spark, folder).persist()
+    return topic_enrichment_stream(spark, records, updates, labels, work)

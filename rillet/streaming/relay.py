@@ -90,3 +90,25 @@ def relayed(spark: SparkSession, work: str, target_topic: str = f"{READINGS_TOPI
 def run_relay(spark: SparkSession, folder: str, work: str) -> DataFrame:
     relay_stream(spark, stream_table_files(spark, folder, "kafka_records", RECORD_SCHEMA), work)
     return relayed(spark, work)
+
+
+def relay_from_broker(
+    spark: SparkSession,
+    settings,
+    work: str,
+    source_topic: str = READINGS_TOPIC,
+    target_topic: str = f"{READINGS_TOPIC}.copy",
+    checkpoint_every: str = "5 seconds",
+):
+    """Relay a live topic through Spark's Kafka source and sink (needs the Kafka connector).
+
+    ``settings`` is a :class:`rillet.sources.kafka.ConsumerSettings`; the relay
+    runs until stopped, with a micro-batch and checkpoint every ``checkpoint_every``.
+    """
+    from rillet.sources.kafka import stream_topics
+
+    records = stream_topics(spark, settings.source_options(topics=[source_topic]))
+    return relay_stream(
+        spark, records, work, source_topic, target_topic,
+        brokers=settings.bootstrap_servers, checkpoint_every=checkpoint_every, catch_up=False,
+    )
