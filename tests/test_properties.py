@@ -75,3 +75,37 @@ def test_latest_label_matches_model(spark, facts, updates, width):
     for i, (t, c) in enumerate(facts):
         cands = [(ut, 100 + j, lab) for j, (ut, uc, lab) in enumerate(updates) if uc == c and ut <= t]
         assert got[i] == (max(cands)[2] if cands else None)
+
+
+def session_model(facts, updates, gap):
+    rows = sorted([(t, 0, i, c) for i, (t, c) in enumerate(facts)] + [(t, 1, 100 + j, c) for j, (t, c) in enumerate(updates)],
+                  key=lambda r: (r[3], r[0], r[1], r[2]))
+    pairs, session, last = set(), {}, {}
+    sid = {}
+    for t, side, seq, c in rows:
+        if c not in last or t - last[c] > gap:
+            session[c] = session.get(c, 0) + 1
+        last[c] = t
+        sid[(side, seq)] = (c, session[c])
+    for (side, seq), key in sid.items():
+        if side == 0:
+            pairs |= {(seq, useq) for (s2, useq), k2 in sid.items() if s2 == 1 and k2 == key}
+    return pairs
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(0, 20), st.integers(1, 2)), min_size=1, max_size=15),
+    st.lists(st.tuples(st.integers(0, 20), st.integers(1, 2)), min_size=1, max_size=15),
+    st.sampled_from([2_000_000, 10**12]),
+)
+def test_session_join_matches_model(spark, facts, updates, width):
+    people = spark.createDataFrame(
+        [(i, 1, "p", c, "addr", 1.0, t) for i, (t, c) in enumerate(facts)],
+        "seq long, id int, name string, code int, address string, price double, t long",
+    ).withColumn("event_ts", F.timestamp_seconds("t")).drop("t")
+    ups = spark.createDataFrame(
+        [(100 + j, c, "L", t) for j, (t, c) in enumerate(updates)], "seq long, code int, label string, t long"
+    ).withColumn("update_ts", F.timestamp_seconds("t")).drop("t")
+    got = {(r.seq, r.update_seq) for r in pp.session_join(people, ups, gap_us=1_000_000, width=width).collect()}
+    assert got == session_model(facts, updates, 1)
