@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +65,20 @@ def runs_of_texts(texts: Sequence[str], limit: int = 1 << 20) -> list[slice]:
             out.append(slice(start, i + 1))
             start, size = i + 1, 0
     return [*out, slice(start, len(texts))] if start < len(texts) else out
+
+
+def complete_groups(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Frames that hold whole groups, from batches of rows sorted by ``keys``."""
+    rest: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        place = batch[list(keys)].to_numpy()
+        last = int(np.argmax((place == place[-1]).all(1)))
+        if last or (rest and (rest[-1][list(keys)].to_numpy()[-1] != place[0]).any()):
+            ready = [*rest, batch.iloc[:last]]
+            rest = []
+            yield pd.concat([x for x in ready if len(x)], ignore_index=True)
+        rest.append(batch.iloc[last:])
+    if rest:
+        yield pd.concat(rest, ignore_index=True)

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import only, stored
+from rillet.llm.common import complete_groups, only, stored
 from rillet.llm.components import connected_components
 from rillet.llm.hashing import mixed
 from rillet.sources.tables import read_table
@@ -168,31 +168,18 @@ def linked_classes(classes: DataFrame) -> DataFrame:
     dealt = rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest: pd.DataFrame | None = None
-        for batch in _and_end(batches):
-            rows = batch if rest is None else rest if batch is None else pd.concat([rest, batch], ignore_index=True)
-            if rows is None or rows.empty:
-                continue
+        for rows in complete_groups(batches, ["bucket", "low", "high"]):
             place = rows[["bucket", "low", "high"]].to_numpy()
             borders = [0, *(np.flatnonzero((place[1:] != place[:-1]).any(1)) + 1), len(rows)]
-            complete = len(borders) - (1 if batch is None else 2)
-            for start, end in zip(borders[:complete], borders[1 : complete + 1], strict=False):
-                piece = rows.iloc[start:end]
-                low, high = place[start][1:]
+            for start, end in zip(borders, borders[1:], strict=False):
+                piece, (bucket, low, high) = rows.iloc[start:end], place[start]
                 halves = (piece, None) if low == high else (piece[piece["own"] == low], piece[piece["own"] == high])
-                found = linked_in_bucket(int(place[start][0]), *halves) if all(x is None or len(x) for x in halves) else None
-                if found is not None:
+                if all(x is None or len(x) for x in halves) and (found := linked_in_bucket(int(bucket), *halves)) is not None:
                     yield found
-            rest = None if batch is None else rows.iloc[borders[-2] :]
 
     return dealt.mapInPandas(compare, "vec_id long, links long, least long")
 
 
-def _and_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
-    yield from batches
-    yield None
-
-
 def near_duplicate_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     """Links and component of every vector (vec_id, ``column``).
 
