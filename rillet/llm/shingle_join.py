@@ -47,13 +47,31 @@ COMMON_IN_PART = 4
 
 def shingles(text: str) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of a whole text."""
-    words = text.encode().lower().split()
-    if not words:
+    raw = b" ".join(text.encode().lower().split())
+    if not raw:
         return np.zeros(0, np.uint64)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    ends = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) == 32), len(raw))
     starts = np.concatenate([[0], ends[:-1] + 1])
-    width = min(SHINGLE_WORDS, len(words))
-    return np.unique(RangeHashes(b" ".join(words)).of(starts[: len(words) - width + 1], ends[width - 1 :]))
+    width = min(SHINGLE_WORDS, len(ends))
+    return np.unique(RangeHashes(raw).of(starts[: len(ends) - width + 1], ends[width - 1 :]))
+
+
+def outline(tokens: np.ndarray) -> bytes:
+    """A bit for each of about as many cells as the set has shingles: whether the cell holds an odd number."""
+    cells = 1 << max(3, (len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
+    """False only if two outlines differ in more cells than linked sets of these sizes can."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    while len(x) != len(y):  # halves of the larger one fold onto each other
+        if len(x) > len(y):
+            x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+        else:
+            y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum()) * (100 + PERCENT) <= (100 - PERCENT) * (size_a + size_b)
 
 
 def bands(size: int) -> list[tuple[int, int]]:
@@ -122,10 +140,10 @@ def common_shingles(docs: DataFrame, documents: int) -> np.ndarray:
 
 
 def signed_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """For each document (doc_id, text): its set's size, the set's hash and signatures.
+    """For each document (doc_id, text): its set's size, the set's hash, outline and signatures.
 
-    Copies of a set that one task has already met get no signatures of their
-    own; the set's hash ties them together.
+    Copies of a set that one task has already met get no outline or signatures of
+    their own; the set's hash ties them together.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -134,11 +152,12 @@ def signed_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = batch.iloc[at : at + 1000]
-                sizes, keys, signed = [], [], []
+                sizes, keys, outlines, signed = [], [], [], []
                 for text in rows["text"]:
                     tokens = shingles(text)
                     key = int(mixed(mixed(tokens, 5).sum(keepdims=True), len(tokens)).view(np.int64)[0]) if len(tokens) else None
                     signed.append(None if key is None or key in seen else signatures(tokens, shared.value).view(np.int64))
+                    outlines.append(None if signed[-1] is None else outline(tokens))
                     seen.add(key)
                     sizes.append(len(tokens))
                     keys.append(key)
@@ -147,11 +166,12 @@ def signed_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
                         "doc_id": rows["doc_id"].to_numpy(),
                         "n_shingles": sizes,
                         "set_key": pd.array(keys, "Int64"),
+                        "outline": outlines,
                         "signatures": pd.Series(signed, dtype=object),
                     }
                 )
 
-    return docs.mapInPandas(sign, "doc_id long, n_shingles long, set_key long, signatures array<long>")
+    return docs.mapInPandas(sign, "doc_id long, n_shingles long, set_key long, outline binary, signatures array<long>")
 
 
 def shared_signatures(signed: DataFrame) -> DataFrame:
@@ -171,13 +191,25 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
     return rows.repartition("signature").mapInPandas(groups, "signature long, doc long")
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def verified(pairs: DataFrame, outlines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough.
+
+    The sets themselves are fetched only for pairs whose outlines (doc, size,
+    outline) leave it open.
+    """
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(t).tobytes() for t in texts], dtype=object)
 
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
+        return pd.Series([may_be_similar(*x) for x in zip(a, b, size_a, size_b, strict=True)], dtype=bool)
+
+    left = outlines.select(F.col("doc").alias("a"), F.col("size").alias("size_a"), F.col("outline").alias("outline_a"))
+    right = outlines.select(F.col("doc").alias("b"), F.col("size").alias("size_b"), F.col("outline").alias("outline_b"))
+    pairs = pairs.join(left, "a").join(right, "b").where(possible("outline_a", "outline_b", "size_a", "size_b"))
+    pairs = stored(pairs.select("a", "b"), "open-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(docs.join(wanted, "doc_id", "left_semi").select("doc_id", packed("text").alias("tokens")), "shingle-sets")
 
@@ -206,11 +238,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = only(docs, ["doc_id", "text"]).withColumn("text", text_or_empty())
     signed = stored(signed_sets(docs, common_shingles(docs, docs.count())), "signatures")
-    classes = signed.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"))
+    classes = signed.where("set_key IS NOT NULL").groupBy("set_key").agg(
+        F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"), F.max("outline").alias("outline")
+    )
+    classes = stored(classes, "set-classes")
     members = stored(
         signed.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").select("doc_id", "n_shingles", "first", "size"),
         "classes",
     )
+    outlines = classes.select(F.col("first").alias("doc"), "size", "outline")
     # From here on one document stands for all with the same set.
     groups = shared_signatures(signed).join(members.select(F.col("doc_id").alias("doc"), "first", "size"), "doc")
     groups = stored(groups.select("signature", F.col("first").alias("doc"), "size").distinct(), "groups")
@@ -219,7 +255,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     fits = "100 * least(size, centre_size) >= 75 * greatest(size, centre_size)"
     stars = groups.join(centres, "signature").where(f"doc <> centre AND {fits}").groupBy("doc", "centre").count()
     nearest = stars.groupBy("doc").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre"))
-    first_links = stored(verified(stored(nearest.select(F.col("centre").alias("a"), F.col("doc").alias("b")), "pairs"), docs), "found")
+    first_links = stored(verified(stored(nearest.select(F.col("centre").alias("a"), F.col("doc").alias("b")), "pairs"), outlines, docs), "found")
     joined = connected_components(first_links)
 
     placed = groups.join(joined, groups["doc"] == joined["node"], "left").select(
@@ -233,7 +269,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc < b AND component <> component_b AND 100 * least(size, size_b) >= 75 * greatest(size, size_b)"
     )
     pairs = stored(crossing.select(F.col("doc").alias("a"), "b").distinct(), "pairs")
-    found = connected_components(first_links.union(verified(pairs, docs)))
+    found = connected_components(first_links.union(verified(pairs, outlines, docs)))
 
     reached = members.join(found, members["first"] == found["node"], "left")
     return reached.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
