@@ -43,6 +43,7 @@ BAND_RATIO = 4
 # (mean set size) / COMMON_SHARE shingles are, so their list has a fixed bound.
 COMMON_SHARE = 1 / 1000
 COMMON_IN_PART = 4
+RANDOM_CENTRES = 16
 
 
 def shingles(text: str) -> np.ndarray:
@@ -228,6 +229,23 @@ def verified(pairs: DataFrame, outlines: DataFrame, docs: DataFrame) -> DataFram
     return pairs.join(a, "a").join(b, "b").where(similar("tokens_a", "tokens_b")).select("a", "b")
 
 
+def open_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows (signature, doc, size, component) of the signatures whose documents lie in several components."""
+    placed = groups.join(components, groups["doc"] == components["node"], "left").select(
+        "signature", "doc", "size", F.coalesce("component", "doc").alias("component")
+    )
+    placed = stored(placed, "placed")
+    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(placed.join(split.select("signature"), "signature", "left_semi"), "open-groups")
+
+
+def crossing_pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of documents with a common signature, fitting sizes and different components."""
+    fits = "doc <> b AND component <> component_b AND 100 * least(size, size_b) >= 75 * greatest(size, size_b)"
+    pairs = rows.join(others, "signature").where(fits).select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b"))
+    return stored(pairs.distinct(), "pairs")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Component of each document (doc_id, text) under links of similar shingle sets.
 
@@ -256,20 +274,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = groups.join(centres, "signature").where(f"doc <> centre AND {fits}").groupBy("doc", "centre").count()
     nearest = stars.groupBy("doc").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre"))
     first_links = stored(verified(stored(nearest.select(F.col("centre").alias("a"), F.col("doc").alias("b")), "pairs"), outlines, docs), "found")
-    joined = connected_components(first_links)
+    rest = open_groups(groups, connected_components(first_links))
 
-    placed = groups.join(joined, groups["doc"] == joined["node"], "left").select(
-        "signature", "doc", "size", F.coalesce("component", "doc").alias("component")
+    # Copies far from the common origin are often close to some others, so a few random centres join most of them.
+    drawn = [F.min(F.struct(F.xxhash64("doc", F.lit(i)), "doc", "size", "component")) for i in range(RANDOM_CENTRES)]
+    centres = rest.groupBy("signature").agg(F.array_distinct(F.array(*drawn)).alias("drawn"))
+    centres = centres.select("signature", F.explode("drawn").alias("c")).select(
+        "signature", F.col("c.doc").alias("b"), F.col("c.size").alias("size_b"), F.col("c.component").alias("component_b")
     )
-    placed = stored(placed, "placed")
-    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = stored(placed.join(split.select("signature"), "signature", "left_semi"), "rest")
+    more_links = stored(verified(crossing_pairs(rest, centres), outlines, docs), "found")
+    rest = open_groups(rest.select("signature", "doc", "size"), connected_components(first_links.union(more_links)))
+
     other = rest.select("signature", F.col("doc").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-    crossing = rest.join(other, "signature").where(
-        "doc < b AND component <> component_b AND 100 * least(size, size_b) >= 75 * greatest(size, size_b)"
-    )
-    pairs = stored(crossing.select(F.col("doc").alias("a"), "b").distinct(), "pairs")
-    found = connected_components(first_links.union(verified(pairs, outlines, docs)))
+    last_links = verified(crossing_pairs(rest, other), outlines, docs)
+    found = connected_components(first_links.union(more_links).union(last_links))
 
     reached = members.join(found, members["first"] == found["node"], "left")
     return reached.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
