@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 def double_text(c: str | Column) -> Column:
     """A double as the shortest decimal that reads back to it, always with a point.
 
-    Values in [1e-3, 1e7) use Spark's own rendering; others are written in
-    plain notation from an exact decimal so that no exponent appears.  NaN and
-    the infinities keep their JVM names; null stays null.
+    Spark writes very small and very large values with an exponent; their
+    digits stay and the point moves.  NaN and the infinities keep their JVM
+    names; null stays null.
     """
     x = F.col(c) if isinstance(c, str) else c
-    plain = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"(\.\d*?)0+$", "$1")
-    plain = F.regexp_replace(plain, r"\.$", ".0")
-    small_or_zero = (F.abs(x) >= 1e-3) & (F.abs(x) < 1e7) | (x == 0)
-    return (
-        F.when(x.isNull(), F.lit(None))
-        .when(F.isnan(x) | small_or_zero | (F.abs(x) >= 1e20) | (F.abs(x) < 1e-18), x.cast("string"))
-        .otherwise(plain)
-    )
+    text = x.cast("string")
+    parts = r"^-?(\d)\.(\d+)E(-?\d+)$"
+    fraction = F.regexp_extract(text, parts, 2)
+    digits = F.concat(F.regexp_extract(text, parts, 1), F.when(fraction == "0", "").otherwise(fraction))
+    exponent = F.regexp_extract(text, parts, 3).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, exponent + 1, "0")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(exponent.isNull(), text).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
 
 
 def or_null(c: Column) -> Column:

@@ -42,7 +42,7 @@ def trim_spaces(c: str | Column) -> Column:
 
 def full_match(c: str | Column, pattern: str) -> Column:
     """True when the whole string matches ``pattern``; null input gives null."""
-    return col_(c).rlike(f"^(?:{pattern})$")
+    return col_(c).rlike(rf"\A(?:{pattern})\z")
 
 
 def is_decimal(c: str | Column) -> Column:

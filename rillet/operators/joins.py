@@ -66,6 +66,7 @@ def as_of_latest(
     fact = F.struct(*[F.col(c) for c in facts.columns])
     upd = F.struct(*[F.col(c) for c in payload], F.col(update_time).alias("_time"))
     fact_type = facts.select(fact.alias("x")).schema["x"].dataType
+    updates = updates.where(F.col(key).isNotNull())
     upd_type = updates.select(upd.alias("x")).schema["x"].dataType
     f = facts.select(
         fact.alias("_fact"),
@@ -83,7 +84,7 @@ def as_of_latest(
         F.col(update_seq).cast("long").alias("_useq"),
         upd.alias("_upd"),
     )
-    both = shared(f.unionByName(u), reads=3)
+    both = shared(f.unionByName(u))
     both = both.withColumn(BUCKET, bucket_of("_t", width or bucket_width(both, "_t")))
     order = ["_t", "_kind", "_useq"]
     w = Window.partitionBy("_k", BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -129,14 +130,14 @@ def session_pairs(
     only one side gives nothing.  Adds ``session_start`` and ``session_end``
     (last row's time plus the gap).
     """
-    left, right = shared(left, reads=3), shared(right, reads=3)
+    left, right = shared(left), shared(right)
     lt = left.select(F.col(key).alias("_k"), F.unix_micros(left_time).alias("_t"), F.lit(0).alias("_side"), F.col(left_seq).alias("_s"))
     rt = right.select(F.col(key).alias("_k"), F.unix_micros(right_time).alias("_t"), F.lit(1).alias("_side"), F.col(right_seq).alias("_s"))
     both = lt.unionByName(rt).where(F.col("_k").isNotNull())
     order = ["_t", "_side", "_s"]
     both = with_previous(both, ["_k"], order, F.col("_t"), "_prev", width=width)
     starts = (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us)).cast("long")
-    both = shared(with_running(both, ["_k"], order, sums={"_sid": starts}, width=width), reads=3)
+    both = shared(with_running(both, ["_k"], order, sums={"_sid": starts}, width=width))
     bounds = both.groupBy("_k", "_sid").agg(
         F.timestamp_micros(F.min("_t")).alias("session_start"),
         F.timestamp_micros(F.max("_t") + F.lit(gap_us)).alias("session_end"),

@@ -67,41 +67,22 @@ def with_rolling_stats(
     """Add ``_earlier`` (rows before this one in the key), and ``_cnt``, ``_mean``
     and ``_std`` (population) of ``value`` over the previous ``n`` rows.
 
-    Frame sums come from running sums (one linear pass) differenced ``n`` rows
-    apart, over values centred on the partition's first value to keep them
-    small.  A frame whose values are all equal, found exactly from a running
-    count of value changes, gets a standard deviation of exactly 0.
+    Each frame holds those rows only, so an extreme value stops counting once it
+    is ``n`` rows back.
     """
     d = _bucketed(df, order[0], width)
     h = with_halo(d, keys, BUCKET, order, n)
     part = Window.partitionBy(*keys, BUCKET)
     ordered = part.orderBy(*order)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    x = F.col(value) - F.first(value).over(upto)
-    h = (
-        h.withColumn("_x", x)
-        .withColumn("_pos", F.row_number().over(ordered))
-        .withColumn("_chg", F.coalesce((F.lag(value, 1).over(ordered) != F.col(value)).cast("long"), F.lit(0)))
-        .withColumn("_s1", F.sum("_x").over(upto))
-        .withColumn("_s2", F.sum(F.col("_x") * F.col("_x")).over(upto))
-        .withColumn("_sc", F.sum("_chg").over(upto))
-    )
-    def frame(c: str, back: int) -> Column:
-        return F.coalesce(F.lag(c, 1).over(ordered), F.lit(0)) - F.coalesce(F.lag(c, back).over(ordered), F.lit(0))
-
-    cnt = F.least(F.col("_pos") - 1, F.lit(n))
-    s1, s2 = frame("_s1", n + 1), frame("_s2", n + 1)
-    changes = frame("_sc", n)
-    mean_x = s1 / cnt
-    var = F.greatest(s2 / cnt - mean_x * mean_x, F.lit(0.0))
-    pos = F.col("_pos") - F.sum(F.col("_halo").cast("long")).over(part)
+    frame = ordered.rowsBetween(-n, -1)
+    own = F.row_number().over(ordered) - F.sum(F.col("_halo").cast("long")).over(part)
     return (
-        h.withColumn("_earlier", F.col("_before") + pos - 1)
-        .withColumn("_cnt", cnt)
-        .withColumn("_mean", F.when(cnt > 0, mean_x + F.first(value).over(upto)))
-        .withColumn("_std", F.when(cnt > 0, F.when(changes == 0, F.lit(0.0)).otherwise(F.sqrt(var))))
+        h.withColumn("_earlier", F.col("_before") + own - 1)
+        .withColumn("_cnt", F.count(value).over(frame))
+        .withColumn("_mean", F.avg(value).over(frame))
+        .withColumn("_std", F.stddev_pop(value).over(frame))
         .where(~F.col("_halo"))
-        .drop("_halo", "_before", BUCKET, "_x", "_pos", "_chg", "_s1", "_s2", "_sc")
+        .drop("_halo", "_before", BUCKET)
     )
 
 

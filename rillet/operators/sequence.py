@@ -20,6 +20,7 @@ the only windows without a bucket in their partition run over those.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,35 +31,29 @@ BUCKET = "_bucket"
 _COSTLY = ("Aggregate", "Join", "Window", "Union", "Repartition", "Deduplicate")
 
 
-# Inputs estimated below this many bytes are recomputed rather than written.
-MATERIALIZE_MIN_BYTES = 64 << 20
-
-
-def shared(df: DataFrame, reads: int = 2) -> DataFrame:
-    """Materialise ``df`` once when ``reads`` branches of a plan read it.
+def shared(df: DataFrame) -> DataFrame:
+    """``df``, computed once although several branches of a plan read it.
 
     Spark recomputes a DataFrame for every branch that uses it.  When its plan
-    holds shuffles or joins and the optimizer estimates it at
-    ``rillet.materialize.minBytes`` (default 64 MB) or more, the result is
-    written once as a Parquet table in a new folder under
-    ``spark.checkpoint.dir`` and read back, which also cuts the lineage, so a
-    lost executor does not replay the whole history.  Smaller or plain-scan
-    inputs are recomputed, which costs less than a write and a read; an input
-    read three or more times is always materialised when its plan is costly.
+    holds shuffles or joins, a reliable checkpoint under ``spark.checkpoint.dir``
+    keeps the rows, so a lost executor does not replay the steps before.  Spark
+    removes the files once the result is no longer referenced.  Plain scans are
+    read again.
     """
-    qe = df._jdf.queryExecution()
-    plan = qe.optimizedPlan()
-    if not any(node in plan.toString() for node in _COSTLY):
-        return df
-    spark = df.sparkSession
-    threshold = int(spark.conf.get("rillet.materialize.minBytes", str(MATERIALIZE_MIN_BYTES)))
-    if reads < 3 and int(str(plan.stats().sizeInBytes())) < threshold:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    if not any(node in plan for node in _COSTLY):
         return df
-    from rillet.session import run_folder
+    from rillet.session import checkpoint_root
 
-    path = run_folder(spark, "shared")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` in which a null key matches a null key."""
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
+    return left.join(renamed, on).drop(*[f"_r_{k}" for k in keys])
 
 
 def bucket_of(order: str | Column, width: int) -> Column:
@@ -130,7 +125,7 @@ def with_halo(
     partitioned by (keys, bucket) and ordered by ``order`` then sees the
     ``k`` previous rows of every own row.
     """
-    df = shared(df, reads=3)
+    df = shared(df)
     rsort = [F.col(c).asc() if descending else F.col(c).desc() for c in order]
     bsort = F.col(bucket).desc() if descending else F.col(bucket).asc()
 
@@ -144,12 +139,14 @@ def with_halo(
     targets = counts.withColumn(
         "_h_next",
         F.collect_list(F.struct(F.col(bucket).alias("b"), F.col("_before").alias("sb"))).over(wk.rowsBetween(1, k)),
-    ).select(*keys, F.col(bucket).alias("_h_src"), "_h_cum", F.explode("_h_next").alias("_h_t"))
+    ).select(*keys, F.col(bucket).alias("_h_src"), "_h_cum", F.explode("_h_next").alias("_h_t")).where(
+        F.col("_h_t.sb") < F.col("_h_cum") + k
+    )
 
     tail_rank = F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(*rsort))
     tail = df.withColumn("_h_rd", tail_rank).where(F.col("_h_rd") <= k).withColumnRenamed(bucket, "_h_src")
     halo = (
-        tail.join(targets, [*keys, "_h_src"])
+        join_keys(tail, targets, [*keys, "_h_src"])
         .withColumn("_h_idx", F.col("_h_cum") - F.col("_h_rd"))
         .where(F.col("_h_idx") >= F.col("_h_t.sb") - k)
         .withColumn(bucket, F.col("_h_t.b"))
@@ -157,5 +154,5 @@ def with_halo(
         .withColumn("_halo", F.lit(True))
         .drop("_h_src", "_h_cum", "_h_t", "_h_rd", "_h_idx")
     )
-    own = df.join(counts.select(*keys, bucket, "_before"), [*keys, bucket]).withColumn("_halo", F.lit(False))
+    own = join_keys(df, counts.select(*keys, bucket, "_before"), [*keys, bucket]).withColumn("_halo", F.lit(False))
     return own.unionByName(halo.select(*own.columns))

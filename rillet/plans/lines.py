@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import WHOLE, full_match, is_double_text, to_double, to_whole, trim_control, trim_spaces
-from rillet.operators.screening import above, below, with_counters
+from rillet.operators.screening import above, below, counter_totals, with_counters
+from rillet.plans.sensor_quality import screen
 from rillet.session import run_folder
-from rillet.sources.tables import reading_lines
+from rillet.sources.tables import reading_lines, sensor_readings
 
 OK, REJECTED = "ok", "rejected"
 
@@ -85,6 +86,15 @@ def screen_reading_lines_counted(spark: SparkSession, folder: str):
     return with_counters(screened, F.col("status") == "too_high")
 
 
+def screening_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal, abnormal and total counts of both temperature screenings, one row each."""
+    lines, _ = screen_lines(reading_lines(spark, folder))
+    readings = screen(sensor_readings(spark, folder, "temperature").where(F.col("temperature").isNotNull()).withColumn("name", F.lit("")))
+    totals = counter_totals(lines, F.col("status") == "too_high").withColumn("screening", F.lit("lines"))
+    totals = totals.unionByName(counter_totals(readings, F.col("status") == "abnormal").withColumn("screening", F.lit("readings")))
+    return totals.select("screening", "normal", "abnormal", "total")
+
+
 def route_lines(lines: DataFrame, threshold: float = 37.0) -> DataFrame:
     """Route 'main' when the temperature field is below ``threshold``, 'hot' when not
     (NaN included), 'rejected' when there is no readable temperature."""
@@ -177,6 +187,8 @@ def csv_folder_view(spark: SparkSession, folder: str, view: str = CSV_VIEW) -> D
         spark.read.schema(CSV_COLUMNS)
         .option("mode", "DROPMALFORMED")
         .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "true")
+        .option("ignoreTrailingWhiteSpace", "true")
         .option("quote", "\u0000")
         .csv(folder)
     )

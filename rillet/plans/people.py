@@ -80,9 +80,9 @@ def people_label_side_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_summary(people: DataFrame, labels: DataFrame) -> DataFrame:
-    """Price totals per label after the lookup with default 'x' (sums exact in cents)."""
+    """Price totals per label after the lookup with default 'x' (exact decimal sums)."""
     labelled = label_lookup(people, labels)
-    total = F.sum(F.col("price").cast("decimal(38,2)")).cast("double")
+    total = F.sum(F.col("price").cast("decimal(38,12)")).cast("double")
     out = labelled.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("id").alias("n_people"), total.alias("total_price")
     )

@@ -47,7 +47,7 @@ def zscore_alerts(readings: DataFrame, history: int = 100, min_history: int = 30
     r = readings.where(F.col("name").isNotNull() & F.col("temperature").isNotNull() & ~F.isnan("temperature"))
     s = with_rolling_stats(r, ["name"], ["ts_ms", "seq"], "temperature", history, width=width)
     z = (F.col("temperature") - F.col("_mean")) / F.col("_std")
-    return s.where((F.col("_earlier") >= min_history) & (F.col("_std") > 0) & (F.abs(z) > limit)).select(
+    return s.where((F.col("_earlier") >= min_history) & (F.col("_std") > 0) & (F.abs(z) > limit) & ~F.isnan(z)).select(
         "seq", "name", "ts_ms", "temperature", F.col("_mean").alias("mean_prev"), F.col("_std").alias("std_prev"), z.alias("z")
     )
 

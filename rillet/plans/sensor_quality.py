@@ -205,13 +205,11 @@ def hot_sensor_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return hot_sensors(sensor_readings(spark, folder, "name", "ts_ms", "temperature"))
 
 
-def distinct_sensors_per_hour(readings: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Readings and an HLL estimate of distinct names per event-time hour (exact when small)."""
+def distinct_sensors_per_hour(readings: DataFrame) -> DataFrame:
+    """Readings and distinct names per event-time hour, counted by (hour, name) first so no hour is one task."""
     r = assign_window(readings.where(F.col("name").isNotNull()), event_time("ts_ms"), 3_600_000)
-    return r.groupBy(F.col("window_start").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_k)).alias("sensors"),
-    )
+    per_name = r.groupBy(F.col("window_start").alias("hour_start"), "name").agg(F.count(F.lit(1)).alias("n"))
+    return per_name.groupBy("hour_start").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("sensors"))
 
 
 def approx_distinct_sensors_per_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +235,7 @@ def delay_stats(readings: DataFrame, late_ms: float = 5000.0) -> DataFrame:
     d = readings.where(F.col("name").isNotNull()).select(
         "name", ((F.unix_micros("arrived") - F.col("ts_ms") * 1000) / F.lit(1000.0)).alias("delay_ms")
     )
-    d = shared(d, reads=3)
+    d = shared(d)
     stats = d.groupBy("name").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("delay_ms") > late_ms).alias("n_late"),

@@ -3,7 +3,7 @@ tumbling statistics, eviction, and lateness against a per-arrival watermark."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.lateness import lateness_class, with_watermark_ms
@@ -141,6 +141,31 @@ def late_side_output(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("class") == "late")
 
 
+def late_reading_side_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that came too late for their 5 s window, with the window they missed."""
+    late = late_side_output(classify_lateness(sensor_readings(spark, folder), width=_seq_width(spark, folder)))
+    return late.select("seq", "id", "name", "ts_ms", "temperature", "arrived", "window_start", "window_end")
+
+
+def count_updates(classified: DataFrame) -> DataFrame:
+    """Every result of a window's count: the on-time one, then one more for each accepted late reading."""
+    r = classified.where(F.col("name").isNotNull() & (F.col("class") != "late"))
+    window = ["name", "window_start", "window_end"]
+    on_time = r.where(F.col("class") == "on_time").groupBy(*window).agg(F.count(F.lit(1)).alias("n"))
+    # Accepted readings of one sensor and window all fall into its few seconds.
+    place = F.row_number().over(Window.partitionBy(*window).orderBy("seq"))
+    accepted = r.where(F.col("class") == "accepted").select(*window, "seq", place.alias("_place"))
+    renewed = accepted.join(on_time, window, "left").select(
+        *window, (F.coalesce("n", F.lit(0)) + F.col("_place")).alias("n"), F.col("seq").alias("late_seq")
+    )
+    return on_time.withColumn("late_seq", F.lit(None).cast("long")).unionByName(renewed)
+
+
+def window_count_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """First and renewed reading counts per sensor and 5 s window, up to 2 s late."""
+    return count_updates(classify_lateness(sensor_readings(spark, folder, "name", "ts_ms"), width=_seq_width(spark, folder)))
+
+
 def counts_with_lateness(readings: DataFrame, size_ms: int = 5_000, lateness_ms: int = 2_000, width: int | None = None) -> DataFrame:
     """Readings per sensor and window, counting late-but-accepted rows and reporting left-out ones."""
     r = classify_lateness(readings.where(F.col("name").isNotNull()), size_ms, 0, lateness_ms, width=width)
@@ -222,3 +247,19 @@ SELECT name, epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end,
        count(*) FILTER (WHERE class <> 'late')::BIGINT AS n, count(*) FILTER (WHERE class = 'late')::BIGINT AS late_n
 FROM c GROUP BY name, ws HAVING count(*) FILTER (WHERE class <> 'late') > 0
 """
+
+_CLASSES = """
+WITH r AS (SELECT DISTINCT * FROM sensor_readings),
+m AS (SELECT *, (ts_ms // 5000) * 5000 AS ws, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm FROM r),
+c AS (SELECT *, CASE WHEN wm IS NULL OR wm < ws + 4999 THEN 'on_time' WHEN wm < ws + 6999 THEN 'accepted' ELSE 'late' END AS class FROM m)
+"""
+LATE_READING_SIDE_OUTPUT_SQL = (
+    _CLASSES + "SELECT seq, id, name, ts_ms, temperature, arrived, epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end "
+    "FROM c WHERE class = 'late'"
+)
+WINDOW_COUNT_UPDATES_SQL = (
+    _CLASSES + ", n AS (SELECT *, row_number() OVER (PARTITION BY name, ws ORDER BY seq) AS k FROM c WHERE name IS NOT NULL AND class <> 'late') "
+    "SELECT name, epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end, max(k) AS n, NULL::BIGINT AS late_seq "
+    "FROM n WHERE class = 'on_time' GROUP BY name, ws UNION ALL "
+    "SELECT name, epoch_ms(ws), epoch_ms(ws + 5000), k, seq FROM n WHERE class = 'accepted'"
+)

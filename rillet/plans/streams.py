@@ -1,57 +1,39 @@
 """Stream forms of stateful jobs run over the tables' landed files.
 
-Each job streams a table's Parquet files through keyed streaming state and
-collects the appended output, so its result must equal the table form's.
+Each job stores the rows of new files as they land, each delivery once, and then
+computes over all stored rows.  Files may land in any order and number, and a
+busy key is spread over tasks as in the table forms, whose results these equal.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillet.plans.counters import count_window_means
+from rillet.plans.people import latest_label
+from rillet.plans.sensor_alerts import jump_alerts
 from rillet.session import run_folder
 from rillet.sources.landing import stream_table_files
 from rillet.sources.tables import read_table
-from rillet.streaming import state
-
-
-def _collect(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
-    """Run a stateful streaming DataFrame over everything available into a Parquet sink."""
-    work = run_folder(spark, job)
-    q = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{work}/out")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    if not q.awaitTermination(3600):
-        q.stop()
-        raise TimeoutError(f"{job} did not finish")
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    return spark.read.schema(stream.schema).parquet(f"{work}/out")
-
-
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+from rillet.streaming.batches import land
+
+
+def _landed(spark: SparkSession, folder: str, name: str, work: str) -> DataFrame:
     schema = read_table(spark, folder, name).schema
-    return stream_table_files(spark, folder, name, schema)
+    return land(stream_table_files(spark, folder, name, schema), ["seq"], f"{work}/{name}")
 
 
 def temperature_jump_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Jump alerts from per-sensor streaming state over the landed reading files."""
-    readings = _stream(spark, folder, "sensor_readings").dropDuplicates(["seq"])
-    return _collect(spark, state.jump_alerts_stream(readings), "temperature_jump_alerts_stream")
+    """Jump alerts over the landed reading files."""
+    return jump_alerts(_landed(spark, folder, "sensor_readings", run_folder(spark, "jump-alerts")))
 
 
 def count_window_average_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Count-window means from per-key streaming state over the landed counter files."""
-    values = _stream(spark, folder, "counter_values").dropDuplicates(["seq"])
-    return _collect(spark, state.count_window_stream(values), "count_window_average_stream")
+    """Count-window means over the landed counter files."""
+    return count_window_means(_landed(spark, folder, "counter_values", run_folder(spark, "count-windows")))
 
 
 def people_latest_label_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """As-of labels from per-code streaming state over landed people and label-update files."""
-    people = _stream(spark, folder, "work_people").dropDuplicates(["seq"])
-    updates = _stream(spark, folder, "code_updates").dropDuplicates(["seq"])
-    return _collect(spark, state.latest_label_stream(people, updates), "people_latest_label_stream")
+    """As-of labels over landed people and label-update files."""
+    work = run_folder(spark, "latest-labels")
+    return latest_label(_landed(spark, folder, "work_people", work), _landed(spark, folder, "code_updates", work))

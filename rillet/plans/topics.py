@@ -113,6 +113,10 @@ def kafka_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return retry_copies(kafka_records(spark, folder), width=_offset_width(spark, folder))
 
 
+# Milliseconds of the years 1 to 9999, which a timestamp can hold.
+TIMES_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def payload_times(
     records: DataFrame, topic: str = TICKS_TOPIC, delay_ms: int = 5_000, width: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -120,7 +124,8 @@ def payload_times(
     time seen (in partition, offset order), and lateness against the previous watermark.
     Returns the parsed rows and the quarantined ones."""
     r = select_topics(records, [topic]).withColumn("_text", trim_control(utf8("value")))
-    r = r.withColumn("_ms", to_whole("_text", "bigint"))
+    ms = to_whole("_text", "bigint")
+    r = r.withColumn("_ms", F.when(ms.between(*TIMES_MS), ms))
     bad = r.where(F.col("_ms").isNull()).select("topic", "partition", "offset", "value")
     good = r.where(F.col("_ms").isNotNull())
     w = width or bucket_width(good, "offset")

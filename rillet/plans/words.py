@@ -133,10 +133,10 @@ def word_count_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return file_stats(text_lines(spark, folder))
 
 
-def distinct_words_per_day(lines: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Per landed day, an HLL estimate of distinct words (exact for small days)."""
+def distinct_words_per_day(lines: DataFrame) -> DataFrame:
+    """Per landed day, its distinct words, reduced to one row for each word first."""
     t = tokens(landed_day(lines).select("day", "line"))
-    return t.groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("distinct_words"))
+    return t.select("day", "word").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("distinct_words"))
 
 
 def approx_distinct_words_per_day(spark: SparkSession, folder: str) -> DataFrame:

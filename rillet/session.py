@@ -73,4 +73,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "use_utc", "checkpoint_root", "run_folder", "local_path", "exists"]
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the filesystem that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+__all__ = ["build_session", "use_utc", "checkpoint_root", "run_folder", "local_path", "exists", "is_folder"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from rillet.session import use_utc
+from rillet.session import is_folder, use_utc
 
 LINE_SCHEMA = StructType([
     StructField("path", StringType()),
@@ -44,15 +44,13 @@ def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1
     return _numbered(files.select("value", "_metadata"))
 
 
-def stream_table_files(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files of table ``name`` in ``folder`` as a stream."""
+def stream_table_files(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """New Parquet files of table ``name`` in ``folder`` as a stream: the part files of its own folder, or its one file."""
     use_utc(spark)
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path := f"{folder.rstrip('/')}/{name}.parquet"):
+        return files.parquet(path)
+    return files.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stamp_arrival(df: DataFrame, column: str = "landed") -> DataFrame:

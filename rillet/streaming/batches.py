@@ -18,37 +18,68 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/b={batch_id:012d}"
 
 
-def state_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """Path of the latest complete state version written by a batch before ``batch_id``."""
+def paths_before(spark: SparkSession, root: str, batch_id: int) -> list[str]:
+    """Paths of the complete outputs under ``root`` of the batches before ``batch_id``, in order."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    done = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("b=") and int(name[2:]) < batch_id and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
-            done.append(int(name[2:]))
-    return batch_path(root, max(done)) if done else None
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    earlier = sorted(int(name[2:]) for name in names if name.startswith("b=") and int(name[2:]) < batch_id)
+    return [path for b in earlier if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{(path := batch_path(root, b))}/_SUCCESS"))]
+
+
+def state_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Path of the latest complete state version written by a batch before ``batch_id``."""
+    return next(reversed(paths_before(spark, root, batch_id)), None)
+
+
+def unseen(rows: DataFrame, keys: list[str], root: str, batch_id: int) -> DataFrame:
+    """Rows of a micro-batch whose keys no earlier batch had, one row for each key.
+
+    Every batch adds its keys to a table under ``root``, whenever its rows
+    arrive and however late they are.  A replayed batch compares itself only with
+    the batches before it, so it gives the same rows again.
+    """
+    spark = rows.sparkSession
+    fresh = rows.dropDuplicates(keys)
+    if state_before(spark, root, batch_id) is not None:
+        earlier = spark.read.schema(fresh.select(*keys).schema).parquet(*paths_before(spark, root, batch_id))
+        fresh = fresh.join(earlier, keys, "left_anti")
+    fresh = fresh.persist()
+    fresh.select(*keys).write.mode("overwrite").parquet(batch_path(root, batch_id))
+    return fresh
+
+
+def finish(q: StreamingQuery, timeout_s: int | None = None) -> StreamingQuery:
+    """Wait until a query has processed everything, as long as it takes unless a limit is given."""
+    if timeout_s is None:
+        q.awaitTermination()
+    elif not q.awaitTermination(timeout_s):
+        q.stop()
+        raise TimeoutError(f"stream did not finish within {timeout_s} s")
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return q
 
 
 def run_until_done(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
-    timeout_s: int = 3600,
+    timeout_s: int | None = None,
 ) -> StreamingQuery:
     """Process everything available now in micro-batches, then stop."""
-    q = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    if not q.awaitTermination(timeout_s):
-        q.stop()
-        raise TimeoutError(f"stream did not finish within {timeout_s} s")
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    return q
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return finish(writer.trigger(availableNow=True).start(), timeout_s)
+
+
+def land(stream: DataFrame, keys: list[str], work: str) -> DataFrame:
+    """Store a stream's rows, one for each key, and return all that are stored under ``work``."""
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        fresh = unseen(rows, keys, f"{work}/keys", batch_id)
+        fresh.write.mode("overwrite").parquet(batch_path(f"{work}/rows", batch_id))
+        fresh.unpersist()
+
+    run_until_done(stream, on_batch, f"{work}/checkpoint")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{work}/rows").select(*stream.columns)

@@ -27,7 +27,7 @@ from rillet.plans.topics import PEOPLE_TOPIC, enrich_people_records, person_fiel
 from rillet.sources.kafka import select_topics
 from rillet.sources.landing import stream_table_files
 from rillet.sources.tables import code_labels, code_updates
-from rillet.streaming.batches import batch_path, run_until_done
+from rillet.streaming.batches import batch_path, run_until_done, unseen
 
 RECORD_SCHEMA = StructType([
     StructField("topic", StringType()),
@@ -85,7 +85,7 @@ def topic_enrichment_stream(
     labels: DataFrame,
     work: str,
     starts: Mapping[int, int] | None = None,
-    timeout_s: int = 3600,
+    timeout_s: int | None = None,
 ) -> DataFrame:
     """Run the person-topic enrichment over a record stream until caught up."""
     r = select_topics(records, [PEOPLE_TOPIC])
@@ -105,7 +105,7 @@ def run_topic_enrichment(spark: SparkSession, folder: str, work: str, starts: Ma
 
 def people_enrichment_batch(dimension: DataFrame, work: str):
     def on_batch(people: DataFrame, batch_id: int) -> None:
-        people = people.persist()
+        people = unseen(people, ["seq"], f"{work}/keys", batch_id)
         people.write.mode("overwrite").parquet(batch_path(f"{work}/raw", batch_id))
         enriched = lookup(people, dimension, "code", "label", None)
         enriched.select(*_columns(ENRICHED_PEOPLE_SCHEMA)).write.mode("overwrite").parquet(batch_path(f"{work}/enriched", batch_id))
@@ -119,18 +119,15 @@ def people_enrichment_stream(
     people: DataFrame,
     labels: DataFrame,
     work: str,
-    dedupe_within: str = "3 hours",
-    timeout_s: int = 3600,
+    timeout_s: int | None = None,
 ) -> DataFrame:
     """Enrich a stream of person records with the label file's last label per code.
 
-    Copies of a ``seq`` are dropped by streaming de-duplication whose state is
-    bounded by a watermark on ``event_ts``; event times run back at most an hour
-    against arrival order, so the delay keeps every copy inside the state.
+    Copies of a ``seq`` are dropped by comparing each micro-batch with the keys
+    of earlier ones, so records may arrive in any order and however late.
     """
     dimension = broadcast_if_small(file_labels(labels).persist())
-    deduped = people.withWatermark("event_ts", dedupe_within).dropDuplicatesWithinWatermark(["seq"])
-    run_until_done(deduped, people_enrichment_batch(dimension, work), f"{work}/checkpoint", timeout_s)
+    run_until_done(people, people_enrichment_batch(dimension, work), f"{work}/checkpoint", timeout_s)
     return enriched_people(spark, work)
 
 

@@ -1,8 +1,7 @@
 """Streaming ingest of landed reading lines into a typed table with a quarantine.
 
-Copies of a (path, line_no) line are dropped with streaming de-duplication
-bounded by a watermark on the landing time (copies land with their file), and
-each micro-batch writes its kept and quarantined rows under its batch id, so
+Copies of a (path, line_no) line are dropped by comparing each micro-batch with
+the keys of earlier ones, so files may land in any order, and each batch writes its kept and quarantined rows under its batch id, so
 a batch replayed after a restart replaces its own output.
 """
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.plans.lines import parse_lines
 from rillet.sources.landing import LINE_SCHEMA, stream_table_files
-from rillet.streaming.batches import batch_path, run_until_done
+from rillet.streaming.batches import batch_path, run_until_done, unseen
 
 KEPT_SCHEMA = "path string, line_no bigint, id int, name string, ts_ms bigint, temperature double"
 QUARANTINE_SCHEMA = "path string, line_no bigint, line string"
@@ -21,7 +20,7 @@ QUARANTINE_SCHEMA = "path string, line_no bigint, line string"
 
 def ingest_batch(work: str):
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        lines = lines.dropDuplicates(["path", "line_no"]).persist()
+        lines = unseen(lines, ["path", "line_no"], f"{work}/keys", batch_id)
         parsed = parse_lines(lines)
         kept = parsed.where(F.col("status") == "ok").drop("status")
         kept.write.mode("overwrite").parquet(batch_path(f"{work}/kept", batch_id))
@@ -32,10 +31,9 @@ def ingest_batch(work: str):
     return on_batch
 
 
-def ingest_stream(spark: SparkSession, lines: DataFrame, work: str, dedupe_within: str = "1 hour", timeout_s: int = 3600) -> DataFrame:
+def ingest_stream(spark: SparkSession, lines: DataFrame, work: str, timeout_s: int | None = None) -> DataFrame:
     """Run the ingest until caught up; return the kept table."""
-    deduped = lines.withWatermark("landed", dedupe_within).dropDuplicatesWithinWatermark(["path", "line_no"])
-    run_until_done(deduped, ingest_batch(work), f"{work}/checkpoint", timeout_s)
+    run_until_done(lines, ingest_batch(work), f"{work}/checkpoint", timeout_s)
     return kept_table(spark, work)
 
 

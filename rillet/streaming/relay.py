@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rillet.plans.topics import READINGS_TOPIC
 from rillet.sources.kafka import select_topics, sink_options
 from rillet.sources.landing import stream_table_files
-from rillet.streaming.batches import batch_path
+from rillet.streaming.batches import batch_path, finish
 from rillet.streaming.enrichment import RECORD_SCHEMA
 
 RELAYED_SCHEMA = "source_partition int, source_offset bigint, value binary, timestamp timestamp"
@@ -59,7 +59,7 @@ def relay_stream(
     brokers: str | None = None,
     checkpoint_every: str | None = "5 seconds",
     catch_up: bool = True,
-    timeout_s: int = 3600,
+    timeout_s: int | None = None,
 ):
     """Start the relay.  With ``catch_up`` it processes what is available and stops;
     otherwise it runs with a micro-batch (and checkpoint) every ``checkpoint_every``."""
@@ -72,11 +72,7 @@ def relay_stream(
     writer = writer.trigger(availableNow=True) if catch_up else writer.trigger(processingTime=checkpoint_every)
     q = writer.start()
     if catch_up:
-        if not q.awaitTermination(timeout_s):
-            q.stop()
-            raise TimeoutError("relay did not finish")
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+        finish(q, timeout_s)
     return q
 
 

@@ -1,49 +1,22 @@
 """Running word totals over a stream of landed text files.
 
-Each micro-batch numbers its word occurrences in arrival order (landed, path,
-line_no, position), adds the totals carried from earlier batches, writes the
-occurrences, and writes the new totals as the next state version.  Files are
-expected to arrive in landed order.
+Lines are stored as their files land, each once.  The totals are then numbered
+over all stored lines in order of landing, path and line, so the order in which
+the stream meets the files makes no difference.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillet.plans.words import running_word_counts
 from rillet.sources.landing import LINE_SCHEMA, stream_table_files
-from rillet.streaming.batches import batch_path, run_until_done, state_before
+from rillet.streaming.batches import land
 
-TOTALS_SCHEMA = "word string, total bigint"
-OCCURRENCE_SCHEMA = "path string, line_no bigint, pos int, word string, n bigint"
 
-
-def word_count_batch(spark: SparkSession, work: str):
-    """The foreachBatch function: occurrences and carried totals, both idempotent per batch id."""
-
-    def on_batch(lines: DataFrame, batch_id: int) -> None:
-        prev = state_before(spark, f"{work}/totals", batch_id)
-        occ = running_word_counts(lines)
-        if prev is not None:
-            totals = spark.read.schema(TOTALS_SCHEMA).parquet(prev)
-            occ = occ.join(totals, "word", "left").withColumn("n", F.col("n") + F.coalesce("total", F.lit(0))).drop("total")
-        occ = occ.select("path", "line_no", "pos", "word", "n").persist()
-        occ.write.mode("overwrite").parquet(batch_path(f"{work}/counts", batch_id))
-        new_totals = occ.groupBy("word").agg(F.max("n").alias("total"))
-        if prev is not None:
-            old = spark.read.schema(TOTALS_SCHEMA).parquet(prev)
-            new_totals = old.unionByName(new_totals).groupBy("word").agg(F.max("total").alias("total"))
-        new_totals.write.mode("overwrite").parquet(batch_path(f"{work}/totals", batch_id))
-        occ.unpersist()
-
-    return on_batch
-
-
-def word_count_stream(spark: SparkSession, lines: DataFrame, work: str, timeout_s: int = 3600) -> DataFrame:
-    """Run the running word count over a stream of lines until caught up; return all occurrences."""
-    run_until_done(lines, word_count_batch(spark, work), f"{work}/checkpoint", timeout_s)
-    return spark.read.schema(OCCURRENCE_SCHEMA).parquet(f"{work}/counts").select("path", "line_no", "pos", "word", "n")
+def word_count_stream(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
+    """Run the stream of lines until caught up; return every word occurrence so far with its running total."""
+    return running_word_counts(land(lines, ["path", "line_no"], work))
 
 
 def run_word_count_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
