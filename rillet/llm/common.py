@@ -82,3 +82,31 @@ def complete_groups(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Ite
         rest.append(batch.iloc[last:])
     if rest:
         yield pd.concat(rest, ignore_index=True)
+
+
+def in_blocks(rows: DataFrame, group: str, member: str, block: int, label: str) -> DataFrame:
+    """Rows of groups of two or more, dealt so that every two members of a group meet and no task gets a whole large one.
+
+    A group is cut into blocks of about ``block`` members.  A member of block i
+    (column ``own``) meets block j in the piece (``low``, ``high``) = (min(i, j), max(i, j)).
+    """
+    sizes = rows.groupBy(group).count().where("count > 1").select(group, F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+    placed = stored(rows.join(sizes, group).withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")), label)
+    pieces = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return pieces.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("blocks", "other")
+
+
+def met_blocks(batches: Iterator[pd.DataFrame], group: str) -> Iterator[tuple[int, pd.DataFrame, pd.DataFrame | None]]:
+    """Group and both blocks of each piece, from batches sorted by group, ``low`` and ``high``.
+
+    The second block is None where a block meets itself.
+    """
+    keys = [group, "low", "high"]
+    for rows in complete_groups(batches, keys):
+        place = rows[keys].to_numpy()
+        borders = [0, *(np.flatnonzero((place[1:] != place[:-1]).any(1)) + 1), len(rows)]
+        for start, end in zip(borders, borders[1:], strict=False):
+            piece, (key, low, high) = rows.iloc[start:end], place[start]
+            left, right = (piece, None) if low == high else (piece[piece["own"] == low], piece[piece["own"] == high])
+            if len(left) and (right is None or len(right)):
+                yield int(key), left, right

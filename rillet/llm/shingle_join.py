@@ -17,8 +17,9 @@ a document has nothing else.
 
 Documents with a common signature are first compared with one document of the
 group each.  Groups that fall into one component need no more comparisons; in
-the others, documents of different components are compared.  All comparisons
-use the whole shingle sets.
+the others, documents of different components are compared: first by outlines,
+which tell most differing sets apart, in large groups block by block within
+tasks.  What the outlines leave open is decided by the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import only, stored, text_or_empty
+from rillet.llm.common import in_blocks, met_blocks, only, stored, text_or_empty
 from rillet.llm.components import connected_components
 from rillet.llm.hashing import RangeHashes, mixed
 from rillet.sources.tables import read_table
@@ -44,6 +45,8 @@ BAND_RATIO = 4
 COMMON_SHARE = 1 / 1000
 COMMON_IN_PART = 4
 RANDOM_CENTRES = 16
+LARGE_GROUP = 200
+BLOCK = 1000
 
 
 def shingles(text: str) -> np.ndarray:
@@ -59,7 +62,7 @@ def shingles(text: str) -> np.ndarray:
 
 def outline(tokens: np.ndarray) -> bytes:
     """A bit for each of about as many cells as the set has shingles: whether the cell holds an odd number."""
-    cells = 1 << max(3, (len(tokens) - 1).bit_length())
+    cells = 1 << max(6, (len(tokens) - 1).bit_length())
     odd = np.bincount((tokens & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -75,6 +78,34 @@ def may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
     return int(np.bitwise_count(x ^ y).sum()) * (100 + PERCENT) <= (100 - PERCENT) * (size_a + size_b)
 
 
+def folded(outlines: pd.Series, words: int) -> np.ndarray:
+    """Outlines of one length as rows of 64-bit words, folded to ``words`` of them."""
+    cells = np.frombuffer(b"".join(outlines), np.uint64).reshape(len(outlines), -1)
+    while cells.shape[1] > words:
+        half = cells.shape[1] // 2
+        cells = cells[:, :half] ^ cells[:, half:]
+    return cells
+
+
+def open_pairs(left: pd.DataFrame, right: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Pairs (a, b) of documents in different components whose sizes and outlines allow a link.
+
+    Both frames have columns doc, size, component and outline.
+    """
+    for length, rows in left.groupby(left["outline"].str.len()):
+        for other_length, others in right.groupby(right["outline"].str.len()):
+            words = int(min(length, other_length)) // 8
+            x, y = folded(rows["outline"], words), folded(others["outline"], words)
+            doc, size, component = (others[c].to_numpy(np.int64) for c in ("doc", "size", "component"))
+            for i, row in enumerate(rows[["doc", "size", "component"]].to_numpy(np.int64)):
+                fits = (component != row[2]) & (100 * np.minimum(size, row[1]) >= PERCENT * np.maximum(size, row[1]))
+                at = np.flatnonzero(fits)
+                apart = np.bitwise_count(y[at] ^ x[i]).sum(1, dtype=np.int64)
+                at = at[apart * (100 + PERCENT) <= (100 - PERCENT) * (size[at] + row[1])]
+                if len(at):
+                    yield pd.DataFrame({"a": np.minimum(doc[at], row[0]), "b": np.maximum(doc[at], row[0])})
+
+
 def bands(size: int) -> list[tuple[int, int]]:
     """Lower bounds and largest sizes of the bands in which a set of this size can meet a partner.
 
@@ -246,6 +277,25 @@ def crossing_pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
     return stored(pairs.distinct(), "pairs")
 
 
+def crossing_pairs_of_large_groups(rows: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Like ``crossing_pairs`` of ``rows`` with themselves, but only pairs whose outlines allow a link are written.
+
+    Documents outside a piece's main component are compared with all others in it.
+    """
+    dealt = in_blocks(rows, "signature", "doc", BLOCK, "blocks").join(outlines.select("doc", "outline"), "doc")
+    dealt = dealt.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, left, right in met_blocks(batches, "signature"):
+            both = left if right is None else pd.concat([left, right])
+            main = both["component"].mode().iloc[0]
+            yield from open_pairs(left[left["component"] != main], both if right is None else right)
+            if right is not None:
+                yield from open_pairs(right[right["component"] != main], left[left["component"] == main])
+
+    return stored(dealt.mapInPandas(compare, "a long, b long").distinct(), "pairs")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Component of each document (doc_id, text) under links of similar shingle sets.
 
@@ -285,8 +335,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more_links = stored(verified(crossing_pairs(rest, centres), outlines, docs), "found")
     rest = open_groups(rest.select("signature", "doc", "size"), connected_components(first_links.union(more_links)))
 
-    other = rest.select("signature", F.col("doc").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-    last_links = verified(crossing_pairs(rest, other), outlines, docs)
+    large = rest.groupBy("signature").count().where(F.col("count") > LARGE_GROUP).select("signature")
+    small = rest.join(large, "signature", "left_anti")
+    other = small.select("signature", F.col("doc").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
+    within_large = crossing_pairs_of_large_groups(rest.join(large, "signature", "left_semi"), outlines)
+    last_links = verified(crossing_pairs(small, other).union(within_large).distinct(), outlines, docs)
     found = connected_components(first_links.union(more_links).union(last_links))
 
     reached = members.join(found, members["first"] == found["node"], "left")

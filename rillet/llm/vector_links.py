@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import complete_groups, only, stored
+from rillet.llm.common import in_blocks, met_blocks, only, stored
 from rillet.llm.components import connected_components
 from rillet.llm.hashing import mixed
 from rillet.sources.tables import read_table
@@ -157,25 +157,14 @@ def linked_in_bucket(key: int, left: pd.DataFrame, right: pd.DataFrame | None) -
 def linked_classes(classes: DataFrame) -> DataFrame:
     """Rows (vec_id, links, least) from each bucket in which a vector has links."""
     members = classes.select("vec_id", F.explode(F.array_distinct("keys")).alias("bucket"))
-    sizes = members.groupBy("bucket").count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
-    own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    placed = stored(members.join(sizes, "bucket").select("vec_id", "bucket", own.alias("own"), "blocks"), "buckets")
-    # A vector of block i meets block j in the piece (min(i, j), max(i, j)).
-    pieces = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "vec_id", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
+    pieces = in_blocks(members, "bucket", "vec_id", BLOCK, "buckets")
     rows = pieces.join(classes.select("vec_id", "vector", "copies", "keys"), "vec_id")
     dealt = rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in complete_groups(batches, ["bucket", "low", "high"]):
-            place = rows[["bucket", "low", "high"]].to_numpy()
-            borders = [0, *(np.flatnonzero((place[1:] != place[:-1]).any(1)) + 1), len(rows)]
-            for start, end in zip(borders, borders[1:], strict=False):
-                piece, (bucket, low, high) = rows.iloc[start:end], place[start]
-                halves = (piece, None) if low == high else (piece[piece["own"] == low], piece[piece["own"] == high])
-                if all(x is None or len(x) for x in halves) and (found := linked_in_bucket(int(bucket), *halves)) is not None:
-                    yield found
+        for bucket, left, right in met_blocks(batches, "bucket"):
+            if (found := linked_in_bucket(bucket, left, right)) is not None:
+                yield found
 
     return dealt.mapInPandas(compare, "vec_id long, links long, least long")
 
