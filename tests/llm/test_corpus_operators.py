@@ -111,11 +111,21 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert {found[i]["component_id"] for i in range(60)} == {0} and not found[120]["kept"] and found[121]["kept"]
 
 
-def test_shingle_join_equals_brute_force(spark, texts):
+@pytest.mark.parametrize("blocks", [False, True])
+def test_shingle_join_equals_brute_force(spark, texts, monkeypatch, blocks):
+    if blocks:  # every group that stays open counts as large and is cut up
+        monkeypatch.setattr(shingle_join, "LARGE_GROUP", 1)
+        monkeypatch.setattr(shingle_join, "BLOCK", 4)
+        monkeypatch.setattr(shingle_join, "RANDOM_CENTRES", 1)
     family = [prose(40, 60).split() for _ in range(14)]
     for i, words in enumerate(family):
         words[4 * i : 4 * i + 2] = [f"new{i}", "word"]
-    texts = [*texts, *(" ".join(w) for w in family), "a b c d e f g h", "A b c d e f g", "p q r s t u v w x", "z p q r s t u v w"]
+    draw = random.Random(8)
+    far = [prose(41, 80).split() for _ in range(30)]  # some are linked with few others, some with none
+    for i, words in enumerate(far):
+        for at in draw.sample(range(80), 1 + i % 5):
+            words[at] = f"far{i}"
+    texts = [*texts, *(" ".join(w) for w in [*family, *far]), "a b c d e f g h", "A b c d e f g", "p q r s t u v w x", "z p q r s t u v w"]
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
