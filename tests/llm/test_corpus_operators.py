@@ -81,6 +81,12 @@ def test_fuzzy_lines_keep_one_of_each_group(spark):
     assert cleaned == {0: texts[0], 1: texts[1].split("\n")[0], 3: "--\n--", 4: None, 5: ""}
 
 
+def test_fuzzy_lines_compare_very_long_lines(spark):
+    line = prose(4, 1300).replace("\n", " ")
+    texts = [line, line.replace(" ", " changed ", 1), prose(5, 1300).replace("\n", " ")]
+    assert {r["doc_id"] for r in fuzzy_lines.drop_repeated_lines(documents(spark, texts)).collect()} == {0, 2}
+
+
 def test_plain_rules_and_bands(spark):
     vocabulary = tokenizer_file(fertility.VOCABULARY)
     good = [prose(i, 150) for i in range(20)]
