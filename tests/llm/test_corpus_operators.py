@@ -87,6 +87,12 @@ def test_fuzzy_lines_compare_very_long_lines(spark):
     assert {r["doc_id"] for r in fuzzy_lines.drop_repeated_lines(documents(spark, texts)).collect()} == {0, 2}
 
 
+def test_repeated_rows_do_not_change_a_line_sketch(spark):
+    docs = documents(spark, [prose(6, 500).replace("\n", " ")])
+    once, thrice = [{tuple(r) for r in fuzzy_lines.sketched_lines(d).collect()} for d in (docs, docs.union(docs).union(docs))]
+    assert once == thrice and len(once) == 1
+
+
 def test_plain_rules_and_bands(spark):
     vocabulary = tokenizer_file(fertility.VOCABULARY)
     good = [prose(i, 150) for i in range(20)]
