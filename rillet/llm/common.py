@@ -56,6 +56,12 @@ def only(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 
+def numbered_unnamed(docs: DataFrame) -> DataFrame:
+    """The documents with column ``_row``: 0, or a stored number that tells those without a doc_id apart."""
+    unnamed = docs.where("doc_id IS NULL").withColumn("_row", F.monotonically_increasing_id())
+    return docs.where("doc_id IS NOT NULL").withColumn("_row", F.lit(0).cast("long")).union(stored(unnamed, "unnamed-documents"))
+
+
 def runs_of_texts(texts: Sequence[str], limit: int = 1 << 20) -> list[slice]:
     """Slices of consecutive texts with about ``limit`` characters each, to bound the memory of array work."""
     out, start, size = [], 0, 0

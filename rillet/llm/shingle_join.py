@@ -349,10 +349,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates of smaller doc_id, columns unchanged.
 
-    Repeated rows of a kept document leave one row.
+    Rows are told apart by a stored number, so documents without an id are
+    compared like others; they come after those with one.  Repeated rows of a
+    kept document leave one row.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    # A document without words is a near-duplicate of nothing but its own repeated rows.
+    wordless = F.col("n_shingles") == 0
+    group = [F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")), F.when(wordless & F.isnull("doc_id"), F.col("_row"))]
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(found, "_row").groupBy(*[g.alias(f"g{i}") for i, g in enumerate(group)]).agg(first)
+    return rows.join(kept.select(F.col("first._row").alias("_row")), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,11 +88,21 @@ def test_fuzzy_lines_compare_very_long_lines(spark):
 
 
 def test_repeated_rows_do_not_change_a_line_sketch(spark):
-    docs = documents(spark, [prose(6, 500).replace("\n", " ")])
+    docs = documents(spark, [prose(6, 500).replace("\n", " ")], _row=0)
     once, thrice = [{tuple(r) for r in fuzzy_lines.sketched_lines(d).collect()} for d in (docs, docs.union(docs).union(docs))]
     assert once == thrice and len(once) == 1
 
 
+def test_documents_without_an_id_are_told_apart(spark):
+    texts = [prose(i, 20) for i in range(60, 66)]
+    texts += [texts[0], f"{texts[1]}\n{prose(70, 20)}", None, None]
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") == 1, F.lit(1)).cast("long"))
+    kept = [r["text"] for r in shingle_join.keep_one_of_each_group(docs).collect()]
+    assert Counter(kept) == Counter([*texts[:6], *texts[7:]])
+    cleaned = [(r["doc_id"], r["text"]) for r in fuzzy_lines.drop_repeated_lines(docs).collect()]
+    assert Counter(cleaned) == Counter([(1 if i == 1 else None, t) for i, t in enumerate([*texts[:6], prose(70, 20), None, None])])
+
+
 def test_plain_rules_and_bands(spark):
     vocabulary = tokenizer_file(fertility.VOCABULARY)
     good = [prose(i, 150) for i in range(20)]
