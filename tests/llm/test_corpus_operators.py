@@ -81,6 +81,11 @@ def test_fuzzy_lines_keep_one_of_each_group(spark):
     assert cleaned == {0: texts[0], 1: texts[1].split("\n")[0], 3: "--\n--", 4: None, 5: ""}
 
 
+def test_lines_that_differ_in_spacing_and_punctuation_are_equal(spark):
+    texts = ["Read more: click, here!", "read  more \u2014 click\there", "Read less"]
+    assert {r["doc_id"] for r in fuzzy_lines.drop_repeated_lines(documents(spark, texts)).collect()} == {0, 2}
+
+
 def test_fuzzy_lines_compare_very_long_lines(spark):
     line = prose(4, 1300).replace("\n", " ")
     texts = [line, line.replace(" ", " changed ", 1), prose(5, 1300).replace("\n", " ")]
