@@ -25,8 +25,6 @@ from rillet.sources.tables import read_table
 
 ORDER = 4
 UNKNOWN = "und"
-# A language keeps each letter sequence that makes up at least this share of its text, so at most 2**20 of them.
-LEAST_SHARE = 2.0**-20
 REJECTED_DEVIATIONS = 6.0
 
 _LETTERS: list[np.ndarray] = []
@@ -168,11 +166,12 @@ def fit(counts: pd.DataFrame) -> LanguageModel:
 
 
 def learn(docs: DataFrame) -> LanguageModel:
-    """Models of all languages in rows (lang, text).  The driver gets at most 1 / LEAST_SHARE counts for each language."""
-    counts = stored(sequence_counts(docs), "letter-counts")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = counts.join(totals, "lang").where(F.col("n") >= F.col("total") * LEAST_SHARE)
-    return fit(frequent.select("lang", "key", "n").toPandas())
+    """Models of all languages in rows (lang, text).
+
+    Rare letter sequences count too: discounts and the costs of unseen ones rest
+    on them.  The driver holds the counts of all different sequences.
+    """
+    return fit(sequence_counts(docs).toPandas())
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", to: str = "language") -> DataFrame:

@@ -189,6 +189,12 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert (model.costs(keys) > 0).all()
 
 
+def test_rare_letter_sequences_stay_in_large_models(spark):
+    learned = [("xx", "ba ko " * 50_000)] * 12 + [("xx", "zyqu")]
+    model = language_id.learn(spark.createDataFrame(learned, "lang string, text string"))
+    assert np.isin(language_id.letter_sequences(["zyqu"])[0], model.keys[-1]).all()
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     draw = random.Random(4)
     sizes = [(i, source, draw.randint(0, 400)) for i, source in enumerate(draw.choices(["a", "b", "ä", None], [6, 1, 2, 1], k=900))]
