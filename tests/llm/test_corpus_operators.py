@@ -93,9 +93,38 @@ def test_fuzzy_lines_compare_very_long_lines(spark):
 
 
 def test_repeated_rows_do_not_change_a_line_sketch(spark):
-    docs = documents(spark, [prose(6, 500).replace("\n", " ")], _row=0)
-    once, thrice = [{tuple(r) for r in fuzzy_lines.sketched_lines(d).collect()} for d in (docs, docs.union(docs).union(docs))]
-    assert once == thrice and len(once) == 1
+    line = spark.createDataFrame([(1, prose(6, 500).replace("\n", " "))], "key long, plain string")
+    once, thrice = [{tuple(r) for r in fuzzy_lines.picked_blocks(d).collect()} for d in (line, line.union(line).union(line))]
+    assert once == thrice and len(once) == fuzzy_lines.HASHES
+
+
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_all_similar_short_lines_meet(spark):
+    draw = random.Random(12)
+    lines = ["subscribe to our news by mail", "subscibe to our news by mail"]
+    for i in range(60):
+        line = prose(100 + i, 9)[: draw.randint(9, 39)].strip(" .")
+        lines.append(line)
+        for _ in range(3):
+            at = draw.randrange(len(line))
+            line = line[:at] + draw.choice(["", "q", "qz"]) + line[at + draw.randint(0, 1) :]
+            lines.append(line.strip())
+    lines = sorted({x for x in lines if len(x) < 40})
+    texts = spark.createDataFrame(list(enumerate(lines)), "key long, plain string")
+    blocks = {}
+    for r in fuzzy_lines.short_blocks(texts).collect():
+        blocks.setdefault(r["block"], set()).add(r["key"])
+    met = {pair for keys in blocks.values() for pair in combinations(sorted(keys), 2)}
+    near = {(i, j) for i, j in combinations(range(len(lines)), 2) if edits(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j])) // 10}
+    assert len(near) > 50 and near <= met
 
 
 def test_documents_without_an_id_are_told_apart(spark):
