@@ -86,6 +86,13 @@ def test_lines_that_differ_in_spacing_and_punctuation_are_equal(spark):
     assert {r["doc_id"] for r in fuzzy_lines.drop_repeated_lines(documents(spark, texts)).collect()} == {0, 2}
 
 
+def test_near_copies_of_lines_without_blanks_are_found(spark):
+    draw = random.Random(9)
+    line = "".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(60))
+    texts = [line, line[:30] + "\u4e00" + line[31:], line[::-1], "subscribe to our news by mail", "subscibe to our news by mail"]
+    assert {r["doc_id"] for r in fuzzy_lines.drop_repeated_lines(documents(spark, texts)).collect()} == {0, 2, 3}
+
+
 def test_fuzzy_lines_compare_very_long_lines(spark):
     line = prose(4, 1300).replace("\n", " ")
     texts = [line, line.replace(" ", " changed ", 1), prose(5, 1300).replace("\n", " ")]
