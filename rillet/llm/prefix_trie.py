@@ -168,7 +168,8 @@ def shard_sums(rows: pd.DataFrame) -> pd.DataFrame:
     })
     mine = sums["n_convs"] > 0
     sums[["conv_id", "up_high", "up_low"]] = sums[["conv_id", "up_high", "up_low"]].astype("Int64").where(mine)
-    return sums[mine | (sums["n_leaves"] > 0)][[c.split()[0] for c in SUMS.split(", ")]]
+    brings = mine | (sums[["n_children", "n_leaves", "saved_tokens"]] > 0).any(axis=1)
+    return sums[brings][[c.split()[0] for c in SUMS.split(", ")]]
 
 
 def end_digests(paths: DataFrame, ids_a_string: int = IDS_A_STRING) -> DataFrame:
