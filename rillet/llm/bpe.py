@@ -35,8 +35,9 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 # Letters and signs outside these ranges may belong to newer Unicode tables than PATTERN's.
 SETTLED = regex.compile(r"[\x00-\u0557\u2000-\u2069\u3000-\u30FF\u4E00-\u9FA5]*")
 
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PAIRS = 2_000_000
+# Answers that a Python worker keeps: about 10 MB each.
+REMEMBERED_WORDS = 1 << 16
+REMEMBERED_PAIRS = 1 << 17
 
 
 def byte_letters() -> dict[str, int]:
@@ -46,8 +47,8 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(rest)}
 
 
-class BytePairCodec:
-    """Encoder and decoder for one vocabulary file in the tokenizers JSON form."""
+class Encoder:
+    """Encoder for one vocabulary file in the tokenizers JSON form."""
 
     def __init__(self, content: bytes) -> None:
         data = json.loads(content)
@@ -76,11 +77,6 @@ class BytePairCodec:
         self.allowed: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
 
-        everything = {i: t.encode("latin-1") for i, t in self.tokens.items()} | {i: t.encode() for t, i in self.special.items()}
-        ordered = [everything.get(i, b"") for i in range(max(everything) + 1)]
-        self.blob = np.frombuffer(b"".join(ordered), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in ordered])]).astype(np.int64)
-
     def edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens that form the right (1) or left (0) edge of ``token`` while it is merged, each with the rank that ends it."""
         found = [(token, float("inf"))]
@@ -161,6 +157,19 @@ class BytePairCodec:
             at = end
         return b"".join(out)
 
+
+class Decoder:
+    """Decoder for the same files: the bytes of all tokens in one array, with an offset table."""
+
+    def __init__(self, content: bytes) -> None:
+        data = json.loads(content)
+        letters = byte_letters()
+        tokens = {i: bytes(letters[c] for c in token) for token, i in data["model"]["vocab"].items()}
+        tokens |= {x["id"]: x["content"].encode() for x in data["added_tokens"]}
+        ordered = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.blob = np.frombuffer(b"".join(ordered), np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in ordered])]).astype(np.int64)
+
     def decode(self, packed: bytes) -> str:
         """The text of packed ids; bytes that are no valid UTF-8 become U+FFFD."""
         out = []
@@ -173,15 +182,15 @@ class BytePairCodec:
         return b"".join(out).decode("utf-8", "replace")
 
 
-_CODECS: dict[int, BytePairCodec] = {}
+_CODERS: dict[tuple[type, int], Encoder | Decoder] = {}
 
 
-def _codec(content: bytes) -> BytePairCodec:
-    """One codec for each vocabulary and Python worker."""
-    key = hash(content)
-    if key not in _CODECS:
-        _CODECS[key] = BytePairCodec(content)
-    return _CODECS[key]
+def _coder(kind: type, content: bytes) -> Encoder | Decoder:
+    """One encoder or decoder for each vocabulary and Python worker."""
+    key = kind, hash(content)
+    if key not in _CODERS:
+        _CODERS[key] = kind(content)
+    return _CODERS[key]
 
 
 def encode_documents(docs: DataFrame, vocabulary: bytes, text: str = "text", to: str = "token_ids") -> DataFrame:
@@ -194,9 +203,9 @@ def encode_documents(docs: DataFrame, vocabulary: bytes, text: str = "text", to:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
+        encoder = _coder(Encoder, shared.value)
         for texts in batches:
-            yield pd.Series([codec.encode(t) for t in texts], dtype=object)
+            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
 
     return docs.withColumn(to, encode(text_or_empty(F.col(f"`{text}`"))))
 
@@ -207,9 +216,9 @@ def decode_documents(docs: DataFrame, vocabulary: bytes, ids: str = "token_ids",
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
+        decoder = _coder(Decoder, shared.value)
         for packed in batches:
-            yield pd.Series([codec.decode(p) if p else "" for p in packed], dtype=object)
+            yield pd.Series([decoder.decode(p) if p else "" for p in packed], dtype=object)
 
     return docs.withColumn(to, decode(F.col(f"`{ids}`")))
 
