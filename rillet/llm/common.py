@@ -16,6 +16,7 @@ from rillet.session import checkpoint_root
 # White space that separates words: the space and the controls U+0009 to U+000D.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
+BLANKS = " \t\n\v\f\r"
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -36,7 +37,7 @@ def text_or_empty(text: str | Column = "text") -> Column:
 
 def word_count(text: str | Column = "text") -> Column:
     """Number of words of a text; 0 for null."""
-    trimmed = F.regexp_replace(text_or_empty(text), f"^{SPACES}|{SPACES}$", "")
+    trimmed = F.btrim(text_or_empty(text), F.lit(BLANKS))
     return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, SPACES))).cast("long")
 
 

@@ -14,6 +14,7 @@ Plain rules come first: too few words, or too many words in repeated passages.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,14 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.bpe import PATTERN
-from rillet.llm.common import only, stored, text_or_empty, tokenizer_file
+from rillet.llm.common import BLANKS, only, stored, text_or_empty, tokenizer_file
 from rillet.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SYMBOLS = "#*$%&|<>"
-BLANKS = " \t\n\v\f\r"
 WINDOW = 8
 
+# The vocabulary's split pattern fails on very long runs of blanks, so these are encoded in pieces.
+BLANK_PIECE = 1000
+LONG_BLANKS = re.compile(rf"(?<!\s)\s{{{BLANK_PIECE},}}")
+
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
@@ -88,10 +92,21 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """Ids of a whole text; a blank before a word stays with the word."""
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        ids += encoding.encode_ordinary(text[at : run.start()])
+        at = run.end() - 1
+        for start in range(run.start(), at, BLANK_PIECE):
+            ids += encoding.encode_ordinary(text[start : min(start + BLANK_PIECE, at)])
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def text_figures(text: str, encoding: tiktoken.Encoding, single: np.ndarray) -> tuple:
     """All figures of one text, in the order of ``FIGURES``."""
     words = text.encode().split()
-    ids = np.sort(np.array(encoding.encode_ordinary(text), np.int32))
+    ids = np.sort(np.array(token_ids(text, encoding), np.int32))
     per_token = byte_share = entropy = 0.0
     if n := len(ids):
         borders = np.flatnonzero(ids[1:] != ids[:-1]) + 1

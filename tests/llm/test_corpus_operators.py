@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm import bpe, fertility, fuzzy_lines, language_id, mixing, quality_model, repeats, shingle_join, url_filter, vector_links
-from rillet.llm.common import tokenizer_file
+from rillet.llm.common import tokenizer_file, word_count
 from rillet.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
@@ -293,3 +293,11 @@ def test_empty_tables(spark):
     assert fuzzy_lines.drop_repeated_lines(none).isEmpty() and mixing.mix_documents(none).isEmpty()
     assert fertility.reject_poor_documents(none).isEmpty() and bpe.encode_documents(none, tokenizer_file("byte_bpe_50k.json")).isEmpty()
     assert vector_links.near_duplicate_vectors(none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))).isEmpty()
+
+
+def test_long_runs_of_blanks(spark):
+    texts = [prose(1, 100) + " " * 1_000_000 + prose(2, 100), "\n" * 1_000_000, *[prose(i, 200) for i in range(3, 9)]]
+    docs = documents(spark, texts)
+    figures = fertility.with_figures(docs, tokenizer_file(fertility.VOCABULARY)).orderBy("doc_id").select("figures.*").collect()
+    assert [f.n_words for f in figures] == [len(t.split()) for t in texts]
+    assert [r.n for r in docs.orderBy("doc_id").select(word_count().alias("n")).collect()] == [len(t.split()) for t in texts]
