@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020, which the line parsers trim from each field.
-CONTROL_AND_SPACE = r"[\x00-\x20]"
+CONTROL_AND_SPACE = "".join(map(chr, range(0x21)))
 
 # The six whitespace characters that separate words: space, tab, line feed,
 # vertical tab, form feed and carriage return.
@@ -32,12 +32,12 @@ def col_(c: str | Column) -> Column:
 
 def trim_control(c: str | Column) -> Column:
     """Trim characters up to U+0020 from both ends (the JVM ``String.trim``)."""
-    return F.regexp_replace(col_(c), rf"^{CONTROL_AND_SPACE}+|{CONTROL_AND_SPACE}+$", "")
+    return F.btrim(col_(c), F.lit(CONTROL_AND_SPACE))
 
 
 def trim_spaces(c: str | Column) -> Column:
     """Trim U+0020 only from both ends."""
-    return F.regexp_replace(col_(c), r"^ +| +$", "")
+    return F.trim(col_(c))
 
 
 def full_match(c: str | Column, pattern: str) -> Column:

@@ -85,7 +85,7 @@ def space_tokens(lines: DataFrame) -> DataFrame:
     Leading and inner empty tokens stay; an empty line gives one empty token
     and a line of spaces only gives none.
     """
-    body = F.regexp_replace("line", " +$", "")
+    body = F.rtrim("line")
     kept = lines.where(~((F.length("line") > 0) & (F.length(body) == 0)))
     exploded = kept.select("path", "line_no", F.posexplode(F.split(body, " ", -1)).alias("pos", "token"))
     return exploded.select("path", "line_no", (F.col("pos") + 1).cast("int").alias("pos"), "token", F.lit(1).alias("one"))

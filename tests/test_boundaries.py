@@ -1,13 +1,18 @@
 """Boundary cases: thresholds, ties, zero seeds, window edges, session gaps,
 lateness classes and window joins, on small rows built here."""
 
+import time
+
 from pyspark.sql import functions as F
 
+from rillet.functions.text import trim_spaces
 from rillet.operators.lateness import with_watermark_ms, lateness_class
 from rillet.plans import people as pp
 from rillet.plans import sensor_alerts as sa
 from rillet.plans import sensor_quality as sq
 from rillet.plans import sensor_windows as sw
+from rillet.plans.lines import parse_lines
+from rillet.plans.words import space_tokens
 
 READING = "seq long, id int, name string, ts_ms long, temperature double"
 
@@ -111,3 +116,14 @@ def test_broadcast_only_within_bounds(spark):
     assert "ResolvedHint (strategy=broadcast)" in small._jdf.queryExecution().analyzed().toString()
     assert broadcast_if_small(dim, max_rows=5) is dim
     assert broadcast_if_small(dim, max_bytes=1) is dim
+
+
+def test_long_blanks_inside_a_line_take_no_time(spark):
+    # A made-up line with 1,000,000 blanks between two fields.
+    lines = spark.createDataFrame([("f", 1, "7, a" + " " * 1_000_000 + "b ,\x00 1000\t, 36.5 "), ("f", 2, " " * 1_000_000)], "path string, line_no long, line string")
+    start = time.monotonic()
+    row = parse_lines(lines).where("line_no = 1").first()
+    assert (row.id, row.ts_ms, row.temperature, row.name[0], row.name[-1]) == (7, 1000, 36.5, "a", "b")
+    assert space_tokens(lines.where("line_no = 2")).count() == 0
+    assert [r.n for r in lines.select(F.length(trim_spaces("line")).alias("n")).collect()][1] == 0
+    assert time.monotonic() - start < 30
