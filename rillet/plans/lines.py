@@ -32,8 +32,11 @@ def _drop_fields(d: DataFrame) -> DataFrame:
     return d.drop("_parts", "_nf", "_f0", "_f1", "_f2", "_f3")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Status 'ok' or 'rejected' per line; typed fields for 'ok' lines (id and time leniently)."""
+def parse_lines(lines: DataFrame, *also: str) -> DataFrame:
+    """Status 'ok' or 'rejected' per line; typed fields for 'ok' lines (id and time leniently).
+
+    ``also`` names further columns of ``lines`` to keep.
+    """
     d = reading_fields(lines)
     ok = readable(d)
     return d.select(
@@ -44,6 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(ok, F.col("_f1")).alias("name"),
         F.when(ok, to_whole("_f2", "bigint")).alias("ts_ms"),
         F.when(ok, to_double("_f3")).alias("temperature"),
+        *also,
     )
 
 

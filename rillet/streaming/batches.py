@@ -1,9 +1,9 @@
 """Helpers for exactly-once micro-batch outputs.
 
-Each micro-batch writes its outputs under ``b=<batch id>`` with overwrite, and
-state tables are versioned by batch id.  A batch replayed after a restart
-reads the state of the batches before it and rewrites the same outputs, so
-nothing is lost or repeated.
+Each micro-batch writes its outputs under ``b=<batch id>`` with overwrite.  What
+a stream remembers is in its state store, which Spark keeps for each batch.  A
+batch replayed after a restart starts from the state of the batch before it and
+rewrites the same outputs, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
@@ -13,41 +13,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/b={batch_id:012d}"
 
 
-def paths_before(spark: SparkSession, root: str, batch_id: int) -> list[str]:
-    """Paths of the complete outputs under ``root`` of the batches before ``batch_id``, in order."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
-    earlier = sorted(int(name[2:]) for name in names if name.startswith("b=") and int(name[2:]) < batch_id)
-    return [path for b in earlier if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{(path := batch_path(root, b))}/_SUCCESS"))]
-
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep the state of new streams in RocksDB, which holds more than memory and stores only what a batch changed.
 
-def state_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """Path of the latest complete state version written by a batch before ``batch_id``."""
-    return next(reversed(paths_before(spark, root, batch_id)), None)
+    A session that names another state store keeps it.
+    """
+    for key, value in (("providerClass", ROCKSDB), ("rocksdb.changelogCheckpointing.enabled", "true")):
+        if spark.conf.get(f"spark.sql.streaming.stateStore.{key}", None) in (None, DEFAULT_STORE, "false"):
+            spark.conf.set(f"spark.sql.streaming.stateStore.{key}", value)
 
 
-def unseen(rows: DataFrame, keys: list[str], root: str, batch_id: int) -> DataFrame:
-    """Rows of a micro-batch whose keys no earlier batch had, one row for each key.
+def first_deliveries(stream: DataFrame, *keys: str) -> DataFrame:
+    """One row for each key over the whole life of a stream, whenever copies arrive.
 
-    Every batch adds its keys to a table under ``root``, whenever its rows
-    arrive and however late they are.  A replayed batch compares itself only with
-    the batches before it, so it gives the same rows again.
+    The keys seen so far are the stream's own state: kept in hash partitions with
+    Bloom filters, so a batch looks up its own keys and never reads the history.
+    The state survives restarts, and a replayed batch gives the same rows again.
     """
-    spark = rows.sparkSession
-    fresh = rows.dropDuplicates(keys)
-    if state_before(spark, root, batch_id) is not None:
-        earlier = spark.read.schema(fresh.select(*keys).schema).parquet(*paths_before(spark, root, batch_id))
-        fresh = fresh.join(earlier, keys, "left_anti")
-    fresh = fresh.persist()
-    fresh.select(*keys).write.mode("overwrite").parquet(batch_path(root, batch_id))
-    return fresh
+    keep_state_on_disk(stream.sparkSession)
+    return stream.dropDuplicates(list(keys))
 
 
 def finish(q: StreamingQuery, timeout_s: int | None = None) -> StreamingQuery:
@@ -73,13 +65,21 @@ def run_until_done(
     return finish(writer.trigger(availableNow=True).start(), timeout_s)
 
 
-def land(stream: DataFrame, keys: list[str], work: str) -> DataFrame:
-    """Store a stream's rows, one for each key, and return all that are stored under ``work``."""
+def batch_results(stream: DataFrame, work: str) -> DataFrame:
+    """Run a stream until caught up and return all rows that it has given so far.
+
+    Each batch writes its rows under its batch id, so a batch that runs twice
+    writes the same rows again.
+    """
+    keep_state_on_disk(stream.sparkSession)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        fresh = unseen(rows, keys, f"{work}/keys", batch_id)
-        fresh.write.mode("overwrite").parquet(batch_path(f"{work}/rows", batch_id))
-        fresh.unpersist()
+        rows.write.mode("overwrite").parquet(batch_path(f"{work}/rows", batch_id))
 
     run_until_done(stream, on_batch, f"{work}/checkpoint")
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{work}/rows").select(*stream.columns)
+
+
+def land(stream: DataFrame, keys: list[str], work: str) -> DataFrame:
+    """Store a stream's rows, one for each key, and return all that are stored under ``work``."""
+    return batch_results(first_deliveries(stream, *keys), work)

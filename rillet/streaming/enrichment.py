@@ -27,7 +27,7 @@ from rillet.plans.topics import PEOPLE_TOPIC, enrich_people_records, person_fiel
 from rillet.sources.kafka import select_topics
 from rillet.sources.landing import stream_table_files
 from rillet.sources.tables import code_labels, code_updates
-from rillet.streaming.batches import batch_path, run_until_done, unseen
+from rillet.streaming.batches import batch_path, first_deliveries, run_until_done
 
 RECORD_SCHEMA = StructType([
     StructField("topic", StringType()),
@@ -105,7 +105,7 @@ def run_topic_enrichment(spark: SparkSession, folder: str, work: str, starts: Ma
 
 def people_enrichment_batch(dimension: DataFrame, work: str):
     def on_batch(people: DataFrame, batch_id: int) -> None:
-        people = unseen(people, ["seq"], f"{work}/keys", batch_id)
+        people = people.persist()
         people.write.mode("overwrite").parquet(batch_path(f"{work}/raw", batch_id))
         enriched = lookup(people, dimension, "code", "label", None)
         enriched.select(*_columns(ENRICHED_PEOPLE_SCHEMA)).write.mode("overwrite").parquet(batch_path(f"{work}/enriched", batch_id))
@@ -123,11 +123,10 @@ def people_enrichment_stream(
 ) -> DataFrame:
     """Enrich a stream of person records with the label file's last label per code.
 
-    Copies of a ``seq`` are dropped by comparing each micro-batch with the keys
-    of earlier ones, so records may arrive in any order and however late.
+    Each ``seq`` counts once, so records may arrive in any order and however late.
     """
     dimension = broadcast_if_small(file_labels(labels).persist())
-    run_until_done(people, people_enrichment_batch(dimension, work), f"{work}/checkpoint", timeout_s)
+    run_until_done(first_deliveries(people, "seq"), people_enrichment_batch(dimension, work), f"{work}/checkpoint", timeout_s)
     return enriched_people(spark, work)
 
 

@@ -1,7 +1,7 @@
 """Streaming ingest of landed reading lines into a typed table with a quarantine.
 
-Copies of a (path, line_no) line are dropped by comparing each micro-batch with
-the keys of earlier ones, so files may land in any order, and each batch writes its kept and quarantined rows under its batch id, so
+Each (path, line_no) counts once, whenever its copies arrive, so files may land in
+any order.  Each batch writes its kept and quarantined rows under its batch id, so
 a batch replayed after a restart replaces its own output.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.plans.lines import parse_lines
 from rillet.sources.landing import LINE_SCHEMA, stream_table_files
-from rillet.streaming.batches import batch_path, run_until_done, unseen
+from rillet.streaming.batches import batch_path, first_deliveries, run_until_done
 
 KEPT_SCHEMA = "path string, line_no bigint, id int, name string, ts_ms bigint, temperature double"
 QUARANTINE_SCHEMA = "path string, line_no bigint, line string"
@@ -20,20 +20,19 @@ QUARANTINE_SCHEMA = "path string, line_no bigint, line string"
 
 def ingest_batch(work: str):
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        lines = unseen(lines, ["path", "line_no"], f"{work}/keys", batch_id)
-        parsed = parse_lines(lines)
-        kept = parsed.where(F.col("status") == "ok").drop("status")
+        parsed = parse_lines(lines, "line").persist()
+        kept = parsed.where(F.col("status") == "ok").drop("status", "line")
         kept.write.mode("overwrite").parquet(batch_path(f"{work}/kept", batch_id))
-        bad = lines.join(parsed.where(F.col("status") == "rejected").select("path", "line_no"), ["path", "line_no"])
-        bad.select("path", "line_no", "line").write.mode("overwrite").parquet(batch_path(f"{work}/quarantine", batch_id))
-        lines.unpersist()
+        bad = parsed.where(F.col("status") == "rejected").select("path", "line_no", "line")
+        bad.write.mode("overwrite").parquet(batch_path(f"{work}/quarantine", batch_id))
+        parsed.unpersist()
 
     return on_batch
 
 
 def ingest_stream(spark: SparkSession, lines: DataFrame, work: str, timeout_s: int | None = None) -> DataFrame:
     """Run the ingest until caught up; return the kept table."""
-    run_until_done(lines, ingest_batch(work), f"{work}/checkpoint", timeout_s)
+    run_until_done(first_deliveries(lines, "path", "line_no"), ingest_batch(work), f"{work}/checkpoint", timeout_s)
     return kept_table(spark, work)
 
 

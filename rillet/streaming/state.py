@@ -1,8 +1,8 @@
 """Keyed state for streams: the stream forms of the per-key sequence jobs.
 
 Each function groups a streaming DataFrame by key and keeps a small state row
-per key with ``applyInPandasWithState``: the previous temperature (and its
-arrival time) for jump alerts, the pending pair for count windows, running
+per key: the previous temperature (and its arrival time) for jump alerts, the
+pending pair for count windows, running
 totals for count triggers, the last values for last-n lists, and the latest
 label for as-of enrichment.  Within a micro-batch a key's rows are sorted by
 the arrival column; across batches each key's rows must arrive in that order,
@@ -17,8 +17,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rillet.streaming.batches import keep_state_on_disk
+
 JUMP_OUT = "seq long, name string, id int, ts_ms long, temperature double, prev_temperature double"
 
 
@@ -29,40 +32,52 @@ def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def jump_alerts_stream(readings: DataFrame, threshold: float = 1.0, ttl_ms: int | None = None) -> DataFrame:
-    """Temperature jump alerts over a reading stream; state is the previous
-    temperature and arrival time of each sensor name."""
-    src = readings.where(F.col("name").isNotNull() & F.col("temperature").isNotNull()).select(
-        "seq", "name", "id", "ts_ms", "temperature", F.unix_micros("arrived").alias("arrived_us")
-    )
+class JumpDetector(StatefulProcessor):
+    """Remembers the last reading of each sensor and compares the next one with it.
 
-    def step(key, chunks, state: GroupState):
-        rows = _rows(chunks, ["seq"])
-        if rows.empty:
+    Readings must come in ``seq`` order from batch to batch; within a batch they
+    are sorted here.  A reading that is not behind the remembered one is a
+    redelivery and counts as seen.
+    """
+
+    def __init__(self, threshold: float, ttl_ms: int | None) -> None:
+        self.threshold, self.ttl_ms = threshold, ttl_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "seq long, temperature double, arrived_us long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        readings = _rows(rows, ["seq"]).drop_duplicates("seq")
+        before = self.last.get()
+        if before is not None:
+            readings = readings[readings["seq"] > before[0]]
+        if readings.empty:
             return
-        t = rows["temperature"].to_numpy(dtype="float64")
-        at = rows["arrived_us"].to_numpy(dtype="int64")
-        if state.exists:
-            p_t, p_at = state.get
-            prev = np.concatenate([[p_t], t[:-1]])
-            prev_at = np.concatenate([[p_at], at[:-1]])
-            has = np.ones(len(t), dtype=bool)
-        else:
-            prev = np.concatenate([[np.nan], t[:-1]])
-            prev_at = np.concatenate([[0], at[:-1]])
-            has = np.concatenate([[False], np.ones(len(t) - 1, dtype=bool)])
+        seq, t, at = (readings[c].to_numpy() for c in ("seq", "temperature", "arrived_us"))
+        first = (np.nan, 0) if before is None else before[1:]
+        prev, prev_at = np.append(first[0], t[:-1]), np.append(first[1], at[:-1])
         with np.errstate(invalid="ignore"):
-            ok = has & ~np.isnan(prev) & (prev != 0) & ~np.isnan(t) & (np.abs(t - prev) > threshold)
-        if ttl_ms is not None:
-            ok &= (at - prev_at) < ttl_ms * 1000
-        state.update((float(t[-1]), int(at[-1])))
-        out = rows.loc[ok, ["seq", "name", "id", "ts_ms", "temperature"]].copy()
-        out["prev_temperature"] = prev[ok]
-        yield out
-
-    return src.groupBy("name").applyInPandasWithState(
-        step, JUMP_OUT, "prev_t double, prev_arrived long", "append", GroupStateTimeout.NoTimeout
+            jumped = (prev != 0) & (np.abs(t - prev) > self.threshold)
+        if self.ttl_ms is not None:
+            jumped &= at - prev_at < self.ttl_ms * 1000
+        self.last.update((int(seq[-1]), float(t[-1]), int(at[-1])))
+        yield readings.assign(prev_temperature=prev)[jumped].drop(columns="arrived_us")
+
+    def close(self) -> None:
+        pass
+
+
+def jump_alerts_stream(readings: DataFrame, threshold: float = 1.0, ttl_ms: int | None = None) -> DataFrame:
+    """Temperature jump alerts over a reading stream in ``seq`` order, each with the batch of its reading.
+
+    The state is one reading for each sensor name.  With ``ttl_ms`` it is usable
+    only by a reading that arrived less than that time later.
+    """
+    keep_state_on_disk(readings.sparkSession)
+    src = readings.where(F.col("name").isNotNull() & F.col("temperature").isNotNull()).select(
+        "seq", "name", "id", "ts_ms", "temperature", F.unix_micros("arrived").alias("arrived_us")
     )
+    return src.groupBy("name").transformWithStateInPandas(JumpDetector(threshold, ttl_ms), JUMP_OUT, "Append", "None")
 
 
 def count_window_stream(values: DataFrame, n: int = 2) -> DataFrame:
