@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rillet.functions.text import first_code_point, trim_control
 from rillet.operators.joins import as_of_latest, broadcast_if_small, last_per_key, lookup, session_pairs, window_pairs
 from rillet.operators.keyed import with_previous
+from rillet.operators.sequence import shared
 from rillet.session import run_folder
 from rillet.sources import snapshots
 from rillet.sources.tables import code_labels, code_updates, order_width, work_people
@@ -174,6 +175,35 @@ def code_label_current(spark: SparkSession, folder: str) -> DataFrame:
     return merge_into_dimension(spark, table, code_labels(spark, folder), code_updates(spark, folder))
 
 
+def outdated_labels(people: DataFrame, labels: DataFrame, updates: DataFrame, width: int | None = None) -> DataFrame:
+    """People whose code has another label now than at ``event_ts``, with both labels and the time of the last update.
+
+    Only records from before the last update of a code that ever changed its
+    label can differ.  One row for each such code decides that in a join, and the
+    label at the time is looked up for the records that are left.
+    """
+    filed = file_labels(labels).select("code", F.col("label").alias("_filed"))
+    last = updates.where(F.col("code").isNotNull()).groupBy("code").agg(
+        F.max_by(F.struct("label", "update_ts"), F.struct("update_ts", "seq")).alias("_last"),
+        F.min(F.struct("label")).alias("_least"), F.max(F.struct("label")).alias("_most"),
+    )
+    codes = last.join(filed, "code", "left")
+    moved = (F.col("_least") != F.col("_most")) | ~F.col("_filed").eqNullSafe(F.col("_last.label"))
+    codes = broadcast_if_small(shared(codes.where(moved).select("code", "_last", "_filed")))
+    stale = people.select("seq", "id", "code", "event_ts").join(codes, "code").where(F.col("event_ts") < F.col("_last.update_ts"))
+    stale = as_of_latest(stale, updates.join(codes.select("code"), "code", "left_semi"), "code", "event_ts", "update_ts", "seq", ["label"], width=width)
+    old = F.when(F.col("_asof").isNotNull(), F.col("_asof.label")).otherwise(F.col("_filed"))
+    return stale.where(~old.eqNullSafe(F.col("_last.label"))).select(
+        "seq", "id", "code", old.alias("old_label"), F.col("_last.label").alias("new_label"), "event_ts", F.col("_last.update_ts").alias("updated_at")
+    )
+
+
+def relabel_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """People records to enrich again, because their code got another label since they happened."""
+    people = work_people(spark, folder, "id", "code", "event_ts")
+    return outdated_labels(people, code_labels(spark, folder), code_updates(spark, folder), width=_time_width(spark, folder))
+
+
 def _joined(pairs: DataFrame, *extra: str) -> DataFrame:
     return pairs.select(*JOINED, *extra)
 
@@ -345,3 +375,16 @@ FROM {_P} p LEFT JOIN {_LAST} d ON p.code = d.code
 CATALOG_TABLE_QUERY_SQL = f"""
 SELECT seq, id, name, code, address, price, event_ts AT TIME ZONE 'UTC' AS event_ts FROM {_P}
 """
+
+RELABEL_BACKLOG_SQL = """
+WITH p AS (SELECT DISTINCT seq, id, code, event_ts FROM work_people),
+u AS (SELECT DISTINCT seq AS useq, code, label, update_ts FROM code_updates),
+f AS (SELECT code, label FROM code_labels QUALIFY row_number() OVER (PARTITION BY code ORDER BY line_no DESC) = 1),
+n AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY code ORDER BY update_ts DESC, useq DESC) = 1),
+o AS (SELECT p.seq, u.label, u.useq FROM p LEFT JOIN u ON u.code = p.code AND u.update_ts <= p.event_ts
+      QUALIFY row_number() OVER (PARTITION BY p.seq ORDER BY u.update_ts DESC NULLS LAST, u.useq DESC) = 1),
+b AS (SELECT p.seq, p.id, p.code, CASE WHEN o.useq IS NULL THEN f.label ELSE o.label END AS old_label,
+             CASE WHEN n.useq IS NULL THEN f.label ELSE n.label END AS new_label, p.event_ts, n.update_ts AS updated_at
+      FROM p JOIN o USING (seq) LEFT JOIN f ON f.code = p.code LEFT JOIN n ON n.code = p.code)
+SELECT * FROM b WHERE old_label IS DISTINCT FROM new_label
+"""

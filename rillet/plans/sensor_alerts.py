@@ -3,10 +3,11 @@ without expiring state), rolling z-scores, silences, and event-time sessions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.keyed import with_previous, with_rolling_stats, with_running
+from rillet.operators.sequence import BUCKET, bucket_of, bucket_width, shared
 from rillet.sources.tables import order_width, sensor_readings
 
 
@@ -96,6 +97,53 @@ def sensor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions(sensor_readings(spark, folder, "name", "ts_ms", "temperature"), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
 
 
+def alarm_episodes(readings: DataFrame, start: float = 36.4, end: float = 36.0, width: int | None = None) -> DataFrame:
+    """Alarms of each sensor: from a reading above ``start`` until the next one at or below ``end``.
+
+    Readings between the limits keep the state as it is.  A sensor's readings are
+    cut into buckets of event time.  What a bucket does to the state on entry is
+    known without it: only its readings before the first one outside the limits
+    depend on that state.  So all buckets are worked out at once, for both states,
+    and a window over one row for each bucket finds the state that each begins in.
+    """
+    if start < end:
+        raise ValueError("an alarm must start above the temperature that ends it")
+    r = shared(readings.where(F.col("name").isNotNull() & F.col("temperature").isNotNull() & ~F.isnan("temperature")))
+    r = r.select("seq", "name", "ts_ms", "temperature").withColumn(BUCKET, bucket_of("ts_ms", width or bucket_width(r, "ts_ms")))
+    keys, place = ["name", BUCKET], F.struct("ts_ms", "seq")
+    hot, cold = F.col("temperature") > start, F.col("temperature") <= end
+    sets = F.when(hot, True).when(cold, False)
+    ordered = Window.partitionBy(*keys).orderBy("ts_ms", "seq")
+    # Whether an alarm is on before each reading; null where the bucket itself does not tell.
+    r = r.withColumn("_on", F.last(sets, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+
+    begins = {entry: hot & ~F.coalesce("_on", F.lit(entry)) for entry in (False, True)}
+    buckets = r.groupBy(*keys).agg(
+        F.max_by(sets, F.when(sets.isNotNull(), place)).alias("_leaves"),
+        *[F.max_by("seq", F.when(begun, place)).alias(f"_began_{entry}") for entry, begun in begins.items()],
+    )
+    earlier = Window.partitionBy("name").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_entry", F.coalesce(F.last("_leaves", ignorenulls=True).over(earlier), F.lit(False)))
+    began = F.when(F.col("_entry"), F.col("_began_True")).otherwise(F.col("_began_False"))
+    buckets = buckets.select(*keys, "_entry", F.last(began, ignorenulls=True).over(earlier).alias("_open"))
+
+    r = r.join(buckets, keys).withColumn("_on", F.coalesce("_on", "_entry"))
+    begun = hot & ~F.col("_on")
+    r = r.withColumn("start_seq", F.coalesce(F.last(F.when(begun, F.col("seq")), ignorenulls=True).over(ordered), "_open"))
+    inside = (F.col("_on") & ~cold) | begun
+    return r.where(F.col("_on") | begun).groupBy("start_seq", "name").agg(
+        F.timestamp_millis(F.min(F.when(inside, F.col("ts_ms")))).alias("started_at"),
+        F.timestamp_millis(F.max(F.when(~inside, F.col("ts_ms")))).alias("ended_at"),
+        F.count_if(inside).alias("n"),
+        F.max(F.when(inside, F.col("temperature"))).alias("peak_t"),
+    )
+
+
+def sensor_alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's alarms: above 36.4 degrees until back at 36 or below."""
+    return alarm_episodes(sensor_readings(spark, folder, "name", "ts_ms", "temperature"), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
+
+
 _R = "(SELECT DISTINCT * FROM sensor_readings)"
 
 _JUMPS = f"""
@@ -132,3 +180,16 @@ SELECT name, epoch_ms(min(ts_ms)) AS session_start, epoch_ms(max(ts_ms) + 10000)
        max(CASE WHEN NOT isnan(temperature) THEN temperature END) AS max_t
 FROM s GROUP BY name, sid
 """
+
+SENSOR_ALARM_EPISODES_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN temperature > 36.4 THEN 1 WHEN temperature <= 36 THEN 0 END AS sets
+           FROM {_R} WHERE name IS NOT NULL AND NOT (temperature IS NULL) AND NOT isnan(temperature)),
+o AS (SELECT *, coalesce(last_value(sets IGNORE NULLS) OVER (PARTITION BY name ORDER BY ts_ms, seq
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS was FROM r),
+e AS (SELECT *, sum(CASE WHEN sets = 1 AND was = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY name ORDER BY ts_ms, seq
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS alarm FROM o),
+i AS (SELECT *, coalesce(sets, was) = 1 AS inside FROM e WHERE was = 1 OR sets = 1)
+SELECT arg_min(seq, (ts_ms, seq)) AS start_seq, name, epoch_ms(min(ts_ms)) AS started_at,
+       epoch_ms(max(ts_ms) FILTER (NOT inside)) AS ended_at, count(*) FILTER (inside) AS n, max(temperature) FILTER (inside) AS peak_t
+FROM i GROUP BY name, alarm
+"""

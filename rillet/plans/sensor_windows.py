@@ -3,11 +3,14 @@ tumbling statistics, eviction, and lateness against a per-arrival watermark."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.lateness import lateness_class, with_watermark_ms
-from rillet.operators.windows import assign_window, event_time, top_k_per_group
+from rillet.operators.lateness import lateness_class, max_before, with_watermark_ms
+from rillet.operators.sequence import bucket_of
+from rillet.operators.windows import assign_window, event_time, top_k_per_group, tumbling_start_ms
 from rillet.sources.tables import order_width, sensor_readings
 
 READING = ["seq", "id", "ts_ms", "temperature"]
@@ -182,6 +185,41 @@ def window_counts_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return counts_with_lateness(sensor_readings(spark, folder, "name", "ts_ms"), width=_seq_width(spark, folder))
 
 
+DELAYS_S = (0, 1, 5, 60, 3600)
+
+
+def delay_losses(readings: DataFrame, delays_s: Sequence[int] = DELAYS_S, size_ms: int = 5_000, width: int | None = None) -> DataFrame:
+    """What tumbling windows lose under each candidate watermark delay, in one pass for all delays.
+
+    A reading's excess is how far the latest earlier event time lies past the end
+    of its window; a delay of up to that much loses it.  Windows count their own
+    losses under each delay and keep the greatest excess, which tells the delays
+    that leave them short.
+    """
+    ms = [1_000 * d for d in sorted(set(delays_s))]
+    r = max_before(readings.select("seq", "name", "ts_ms"), "ts_ms", ["seq"], "_seen", bucket=bucket_of("seq", width) if width else None)
+    start = tumbling_start_ms("ts_ms", size_ms)
+    r = r.select("name", start.alias("_w"), (F.col("_seen") - (start + size_ms - 1)).alias("_excess"))
+    windows = r.groupBy("name", "_w").agg(
+        F.count("*").alias("n"), F.max("_excess").alias("_most"), *[F.count_if(F.col("_excess") >= d).alias(f"_lost_{d}") for d in ms]
+    )
+    rows = [
+        F.struct(
+            F.lit(d // 1_000).cast("long").alias("delay_s"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+            F.coalesce(F.sum(f"_lost_{d}"), F.lit(0)).alias("n_lost"),
+            F.count_if(F.col("_most") >= d).alias("n_windows_short"),
+        )
+        for d in ms
+    ]
+    return windows.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def watermark_delay_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and 5 s windows that delays from none to an hour would lose, to choose the delay."""
+    return delay_losses(sensor_readings(spark, folder, "name", "ts_ms"), width=_seq_width(spark, folder))
+
+
 _VALID = (
     "SELECT DISTINCT seq, id, name, ts_ms, temperature FROM sensor_readings "
     "WHERE name IS NOT NULL AND NOT (temperature IS NULL) AND NOT isnan(temperature)"
@@ -263,3 +301,14 @@ WINDOW_COUNT_UPDATES_SQL = (
     "FROM n WHERE class = 'on_time' GROUP BY name, ws UNION ALL "
     "SELECT name, epoch_ms(ws), epoch_ms(ws + 5000), k, seq FROM n WHERE class = 'accepted'"
 )
+
+WATERMARK_DELAY_TRADEOFF_SQL = """
+WITH r AS (SELECT DISTINCT seq, name, ts_ms FROM sensor_readings),
+m AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen,
+             ts_ms // 5000 * 5000 AS w FROM r),
+d AS (SELECT unnest([0, 1, 5, 60, 3600])::BIGINT AS delay_s),
+l AS (SELECT delay_s, name, w, coalesce(seen - 1000 * delay_s >= w + 5000 - 1, false) AS lost FROM m, d)
+SELECT delay_s, count(*)::BIGINT AS n, count(*) FILTER (lost) AS n_lost,
+       count(DISTINCT (coalesce('n' || name, ''), w)) FILTER (lost) AS n_windows_short
+FROM l GROUP BY delay_s
+"""
