@@ -130,20 +130,24 @@ def session_pairs(
     only one side gives nothing.  Adds ``session_start`` and ``session_end``
     (last row's time plus the gap).
     """
-    left, right = shared(left), shared(right)
-    lt = left.select(F.col(key).alias("_k"), F.unix_micros(left_time).alias("_t"), F.lit(0).alias("_side"), F.col(left_seq).alias("_s"))
-    rt = right.select(F.col(key).alias("_k"), F.unix_micros(right_time).alias("_t"), F.lit(1).alias("_side"), F.col(right_seq).alias("_s"))
-    both = lt.unionByName(rt).where(F.col("_k").isNotNull())
+    kinds = [df.select(F.struct("*").alias("x")).schema["x"].dataType for df in (left, right)]
+
+    def side(number: int, df: DataFrame, time: str, seq: str) -> DataFrame:
+        rows = [(F.struct("*") if i == number else F.lit(None).cast(kind)).alias(f"_r{i}") for i, kind in enumerate(kinds)]
+        return df.select(F.col(key).alias("_k"), F.unix_micros(time).alias("_t"), F.lit(number).alias("_side"), F.col(seq).alias("_s"), *rows)
+
+    both = side(0, left, left_time, left_seq).unionByName(side(1, right, right_time, right_seq)).where(F.col("_k").isNotNull())
     order = ["_t", "_side", "_s"]
     both = with_previous(both, ["_k"], order, F.col("_t"), "_prev", width=width)
     starts = (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us)).cast("long")
     both = shared(with_running(both, ["_k"], order, sums={"_sid": starts}, width=width))
-    bounds = both.groupBy("_k", "_sid").agg(
+    # Sessions of one side only give nothing and are dropped before the rows meet.
+    sessions = both.groupBy("_k", "_sid").agg(
         F.timestamp_micros(F.min("_t")).alias("session_start"),
         F.timestamp_micros(F.max("_t") + F.lit(gap_us)).alias("session_end"),
-    )
-    member = both.select("_k", "_side", "_s", "_sid")
-    l2 = left.join(member.where(F.col("_side") == 0).select(F.col("_k").alias(key), F.col("_s").alias(left_seq), "_sid"), [key, left_seq])
-    r2 = right.join(member.where(F.col("_side") == 1).select(F.col("_k").alias(key), F.col("_s").alias(right_seq), "_sid"), [key, right_seq])
-    pairs = l2.join(r2, [key, "_sid"])
-    return pairs.join(bounds.withColumnRenamed("_k", key), [key, "_sid"]).drop("_sid")
+        F.min("_side").alias("_least"), F.max("_side").alias("_most"),
+    ).where("_least < _most").drop("_least", "_most")
+    left_rows = both.where("_side = 0").select("_k", "_sid", "_r0").join(sessions, ["_k", "_sid"])
+    pairs = left_rows.join(both.where("_side = 1").select("_k", "_sid", "_r1"), ["_k", "_sid"])
+    payload = [F.col(f"_r1.{c}") for c in right.columns if c != key]
+    return pairs.select("_r0.*", *payload, "session_start", "session_end")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+COUNTERS = "normal bigint, abnormal bigint, total bigint"
+
 
 def above(t: str | Column, threshold: float, inclusive: bool = False) -> Column:
     """``t > threshold`` (or ``>=``) that is false for NaN and null, as on the JVM."""
@@ -33,6 +35,31 @@ def with_counters(df: DataFrame, flag: Column, name: str = "screening") -> tuple
     return observed, obs
 
 
+def write_split(df: DataFrame, by: str, path: str) -> DataFrame:
+    """Write ``df`` once under ``path``, a folder for each value of column ``by``, and return it as written.
+
+    Outputs that differ by route or class are then parts of one table, and
+    whoever needs one of them reads its folder only.
+    """
+    df.write.partitionBy(by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def write_counted(df: DataFrame, flag: Column, path: str, by: str = "status") -> DataFrame:
+    """As :func:`write_split`, with the counters of the rows written beside the table (see :func:`read_counters`)."""
+    observed, totals = with_counters(df, flag)
+    written = write_split(observed, by, f"{path}/rows")
+    counts = totals.get
+    values = [(int(counts["normal"]), int(counts["abnormal"]), int(counts["total"]))]
+    df.sparkSession.createDataFrame(values, COUNTERS).coalesce(1).write.parquet(f"{path}/counters")
+    return written
+
+
+def read_counters(spark: SparkSession, path: str) -> DataFrame:
+    """The row of counters normal, abnormal and total that belongs to the table under ``path``."""
+    return spark.read.schema(COUNTERS).parquet(f"{path}/counters")
+
+
 def counter_totals(df: DataFrame, flag: Column) -> DataFrame:
     """The same counters as one aggregate row, for totals that are stored."""
     return df.agg(

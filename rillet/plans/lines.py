@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import WHOLE, full_match, is_double_text, to_double, to_whole, trim_control, trim_spaces
-from rillet.operators.screening import above, below, counter_totals, with_counters
+from rillet.operators.screening import above, below, counter_totals, with_counters, write_counted, write_split
+from rillet.operators.sequence import shared
 from rillet.plans.sensor_quality import screen
 from rillet.session import run_folder
 from rillet.sources.tables import reading_lines, sensor_readings
@@ -77,11 +78,17 @@ def screen_lines(lines: DataFrame, threshold: float = 36.4) -> tuple[DataFrame,
     return screened, _drop_fields(d.where(~ok))
 
 
+def screen_lines_to(lines: DataFrame, out: str, threshold: float = 36.4) -> DataFrame:
+    """Screen lines into a table under ``out`` with its counters, and unreadable lines into ``out``/quarantine."""
+    lines = shared(lines)
+    screened, bad = screen_lines(lines, threshold)
+    bad.write.parquet(f"{out}/quarantine")
+    return write_counted(screened, F.col("status") == "too_high", out)
+
+
 def screen_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Readable reading lines flagged above 36.4 degrees; unreadable ones are quarantined."""
-    screened, bad = screen_lines(reading_lines(spark, folder))
-    bad.write.mode("overwrite").parquet(run_folder(spark, "screen_reading_lines_quarantine"))
-    return screened
+    """Readable reading lines flagged above 36.4 degrees; unreadable ones are quarantined and counters stored."""
+    return screen_lines_to(reading_lines(spark, folder), run_folder(spark, "screen_reading_lines"))
 
 
 def screen_reading_lines_counted(spark: SparkSession, folder: str):
@@ -108,20 +115,18 @@ def route_lines(lines: DataFrame, threshold: float = 37.0) -> DataFrame:
     return d.select("path", "line_no", "line", route.alias("route"))
 
 
-def write_line_routes(routed: DataFrame, out: str) -> None:
-    """Main and hot lines to separate text outputs; rejected lines to a quarantine table."""
-    routed = routed.persist()
-    routed.where(F.col("route") == "main").select("line").write.mode("overwrite").text(f"{out}/main")
-    routed.where(F.col("route") == "hot").select("line").write.mode("overwrite").text(f"{out}/hot")
-    routed.where(F.col("route") == "rejected").write.mode("overwrite").parquet(f"{out}/quarantine")
-    routed.unpersist()
+def write_line_routes(routed: DataFrame, out: str) -> DataFrame:
+    """Write the routes as one table, whose part ``route=rejected`` is the quarantine, and main and hot lines as text from it."""
+    written = write_split(routed, "route", f"{out}/lines")
+    for route in ("main", "hot"):
+        written.where(F.col("route") == route).select("line").write.text(f"{out}/{route}")
+    return written
 
 
 def route_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Reading lines routed to main (below 37), hot, or quarantine."""
     routed = route_lines(reading_lines(spark, folder))
-    write_line_routes(routed, run_folder(spark, "route_reading_lines"))
-    return routed
+    return write_line_routes(routed, run_folder(spark, "route_reading_lines"))
 
 
 def line_reasons(lines: DataFrame) -> DataFrame:
@@ -172,17 +177,14 @@ def csv_records(lines: DataFrame) -> DataFrame:
     return rec
 
 
-def csv_view(spark: SparkSession, lines: DataFrame, view: str = CSV_VIEW):
-    """Register the well-formed records as ``view``; returns the SQL selection and
-    an observation counting kept and dropped lines."""
-    from pyspark.sql import Observation
-    import uuid
+def csv_view(spark: SparkSession, lines: DataFrame, out: str, view: str = CSV_VIEW) -> DataFrame:
+    """Store the lines as typed records under ``out``, register the well-formed ones as ``view`` and select them.
 
-    rec = csv_records(lines)
-    obs = Observation(f"csv_{uuid.uuid4().hex[:8]}")
-    rec = rec.observe(obs, F.count_if("_good").alias("kept"), F.count_if(~F.col("_good")).alias("dropped"))
-    rec.where("_good").drop("_good").createOrReplaceTempView(view)
-    return spark.sql(f"SELECT path, line_no, id, name, ts_ms, temperature FROM {view}"), obs
+    The counters beside the table tell how many lines became records (normal) and were dropped (abnormal).
+    """
+    records = write_counted(csv_records(lines), ~F.col("_good"), out, by="_good")
+    records.where("_good").drop("_good").createOrReplaceTempView(view)
+    return spark.sql(f"SELECT path, line_no, id, name, ts_ms, temperature FROM {view}")
 
 
 def csv_folder_view(spark: SparkSession, folder: str, view: str = CSV_VIEW) -> DataFrame:
@@ -202,7 +204,7 @@ def csv_folder_view(spark: SparkSession, folder: str, view: str = CSV_VIEW) -> D
 
 def csv_readings_view(spark: SparkSession, folder: str) -> DataFrame:
     """Landed reading lines exposed as a typed CSV view and selected in full."""
-    return csv_view(spark, reading_lines(spark, folder))[0]
+    return csv_view(spark, reading_lines(spark, folder), run_folder(spark, "csv_readings_view"))
 
 
 def ingest_reading_lines(spark: SparkSession, folder: str) -> DataFrame:

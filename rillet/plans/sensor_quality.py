@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from rillet.functions.render import double_text, labelled, record_text
-from rillet.operators.screening import above, with_counters
+from rillet.operators.screening import above, with_counters, write_counted, write_split
 from rillet.operators.sequence import shared
 from rillet.operators.stats import kth_smallest
 from rillet.operators.windows import assign_window, event_time, top_k_per_group
@@ -55,9 +55,14 @@ def screen_readings_counted(spark: SparkSession, folder: str):
     return with_counters(screened, F.col("status") == "abnormal")
 
 
+def screen_to(readings: DataFrame, out: str) -> DataFrame:
+    """Screen readings into a table under ``out`` with its counters."""
+    return write_counted(screen(readings.where(F.col("temperature").isNotNull())), F.col("status") == "abnormal", out)
+
+
 def screen_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each reading with a temperature, screened at 36.2 with its excess over 36."""
-    return screen_readings_counted(spark, folder)[0]
+    """Each reading with a temperature, screened at 36.2 with its excess over 36; the counters are stored with the result."""
+    return screen_to(sensor_readings(spark, folder, "name", "temperature"), run_folder(spark, "screen_readings"))
 
 
 def route(readings: DataFrame, threshold: float = MAIN_ABOVE) -> DataFrame:
@@ -79,20 +84,19 @@ def reading_text(suffix: str = ""):
     )
 
 
-def write_routes(routed: DataFrame, out: str) -> None:
-    """Write main, side and union outputs as labelled text lines."""
-    lines = routed.select("route", reading_text().alias("_text")).persist()
-    lines.where(F.col("route") == "main").select(labelled("main", F.col("_text"))).write.mode("overwrite").text(f"{out}/main")
-    lines.where(F.col("route") == "normals").select(labelled("normals", F.col("_text"))).write.mode("overwrite").text(f"{out}/normals")
-    lines.select(labelled("union", F.col("_text"))).write.mode("overwrite").text(f"{out}/union")
-    lines.unpersist()
+def write_routes(routed: DataFrame, out: str) -> DataFrame:
+    """Write the routes as one table, and main, side and union outputs as labelled text lines from it."""
+    written = write_split(routed, "route", f"{out}/readings")
+    for route in ("main", "normals"):
+        written.where(F.col("route") == route).select(labelled(route, reading_text())).write.text(f"{out}/{route}")
+    written.select(labelled("union", reading_text())).write.text(f"{out}/union")
+    return written
 
 
 def route_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings routed 'main' above 36 degrees, else 'normals'; both routes written with their union."""
     routed = route(sensor_readings(spark, folder, "id", "name", "ts_ms", "temperature"))
-    write_routes(routed, run_folder(spark, "route_readings"))
-    return routed
+    return write_routes(routed, run_folder(spark, "route_readings"))
 
 
 def render(readings: DataFrame, suffix: str = "") -> DataFrame:
@@ -107,11 +111,12 @@ def render_readings(spark: SparkSession, folder: str) -> DataFrame:
 def write_by_day(readings: DataFrame, table: str, max_records_per_file: int = 5_000_000) -> None:
     """Write readings partitioned by event day, replacing only the days present.
 
-    Every task writes its own rows of each day it holds, so a large day is
-    written by many tasks in parallel instead of being gathered into one.
+    Rows are dealt by day into tasks of even size: small days go to one task and
+    give one file, large ones are split over several.
     """
     (
         readings.withColumn("day", utc_day())
+        .hint("rebalance", F.col("day"))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .option("partitionOverwriteMode", "dynamic")
@@ -242,7 +247,7 @@ def delay_stats(readings: DataFrame, late_ms: float = 5000.0) -> DataFrame:
         F.count_if(F.col("delay_ms") < 0).alias("n_early"),
         F.max("delay_ms").alias("max_delay_ms"),
     )
-    median = kth_smallest(d, ["name"], "delay_ms", F.ceil(F.col("_n") / 2), "median_delay_ms", bin_width=1.0)
+    median = kth_smallest(d, ["name"], "delay_ms", F.ceil(F.col("_n") / 2), "median_delay_ms", bin_widths=(60_000.0, 1.0))
     return stats.join(median, "name", "left")
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.lateness import lateness_class, max_before, with_watermark_ms
+from rillet.operators.screening import write_split
 from rillet.operators.sequence import bucket_of
 from rillet.operators.windows import assign_window, event_time, top_k_per_group, tumbling_start_ms
+from rillet.session import run_folder
 from rillet.sources.tables import order_width, sensor_readings
 
 READING = ["seq", "id", "ts_ms", "temperature"]
@@ -133,10 +135,15 @@ def classify_lateness(
     return r.withColumn("class", lateness_class("wm_ms", F.unix_millis("window_end"), lateness_ms))
 
 
+def write_classes(classified: DataFrame, out: str) -> DataFrame:
+    """Store classified readings under ``out``; its part ``class=late`` is the side output of those that came too late."""
+    return write_split(classified, "class", out)
+
+
 def classify_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's class for 5 s windows with no delay and 2 s allowed lateness."""
-    r = classify_lateness(sensor_readings(spark, folder, "name", "ts_ms"), width=_seq_width(spark, folder))
-    return r.select("seq", "name", "window_start", "class")
+    classified = classify_lateness(sensor_readings(spark, folder), width=_seq_width(spark, folder))
+    return write_classes(classified, run_folder(spark, "classify_late_readings")).select("seq", "name", "window_start", "class")
 
 
 def late_side_output(classified: DataFrame) -> DataFrame:
@@ -171,18 +178,30 @@ def window_count_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def counts_with_lateness(readings: DataFrame, size_ms: int = 5_000, lateness_ms: int = 2_000, width: int | None = None) -> DataFrame:
     """Readings per sensor and window, counting late-but-accepted rows and reporting left-out ones."""
-    r = classify_lateness(readings.where(F.col("name").isNotNull()), size_ms, 0, lateness_ms, width=width)
+    return window_counts(classify_lateness(readings.where(F.col("name").isNotNull()), size_ms, 0, lateness_ms, width=width))
+
+
+def window_counts(classified: DataFrame) -> DataFrame:
+    """Final counts of accepted and left-out readings per sensor and window."""
     counted = F.col("class") != "late"
     return (
-        r.groupBy("name", "window_start", "window_end")
+        classified.where(F.col("name").isNotNull())
+        .groupBy("name", "window_start", "window_end")
         .agg(F.count(F.when(counted, 1)).alias("n"), F.count(F.when(~counted, 1)).alias("late_n"))
         .where(F.col("n") > 0)
     )
 
 
 def window_counts_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sensor and 5 s window: accepted count and left-out late count."""
-    return counts_with_lateness(sensor_readings(spark, folder, "name", "ts_ms"), width=_seq_width(spark, folder))
+    """Per sensor and 5 s window: accepted count and left-out late count.
+
+    Every result that a window had on the way is stored too, and late readings go to a side output.
+    """
+    work = run_folder(spark, "window_counts_with_lateness")
+    readings = sensor_readings(spark, folder).where(F.col("name").isNotNull())
+    classified = write_classes(classify_lateness(readings, width=_seq_width(spark, folder)), f"{work}/readings")
+    count_updates(classified).write.parquet(f"{work}/updates")
+    return window_counts(classified)
 
 
 DELAYS_S = (0, 1, 5, 60, 3600)

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from rillet.operators.joins import broadcast_if_small
 
 OFFSET_RESETS = ("earliest", "latest", "none")
+
+# The numbers that Spark's Kafka source takes for the two ends of a partition.
+EARLIEST, LATEST = -2, -1
 DEFAULT_PROPERTIES = os.path.join(os.path.dirname(__file__), "consumer.properties")
 
 
@@ -72,8 +75,14 @@ class ConsumerSettings:
         pattern: str | None = None,
         start_offsets: Mapping[int, int] | None = None,
         topic: str | None = None,
+        partitions: int | None = None,
     ) -> dict[str, str]:
-        """Options for ``spark.readStream.format("kafka")``."""
+        """Options for ``spark.readStream.format("kafka")``.
+
+        Spark wants a start for every partition of a topic with start offsets, so
+        ``partitions`` tells how many there are (default: up to the highest with a
+        start); those without a start of their own follow the offset reset.
+        """
         opts = {"kafka.bootstrap.servers": self.bootstrap_servers, "failOnDataLoss": "true"}
         if self.group_id:
             opts["kafka.group.id"] = self.group_id
@@ -85,7 +94,11 @@ class ConsumerSettings:
         if start_offsets:
             if topic is None:
                 raise ValueError("start offsets need the topic they belong to")
-            opts["startingOffsets"] = json.dumps({topic: {str(p): o for p, o in start_offsets.items()}})
+            missing = set(range(max(partitions or 0, max(start_offsets) + 1))) - set(start_offsets)
+            if missing and self.offset_reset == "none":
+                raise ValueError(f"partitions {sorted(missing)} have neither a start offset nor an offset reset")
+            starts = dict.fromkeys(missing, EARLIEST if self.offset_reset == "earliest" else LATEST) | dict(start_offsets)
+            opts["startingOffsets"] = json.dumps({topic: {str(p): starts[p] for p in sorted(starts)}})
         elif self.offset_reset in ("earliest", "latest"):
             opts["startingOffsets"] = self.offset_reset
         return opts

@@ -1,8 +1,8 @@
 """Landing folders of text files, read as lines with their file, number and arrival time.
 
-Raw files are read whole (one row per file) and split into numbered lines, so
-every line keeps ``path`` and ``line_no``; the file's modification time is its
-arrival time.  Archived line tables with the same columns can be streamed too.
+Every line keeps the ``path`` of its file and its ``line_no``; the file's
+modification time is its arrival time.  A stream reads each new file whole to
+number its lines, a batch read splits large files.  Archived line tables with the same columns can be streamed too.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from rillet.operators.keyed import with_running
 from rillet.session import is_folder, use_utc
 
 LINE_SCHEMA = StructType([
@@ -36,9 +37,14 @@ def _numbered(files: DataFrame) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every text file under ``folder``."""
+    """Every line of every text file under ``folder``; large files are read in splits by many tasks."""
     use_utc(spark)
-    return _numbered(spark.read.text(folder, wholetext=True).select("value", "_metadata"))
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("landed"),
+        F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_place"),
+    )
+    return with_running(lines, ["path"], ["_split", "_place"], rank="line_no", width=1).select("path", "line_no", "line", "landed")
 
 
 def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:

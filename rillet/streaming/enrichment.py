@@ -150,15 +150,16 @@ def topic_enrichment_from_broker(
     folder: str,
     work: str,
     starts: Mapping[int, int] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Enrich the live person topic (needs the Kafka connector); labels come from ``folder``.
 
-    Start offsets per partition, when given, go to the Kafka source; otherwise
-    the settings' offset reset applies.
+    Start offsets, when given, go to the Kafka source; the settings' offset reset
+    applies to those of the topic's ``partitions`` that have none.
     """
     from rillet.sources.kafka import stream_topics
 
-    options = settings.source_options(topics=[PEOPLE_TOPIC], start_offsets=starts, topic=PEOPLE_TOPIC)
+    options = settings.source_options(topics=[PEOPLE_TOPIC], start_offsets=starts, topic=PEOPLE_TOPIC, partitions=partitions)
     records = stream_topics(spark, options)
     updates = code_updates(spark, folder).persist()
     labels = code_labels(spark, folder).persist()

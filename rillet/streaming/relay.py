@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rillet.plans.topics import READINGS_TOPIC
 from rillet.sources.kafka import select_topics, sink_options
 from rillet.sources.landing import stream_table_files
-from rillet.streaming.batches import batch_path, finish
+from rillet.streaming.batches import batch_path
 from rillet.streaming.enrichment import RECORD_SCHEMA
 
 RELAYED_SCHEMA = "source_partition int, source_offset bigint, value binary, timestamp timestamp"
@@ -57,22 +57,25 @@ def relay_stream(
     source_topic: str = READINGS_TOPIC,
     target_topic: str = f"{READINGS_TOPIC}.copy",
     brokers: str | None = None,
-    checkpoint_every: str | None = "5 seconds",
+    checkpoint_every: str = "5 seconds",
     catch_up: bool = True,
-    timeout_s: int | None = None,
 ):
-    """Start the relay.  With ``catch_up`` it processes what is available and stops;
-    otherwise it runs with a micro-batch (and checkpoint) every ``checkpoint_every``."""
+    """Start the relay, with a micro-batch and a checkpoint every ``checkpoint_every``.
+
+    With ``catch_up`` it stops when everything that has arrived is sent.
+    """
     archive = f"{work}/topic={target_topic}"
     writer = (
         relay_rows(records, source_topic, target_topic)
         .writeStream.foreachBatch(relay_batch(target_topic, archive, brokers))
         .option("checkpointLocation", f"{work}/checkpoint")
     )
-    writer = writer.trigger(availableNow=True) if catch_up else writer.trigger(processingTime=checkpoint_every)
-    q = writer.start()
+    q = writer.trigger(processingTime=checkpoint_every).start()
     if catch_up:
-        finish(q, timeout_s)
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
     return q
 
 

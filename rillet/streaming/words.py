@@ -1,24 +1,54 @@
 """Running word totals over a stream of landed text files.
 
-Lines are stored as their files land, each once.  The totals are then numbered
-over all stored lines in order of landing, path and line, so the order in which
-the stream meets the files makes no difference.
+The stream remembers one number for each word.  A batch gives its own word
+occurrences with their totals and looks up only the words that it holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from rillet.plans.words import tokens
+from rillet.sources.landing import replay
+from rillet.sources.tables import text_lines
+from rillet.streaming.batches import batch_results, first_deliveries
+
+PLACE = ["landed", "path", "line_no", "pos"]
+TOTALS = "path string, line_no long, pos int, word string, n long"
+
 
-from rillet.plans.words import running_word_counts
-from rillet.sources.landing import LINE_SCHEMA, stream_table_files
-from rillet.streaming.batches import land
+class RunningTotal(StatefulProcessor):
+    """Numbers the occurrences of a word from batch to batch."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "n long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        found = pd.concat(rows, ignore_index=True).sort_values(PLACE)
+        before = self.total.get()
+        start = before[0] if before is not None else 0
+        self.total.update((start + len(found),))
+        yield found.drop(columns="landed").assign(n=np.arange(start + 1, start + len(found) + 1))
+
+    def close(self) -> None:
+        pass
 
 
 def word_count_stream(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
-    """Run the stream of lines until caught up; return every word occurrence so far with its running total."""
-    return running_word_counts(land(lines, ["path", "line_no"], work))
+    """Run a stream of lines until caught up; return every word occurrence so far with its running total.
+
+    Each (path, line_no) counts once.  Lines must land in order of ``landed``, path
+    and line number; within a batch they are sorted here.
+    """
+    occurrences = tokens(first_deliveries(lines, "path", "line_no")).select(*PLACE, "word")
+    return batch_results(occurrences.groupBy("word").transformWithStateInPandas(RunningTotal(), TOTALS, "Append", "None"), work)
 
 
 def run_word_count_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Stream the landed text-line files of ``folder`` through the running word count."""
-    return word_count_stream(spark, stream_table_files(spark, folder, "text_lines", LINE_SCHEMA), work)
+    """Stream the text lines of ``folder`` in landing order through the running word count."""
+    return word_count_stream(spark, replay(text_lines(spark, folder), "landed", f"{work}/input"), work)
