@@ -12,7 +12,9 @@ or repeated.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql.types import (
 
 from rillet.functions.render import labelled, record_text
 from rillet.operators.joins import broadcast_if_small, lookup
-from rillet.plans.people import file_labels
+from rillet.plans.people import file_labels, label_history
 from rillet.plans.topics import PEOPLE_TOPIC, enrich_people_records, person_fields
 from rillet.sources.kafka import select_topics
 from rillet.sources.landing import stream_table_files
@@ -64,9 +66,19 @@ def people_text(label: str):
     )
 
 
-def topic_enrichment_batch(updates: DataFrame, labels: DataFrame, work: str):
+def labels_between(ranges: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """The label updates that hold at some time from ``first`` to ``last``, from rows of ``label_history``."""
+    held = ranges.where((F.col("valid_from") <= F.lit(last)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(first))))
+    return held.select("code", "seq", "label", F.col("valid_from").alias("update_ts"))
+
+
+def topic_enrichment_batch(ranges: DataFrame, labels: DataFrame, work: str):
+    """``ranges`` is the stored label history, so a batch reads only the labels of its own time."""
+
     def on_batch(records: DataFrame, batch_id: int) -> None:
         records = records.persist()
+        first, last = records.agg(F.min("timestamp"), F.max("timestamp")).first()
+        updates = labels_between(ranges, first, last) if first else ranges.withColumnRenamed("valid_from", "update_ts").limit(0)
         enriched = enrich_people_records(records, updates, labels).persist()
         enriched.write.mode("overwrite").parquet(batch_path(f"{work}/enriched", batch_id))
         enriched.select(people_text(PEOPLE_TOPIC)).write.mode("overwrite").text(batch_path(f"{work}/lines", batch_id))
@@ -87,18 +99,22 @@ def topic_enrichment_stream(
     starts: Mapping[int, int] | None = None,
     timeout_s: int | None = None,
 ) -> DataFrame:
-    """Run the person-topic enrichment over a record stream until caught up."""
+    """Run the person-topic enrichment over a record stream until caught up.
+
+    The label updates are put in order once at the start, not in every batch.
+    """
     r = select_topics(records, [PEOPLE_TOPIC])
     if starts:
         start_df = spark.createDataFrame([(int(p), int(o)) for p, o in starts.items()], "partition int, _start long")
         r = r.join(F.broadcast(start_df), "partition", "left").where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
-    run_until_done(r, topic_enrichment_batch(updates, labels, work), f"{work}/checkpoint", timeout_s)
+    history = f"{work}/label-ranges-{uuid.uuid4().hex[:12]}"
+    label_history(updates).write.parquet(history)
+    run_until_done(r, topic_enrichment_batch(spark.read.parquet(history), labels, work), f"{work}/checkpoint", timeout_s)
     return spark.read.schema(ENRICHED_TOPIC_SCHEMA).parquet(f"{work}/enriched").select(*_columns(ENRICHED_TOPIC_SCHEMA))
 
 
 def run_topic_enrichment(spark: SparkSession, folder: str, work: str, starts: Mapping[int, int] | None = None) -> DataFrame:
-    updates = code_updates(spark, folder).persist()
-    labels = code_labels(spark, folder).persist()
+    updates, labels = code_updates(spark, folder), code_labels(spark, folder)
     records = stream_table_files(spark, folder, "kafka_records", RECORD_SCHEMA)
     return topic_enrichment_stream(spark, records, updates, labels, work, starts)
 
@@ -161,6 +177,5 @@ def topic_enrichment_from_broker(
 
     options = settings.source_options(topics=[PEOPLE_TOPIC], start_offsets=starts, topic=PEOPLE_TOPIC, partitions=partitions)
     records = stream_topics(spark, options)
-    updates = code_updates(spark, folder).persist()
-    labels = code_labels(spark, folder).persist()
+    updates, labels = code_updates(spark, folder), code_labels(spark, folder)
     return topic_enrichment_stream(spark, records, updates, labels, work)

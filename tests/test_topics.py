@@ -9,7 +9,7 @@ from rillet.plans import people as pp
 from rillet.plans import topics as tp
 from rillet.sources.kafka import ConsumerSettings, read_properties
 from rillet.sources.tables import kafka_records
-from rillet.streaming.enrichment import PEOPLE_SCHEMA, people_enrichment_stream, raw_people
+from rillet.streaming.enrichment import PEOPLE_SCHEMA, labels_between, people_enrichment_stream, raw_people
 from tests.compare import assert_same
 
 CASES = [
@@ -149,3 +149,15 @@ def test_people_stream_resumes_without_loss_or_repeats(spark, odd, tmp_path):
     n = pp.work_people(spark, odd).count()
     assert got.count() == n and got.select("seq").distinct().count() == n
     assert raw_people(spark, work).select("seq").distinct().count() == raw_people(spark, work).count() == n
+
+
+def test_label_ranges_of_a_batch_give_the_same_labels(spark, odd):
+    people = pp.work_people(spark, odd).where("pmod(hash(seq), 20) = 1")
+    updates = pp.code_updates(spark, odd)
+    first, last = people.agg(F.min("event_ts"), F.max("event_ts")).first()
+    middle = first + (last - first) / 2
+    for start, end in ((first, middle), (middle, last), (middle, middle)):
+        batch = people.where(F.col("event_ts").between(start, end))
+        held = labels_between(pp.label_history(updates), start, end)
+        assert held.count() < updates.count()
+        assert sorted(map(str, pp.latest_label(batch, held).collect())) == sorted(map(str, pp.latest_label(batch, updates).collect()))
