@@ -29,6 +29,10 @@ WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2
 SLICE_DOCUMENTS = 20_000
+
+# A text of half as many words is less wanted by this much, in log-odds, from FULL_WORDS down.
+LESS_BY_HALF = 0.5
+FULL_WORDS = 256
 TOLERANCE = 1e-9
 
 
@@ -66,6 +70,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_s
     return open_level.select("source", "source_size", F.least("_room", share).alias("target"))
 
 
+def length_preference(size: str) -> Column:
+    """Log-odds by which a document is preferred within its source: short texts give a model little context.
+
+    Sizes are rounded to powers of two, so a source has few different values.
+    """
+    halvings = F.round(F.log2(F.lit(float(FULL_WORDS)) / F.greatest(F.col(size), F.lit(1))))
+    return -LESS_BY_HALF * F.greatest(halvings, F.lit(0.0))
+
+
 def _rate(prior: Column, tilt: Column) -> Column:
     return MOST_COPIES / (1 + F.exp(-(prior + tilt)))
 
@@ -150,10 +163,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE) -> DataFrame:
     """The documents of the mix: each as often as it has copies, columns unchanged.
 
+    Within a source, short documents get fewer copies than long ones.
     Rows that share doc_id, source and size share one decision.
     """
     docs = docs.withColumn("_size", word_count())
-    copies = mix(docs.select("doc_id", "source", F.col("_size").alias("size")), weights, total_share).where("copies > 0")
+    sizes = docs.select("doc_id", "source", F.col("_size").alias("size"), length_preference("_size").alias("prior"))
+    copies = mix(sizes, weights, total_share).where("copies > 0")
     copies = copies.groupBy(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words")
     ).agg(F.max("copies").alias("_copies"))
@@ -166,5 +181,6 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_sha
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from each document, with its source's size and target."""
     docs = only(read_table(spark, folder, "documents"), ["doc_id", "source", "text"])
-    mixed = mix(docs.select("doc_id", "source", word_count().alias("size")))
+    sizes = docs.select("doc_id", "source", word_count().alias("size"))
+    mixed = mix(sizes.withColumn("prior", length_preference("size")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "rate", "copies")

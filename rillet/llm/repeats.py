@@ -280,6 +280,7 @@ def counted(contexts: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, spans): disjoint byte spans covered by strings of LEAST bytes that occur elsewhere too."""
+    docs = docs.where("doc_id IS NOT NULL")
     found = stored(anchored(docs), "anchors")
     shared = stored(shared_anchors(found), "shared-anchors")
     contexts = stored(with_contexts(shared.where("anchor IS NOT NULL"), docs), "contexts")
@@ -296,7 +297,8 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     Texts are UTF-8 bytes, null counts as empty.  Returns doc_id, n_bytes, spans
     (start and end of each removed run) and kept (the other bytes).  A removed
     run may end inside a character.  Rows that repeat a doc_id must repeat its
-    text, and count as one document.
+    text; they are copies, so all strings long enough go from each.  Texts without
+    a doc_id are compared with nothing and stay whole.
     """
     docs = docs.select("doc_id", text_or_empty(F.col(f"`{text}`")).cast("binary").alias("raw"))
     spans = stored(repeated_spans(docs), "repeated-spans")

@@ -302,9 +302,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links
     reach.  A document without words, null text included, has an empty set and
     is linked with nothing; with fewer than five words its whole text is one
-    shingle.  Rows that repeat a doc_id must repeat its text.
+    shingle.  Rows that repeat a doc_id must repeat its text.  Rows without a
+    doc_id are compared with nothing and have no component.
     """
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(shingles(t)) for t in texts], dtype="int64")
+
     docs = only(docs, ["doc_id", "text"]).withColumn("text", text_or_empty())
+    unnamed = docs.where("doc_id IS NULL").select("doc_id", count("text").alias("n_shingles"), F.lit(None).cast("long").alias("component_id"))
+    docs = docs.where("doc_id IS NOT NULL")
     signed = stored(signed_sets(docs, common_shingles(docs, docs.count())), "signatures")
     classes = signed.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"), F.max("outline").alias("outline")
@@ -343,7 +351,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = connected_components(first_links.union(more_links).union(last_links))
 
     reached = members.join(found, members["first"] == found["node"], "left")
-    return reached.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+    return reached.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")).unionByName(unnamed)
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
