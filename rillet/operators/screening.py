@@ -45,10 +45,11 @@ def write_split(df: DataFrame, by: str, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_counted(df: DataFrame, flag: Column, path: str, by: str = "status") -> DataFrame:
-    """As :func:`write_split`, with the counters of the rows written beside the table (see :func:`read_counters`)."""
+def write_counted(df: DataFrame, flag: Column, path: str) -> DataFrame:
+    """Write ``df`` once under ``path`` with the counters of its rows beside it (see :func:`read_counters`); return it as written."""
     observed, totals = with_counters(df, flag)
-    written = write_split(observed, by, f"{path}/rows")
+    observed.write.parquet(f"{path}/rows")
+    written = df.sparkSession.read.schema(df.schema).parquet(f"{path}/rows")
     counts = totals.get
     values = [(int(counts["normal"]), int(counts["abnormal"]), int(counts["total"]))]
     df.sparkSession.createDataFrame(values, COUNTERS).coalesce(1).write.parquet(f"{path}/counters")

@@ -182,7 +182,7 @@ def csv_view(spark: SparkSession, lines: DataFrame, out: str, view: str = CSV_VI
 
     The counters beside the table tell how many lines became records (normal) and were dropped (abnormal).
     """
-    records = write_counted(csv_records(lines), ~F.col("_good"), out, by="_good")
+    records = write_counted(csv_records(lines), ~F.col("_good"), out)
     records.where("_good").drop("_good").createOrReplaceTempView(view)
     return spark.sql(f"SELECT path, line_no, id, name, ts_ms, temperature FROM {view}")
 

@@ -1,54 +1,47 @@
 """Running word totals over a stream of landed text files.
 
-The stream remembers one number for each word.  A batch gives its own word
-occurrences with their totals and looks up only the words that it holds.
+A batch numbers its own word occurrences and adds each word's total from before.
+The totals after a batch are stored under its batch id, one row for each word, so
+a batch reads the vocabulary and never the lines of earlier batches, and one that
+runs twice starts from the same totals again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import functions as F
 
-from rillet.plans.words import tokens
+from rillet.plans.words import running_word_counts
 from rillet.sources.landing import replay
 from rillet.sources.tables import text_lines
-from rillet.streaming.batches import batch_results, first_deliveries
-
-PLACE = ["landed", "path", "line_no", "pos"]
-TOTALS = "path string, line_no long, pos int, word string, n long"
-
-
-class RunningTotal(StatefulProcessor):
-    """Numbers the occurrences of a word from batch to batch."""
+from rillet.streaming.batches import batch_path, first_deliveries, run_until_done
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", "n long")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        found = pd.concat(rows, ignore_index=True).sort_values(PLACE)
-        before = self.total.get()
-        start = before[0] if before is not None else 0
-        self.total.update((start + len(found),))
-        yield found.drop(columns="landed").assign(n=np.arange(start + 1, start + len(found) + 1))
-
-    def close(self) -> None:
-        pass
+COUNTED = "path string, line_no bigint, pos int, word string, n bigint"
+TOTALS = "word string, total bigint"
 
 
 def word_count_stream(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
     """Run a stream of lines until caught up; return every word occurrence so far with its running total.
 
-    Each (path, line_no) counts once.  Lines must land in order of ``landed``, path
-    and line number; within a batch they are sorted here.
+    Each (path, line_no) counts once.  Batches must land in order of ``landed``, path
+    and line number; within a batch the order makes no difference.
     """
-    occurrences = tokens(first_deliveries(lines, "path", "line_no")).select(*PLACE, "word")
-    return batch_results(occurrences.groupBy("word").transformWithStateInPandas(RunningTotal(), TOTALS, "Append", "None"), work)
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
+        own = running_word_counts(rows).persist()
+        before = spark.read.schema(TOTALS).parquet(batch_path(f"{work}/totals", batch_id - 1)) if batch_id else spark.createDataFrame([], TOTALS)
+        counted = own.join(before, "word", "left").withColumn("n", F.col("n") + F.coalesce("total", F.lit(0)))
+        counted.select("path", "line_no", "pos", "word", "n").write.mode("overwrite").parquet(batch_path(f"{work}/counted", batch_id))
+        totals = before.union(own.groupBy("word").agg(F.max("n").alias("total"))).groupBy("word").agg(F.sum("total").alias("total"))
+        totals.write.mode("overwrite").parquet(batch_path(f"{work}/totals", batch_id))
+        own.unpersist()
+        rows.unpersist()
+
+    run_until_done(first_deliveries(lines, "path", "line_no"), on_batch, f"{work}/checkpoint")
+    return spark.read.schema(COUNTED).parquet(f"{work}/counted").select("path", "line_no", "pos", "word", "n")
 
 
 def run_word_count_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Stream the text lines of ``folder`` in landing order through the running word count."""
-    return word_count_stream(spark, replay(text_lines(spark, folder), "landed", f"{work}/input"), work)
+    return word_count_stream(spark, replay(text_lines(spark, folder), "landed", f"{work}/input", batches=2), work)
