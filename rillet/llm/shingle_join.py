@@ -16,10 +16,11 @@ all documents come last, so common passages bring no documents together unless
 a document has nothing else.
 
 Documents with a common signature are first compared with one document of the
-group each.  Groups that fall into one component need no more comparisons; in
-the others, documents of different components are compared: first by outlines,
-which tell most differing sets apart, in large groups block by block within
-tasks.  What the outlines leave open is decided by the whole shingle sets.
+group each.  Groups that fall into one component need no more comparisons.  In
+the others every document is compared with its nearest one of another component,
+in a few turns; outlines of the sets tell which is nearest.  What is then still
+apart is compared in full, large groups block by block: outlines rule out most
+differing sets, and whole shingle sets decide on the rest.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import in_blocks, met_blocks, only, stored, text_or_empty
+from rillet.llm.common import complete_groups, in_blocks, met_blocks, only, stored, text_or_empty
 from rillet.llm.components import connected_components
 from rillet.llm.hashing import RangeHashes, mixed
 from rillet.sources.tables import read_table
@@ -44,8 +45,7 @@ BAND_RATIO = 4
 # (mean set size) / COMMON_SHARE shingles are, so their list has a fixed bound.
 COMMON_SHARE = 1 / 1000
 COMMON_IN_PART = 4
-RANDOM_CENTRES = 16
-LARGE_GROUP = 200
+TURNS = 4
 BLOCK = 1000
 
 
@@ -78,7 +78,7 @@ def may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
     return int(np.bitwise_count(x ^ y).sum()) * (100 + PERCENT) <= (100 - PERCENT) * (size_a + size_b)
 
 
-def folded(outlines: pd.Series, words: int) -> np.ndarray:
+def folded(outlines: np.ndarray, words: int) -> np.ndarray:
     """Outlines of one length as rows of 64-bit words, folded to ``words`` of them."""
     cells = np.frombuffer(b"".join(outlines), np.uint64).reshape(len(outlines), -1)
     while cells.shape[1] > words:
@@ -87,23 +87,33 @@ def folded(outlines: pd.Series, words: int) -> np.ndarray:
     return cells
 
 
-def open_pairs(left: pd.DataFrame, right: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Pairs (a, b) of documents in different components whose sizes and outlines allow a link.
+def open_pairs(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """Pairs of documents in different components whose sizes and outlines allow a link.
 
-    Both frames have columns doc, size, component and outline.
+    Both frames have columns doc, size, component and outline.  Returns rows of
+    the document of ``left``, that of ``right`` and the number of cells in which
+    their outlines differ.
     """
-    for length, rows in left.groupby(left["outline"].str.len()):
-        for other_length, others in right.groupby(right["outline"].str.len()):
+    out = [np.zeros((0, 3), np.int64)]
+    sides = []
+    for rows in (left, right):
+        length = rows["outline"].str.len().to_numpy()
+        numbers = rows[["doc", "size", "component"]].to_numpy(np.int64)
+        sides.append([(n, numbers[length == n], rows["outline"].to_numpy()[length == n]) for n in np.unique(length)])
+    for length, rows, outlines in sides[0]:
+        for other_length, others, other_outlines in sides[1]:
             words = int(min(length, other_length)) // 8
-            x, y = folded(rows["outline"], words), folded(others["outline"], words)
-            doc, size, component = (others[c].to_numpy(np.int64) for c in ("doc", "size", "component"))
-            for i, row in enumerate(rows[["doc", "size", "component"]].to_numpy(np.int64)):
-                fits = (component != row[2]) & (100 * np.minimum(size, row[1]) >= PERCENT * np.maximum(size, row[1]))
-                at = np.flatnonzero(fits)
+            x, y = folded(outlines, words), folded(other_outlines, words)
+            doc, size, component = others.T
+            for i, row in enumerate(rows):
+                at = np.flatnonzero((component != row[2]) & (100 * np.minimum(size, row[1]) >= PERCENT * np.maximum(size, row[1])))
+                if not len(at):
+                    continue
                 apart = np.bitwise_count(y[at] ^ x[i]).sum(1, dtype=np.int64)
-                at = at[apart * (100 + PERCENT) <= (100 - PERCENT) * (size[at] + row[1])]
-                if len(at):
-                    yield pd.DataFrame({"a": np.minimum(doc[at], row[0]), "b": np.maximum(doc[at], row[0])})
+                near = apart * (100 + PERCENT) <= (100 - PERCENT) * (size[at] + row[1])
+                if near.any():
+                    out.append(np.column_stack([np.full(near.sum(), row[0]), doc[at[near]], apart[near]]))
+    return np.concatenate(out)
 
 
 def bands(size: int) -> list[tuple[int, int]]:
@@ -261,24 +271,50 @@ def verified(pairs: DataFrame, outlines: DataFrame, docs: DataFrame) -> DataFram
 
 
 def open_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
-    """Rows (signature, doc, size, component) of the signatures whose documents lie in several components."""
+    """Rows (signature, doc, size, component) of the signatures whose documents lie in several components.
+
+    Of signatures that the same documents share, one stays.
+    """
     placed = groups.join(components, groups["doc"] == components["node"], "left").select(
         "signature", "doc", "size", F.coalesce("component", "doc").alias("component")
     )
-    placed = stored(placed, "placed")
-    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return stored(placed.join(split.select("signature"), "signature", "left_semi"), "open-groups")
-
+    members = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc")).alias("all"), F.min("doc").alias("first"), F.max("doc").alias("last")]
+    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), *members).where("low < high")
+    chosen = split.groupBy("n", "all", "first", "last").agg(F.min("signature").alias("signature"))
+    return stored(placed.join(chosen.select("signature"), "signature", "left_semi"), "open-groups")
 
-def crossing_pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of documents with a common signature, fitting sizes and different components."""
-    fits = "doc <> b AND component <> component_b AND 100 * least(size, size_b) >= 75 * greatest(size, size_b)"
-    pairs = rows.join(others, "signature").where(fits).select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b"))
-    return stored(pairs.distinct(), "pairs")
 
+def nearest_pairs(rows: DataFrame, outlines: DataFrame, turn: int) -> DataFrame:
+    """For each document of open groups the pair with its nearest one, by outline, in another component.
 
-def crossing_pairs_of_large_groups(rows: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Like ``crossing_pairs`` of ``rows`` with themselves, but only pairs whose outlines allow a link are written.
+    Large groups are dealt into parts of about BLOCK documents, others in each
+    turn, and a document is compared with those of its part.  So no more pairs
+    are made than there are documents, however large a group is.
+    """
+    parts = rows.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    dealt = rows.join(parts, "signature").withColumn("part", F.pmod(F.xxhash64("doc", F.lit(turn)), F.col("parts")).cast("int"))
+    dealt = dealt.select("signature", "part", "doc", "size", "component").join(outlines.select("doc", "outline"), "doc")
+    dealt = dealt.repartition("signature", "part").sortWithinPartitions("signature", "part")
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in complete_groups(batches, ["signature", "part"]):
+            place = groups[["signature", "part"]].to_numpy()
+            borders = [0, *(np.flatnonzero((place[1:] != place[:-1]).any(1)) + 1), len(groups)]
+            best = [np.zeros((0, 3), np.int64)]
+            for start, end in zip(borders, borders[1:], strict=False):
+                group = groups.iloc[start:end]
+                found = open_pairs(group, group)
+                found = found[np.lexsort((found[:, 1], found[:, 2], found[:, 0]))]
+                best.append(found[np.append(True, found[1:, 0] != found[:-1, 0])[: len(found)]])
+            yield pd.DataFrame(np.concatenate(best), columns=["doc", "other", "apart"])
+
+    found = dealt.mapInPandas(nearest, "doc long, other long, apart long")
+    found = found.groupBy("doc").agg(F.min(F.struct("apart", "other")).alias("near"))
+    return stored(found.select(F.least("doc", "near.other").alias("a"), F.greatest("doc", "near.other").alias("b")).distinct(), "pairs")
+
+
+def crossing_pairs(rows: DataFrame, outlines: DataFrame) -> DataFrame:
+    """All distinct pairs (a, b) of documents with a common signature, in different components, whose outlines allow a link.
 
     Documents outside a piece's main component are compared with all others in it.
     """
@@ -289,9 +325,11 @@ def crossing_pairs_of_large_groups(rows: DataFrame, outlines: DataFrame) -> Data
         for _, left, right in met_blocks(batches, "signature"):
             both = left if right is None else pd.concat([left, right])
             main = both["component"].mode().iloc[0]
-            yield from open_pairs(left[left["component"] != main], both if right is None else right)
+            found = [open_pairs(left[left["component"] != main], both if right is None else right)]
             if right is not None:
-                yield from open_pairs(right[right["component"] != main], left[left["component"] == main])
+                found.append(open_pairs(right[right["component"] != main], left[left["component"] == main]))
+            pairs = np.unique(np.sort(np.concatenate(found)[:, :2], axis=1), axis=0)
+            yield pd.DataFrame(pairs, columns=["a", "b"])
 
     return stored(dealt.mapInPandas(compare, "a long, b long").distinct(), "pairs")
 
@@ -331,24 +369,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     fits = "100 * least(size, centre_size) >= 75 * greatest(size, centre_size)"
     stars = groups.join(centres, "signature").where(f"doc <> centre AND {fits}").groupBy("doc", "centre").count()
     nearest = stars.groupBy("doc").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre"))
-    first_links = stored(verified(stored(nearest.select(F.col("centre").alias("a"), F.col("doc").alias("b")), "pairs"), outlines, docs), "found")
-    rest = open_groups(groups, connected_components(first_links))
-
-    # Copies far from the common origin are often close to some others, so a few random centres join most of them.
-    drawn = [F.min(F.struct(F.xxhash64("doc", F.lit(i)), "doc", "size", "component")) for i in range(RANDOM_CENTRES)]
-    centres = rest.groupBy("signature").agg(F.array_distinct(F.array(*drawn)).alias("drawn"))
-    centres = centres.select("signature", F.explode("drawn").alias("c")).select(
-        "signature", F.col("c.doc").alias("b"), F.col("c.size").alias("size_b"), F.col("c.component").alias("component_b")
-    )
-    more_links = stored(verified(crossing_pairs(rest, centres), outlines, docs), "found")
-    rest = open_groups(rest.select("signature", "doc", "size"), connected_components(first_links.union(more_links)))
-
-    large = rest.groupBy("signature").count().where(F.col("count") > LARGE_GROUP).select("signature")
-    small = rest.join(large, "signature", "left_anti")
-    other = small.select("signature", F.col("doc").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-    within_large = crossing_pairs_of_large_groups(rest.join(large, "signature", "left_semi"), outlines)
-    last_links = verified(crossing_pairs(small, other).union(within_large).distinct(), outlines, docs)
-    found = connected_components(first_links.union(more_links).union(last_links))
+    found = stored(verified(stored(nearest.select(F.col("centre").alias("a"), F.col("doc").alias("b")), "pairs"), outlines, docs), "found")
+    components = connected_components(found)
+
+    # Each turn joins a component to its nearest ones, so few turns leave little to compare in full.
+    for turn in range(TURNS):
+        rest = open_groups(groups, components)
+        links = stored(verified(nearest_pairs(rest, outlines, turn), outlines, docs), "found")
+        if links.isEmpty():
+            break
+        found = found.union(links)
+        components = connected_components(found)
+        groups = rest.select("signature", "doc", "size")
+    rest = open_groups(groups, components)
+    found = connected_components(found.union(verified(crossing_pairs(rest, outlines), outlines, docs)))
 
     reached = members.join(found, members["first"] == found["node"], "left")
     return reached.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")).unionByName(unnamed)

@@ -174,12 +174,11 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert {found[i]["component_id"] for i in range(60)} == {0} and not found[120]["kept"] and found[121]["kept"]
 
 
-@pytest.mark.parametrize("blocks", [False, True])
-def test_shingle_join_equals_brute_force(spark, texts, monkeypatch, blocks):
-    if blocks:  # every group that stays open counts as large and is cut up
-        monkeypatch.setattr(shingle_join, "LARGE_GROUP", 1)
-        monkeypatch.setattr(shingle_join, "BLOCK", 4)
-        monkeypatch.setattr(shingle_join, "RANDOM_CENTRES", 1)
+@pytest.mark.parametrize(("block", "turns"), [(1000, 4), (4, 4), (4, 0)])
+def test_shingle_join_equals_brute_force(spark, texts, monkeypatch, block, turns):
+    # Small blocks cut up every group; without turns all pairs that are still open are compared in full.
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
+    monkeypatch.setattr(shingle_join, "TURNS", turns)
     family = [prose(40, 60).split() for _ in range(14)]
     for i, words in enumerate(family):
         words[4 * i : 4 * i + 2] = [f"new{i}", "word"]
