@@ -13,7 +13,7 @@ from rillet.operators.screening import write_split
 from rillet.operators.sequence import bucket_of
 from rillet.operators.windows import assign_window, event_time, top_k_per_group, tumbling_start_ms
 from rillet.session import run_folder
-from rillet.sources.tables import order_width, sensor_readings
+from rillet.sources.tables import order_width, read_table, sensor_readings, tasks_for
 
 READING = ["seq", "id", "ts_ms", "temperature"]
 
@@ -98,9 +98,13 @@ def sliding_window_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def temperature_stats(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
     """Count, valid count, min, max and mean temperature per sensor and tumbling window."""
-    r = assign_window(readings.where(F.col("name").isNotNull()), event_time("ts_ms"), size_ms)
+    return window_stats(assign_window(readings.where(F.col("name").isNotNull()), event_time("ts_ms"), size_ms))
+
+
+def window_stats(readings: DataFrame) -> DataFrame:
+    """Count, valid count, min, max and mean temperature of readings that have their window."""
     valid = F.when(F.col("temperature").isNotNull() & ~F.isnan("temperature"), F.col("temperature"))
-    return r.groupBy("name", "window_start", "window_end").agg(
+    return readings.groupBy("name", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(valid).alias("n_valid"),
         F.min(valid).alias("min_t"),
@@ -111,7 +115,11 @@ def temperature_stats(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
 
 def tumbling_temperature_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and 10 s tumbling window: n, n_valid, min, max and mean temperature."""
-    return temperature_stats(sensor_readings(spark, folder, "name", "ts_ms", "temperature"))
+    table = read_table(spark, folder, "sensor_readings")
+    windows = assign_window(table.where(F.col("name").isNotNull()), event_time("ts_ms"), 10_000)
+    # Copies of a reading share its window, so one shuffle serves to remove them and to group.
+    met = windows.select("seq", "name", "temperature", "window_start", "window_end").repartition(tasks_for(table), "name", "window_start")
+    return window_stats(met.distinct())
 
 
 def evict_last_n(readings: DataFrame, size_ms: int = 10_000, n: int = 2) -> DataFrame:

@@ -1,6 +1,7 @@
 import pytest
 
 from rillet.plans import sensor_windows as sw
+from rillet.sources import tables
 from tests.compare import assert_same
 
 CASES = [
@@ -20,3 +21,10 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_statistics_take_more_tasks_for_more_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_IN_TASK", 100)
+    got = sw.tumbling_temperature_stats(spark, sf001)
+    assert got.rdd.getNumPartitions() >= tables.read_table(spark, sf001, "sensor_readings").count() / 100
+    assert_same(got, sf001, sw.TUMBLING_TEMPERATURE_STATS_SQL)
