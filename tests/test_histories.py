@@ -13,6 +13,7 @@ from rillet.plans import sensor_alerts as sa
 from rillet.plans import sensor_history as sh
 from rillet.plans import sensor_windows as sw
 from rillet.plans.topics import PEOPLE_TOPIC
+from rillet.sources import tables
 from rillet.sources.tables import sensor_readings
 from tests.compare import assert_same
 from tests.test_topics import _py_person
@@ -85,6 +86,13 @@ def test_a_feed_delivered_twice_changes_nothing(spark, tmp_path):
     assert bad[0] == bad[1] == sorted([("", 2), ("#", 2), (",7,1.0", 1), ("9,,7,1", 2), ("9,s2,7,1e999", 2), ("s1,5,NaN", 1)])
 
 
+def test_history_takes_more_tasks_for_more_rows(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_IN_TASK", 100)
+    monkeypatch.setattr(sh, "run_folder", lambda *_: str(tmp_path))
+    assert_same(sh.sensor_history_hourly(spark, sf001), sf001, sh.SENSOR_HISTORY_HOURLY_SQL)
+    assert len(list(tmp_path.glob("readings/good=true/*.parquet"))) > 20
+
+
 def test_directory_like_a_row_model(spark, odd):
     def table(name):
         return pq.read_table(os.path.join(odd, f"{name}.parquet")).to_pylist()
