@@ -111,6 +111,20 @@ def test_session_join_equals_the_table_join(spark, tmp_path, step):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def test_session_join_keeps_one_state_row_for_a_busy_key(spark, tmp_path):
+    # Made-up rows of one code, each in a session of its own, but for every tenth, which has a partner.
+    rows = spark.range(2000).select(F.col("id").alias("seq"), F.lit(1).alias("code"), F.timestamp_seconds(F.col("id") * 3).alias("at"))
+    partners = rows.where("seq % 10 = 0")
+    last = {"code": 0, "at": END_OF_INPUT}
+    sides = [replay(df, "seq", str(tmp_path / name), last, batches=2) for name, df in (("a", rows), ("b", partners))]
+    seen = []
+    query = batches.run_until_done(
+        session_pairs_stream(*sides, "code", "at", "at"), lambda df, _: seen.extend((r.left.seq, r.right.seq) for r in df.collect()), str(tmp_path / "c")
+    )
+    assert sorted(seen) == [(i, i) for i in range(0, 2000, 10)]
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 2
+
+
 def test_joined_stream_has_the_columns_of_the_table_join(spark, sf001):
     got = streams.people_window_join_stream(spark, sf001)
     assert _rows(got) == _rows(pp.people_session_window_join(spark, sf001).select(got.columns))
