@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out rows.  All texts are made up for the tests."""
 
+import os
 import random
 from collections import Counter
 from itertools import combinations
@@ -134,6 +135,34 @@ def test_all_similar_short_lines_meet(spark):
     assert len(near) > 50 and near <= met
 
 
+def test_similar_lines_of_many_words_meet(spark):
+    draw = random.Random(13)
+    lines = []
+    for i in range(150):
+        words = prose(200 + i, draw.randint(33, 120)).replace("\n", " ").replace(".", "").split()
+        edited = list(words)
+        for at in range(5, len(words), len(words) // (len(words) // 10))[: len(words) // 10]:  # as many edits as allowed, evenly spread
+            edited[at] = f"new{at}"
+        lines += [" ".join(words), " ".join(edited)]
+    blocks = {}
+    for r in fuzzy_lines.run_blocks(spark.createDataFrame(list(enumerate(lines)), "key long, plain string")).collect():
+        blocks.setdefault(r["key"], set()).add(r["block"])
+    assert all(len(b) <= fuzzy_lines.RUN_HASHES for b in blocks.values())
+    assert sum(bool(blocks[i] & blocks[i + 1]) for i in range(0, len(lines), 2)) >= 147
+
+
+@pytest.mark.parametrize(
+    ("work", "steps"), [(fuzzy_lines.drop_repeated_lines, {"lines", "blocks", "line-forms"}), (shingle_join.near_duplicates, {"signatures", "groups"})]
+)
+def test_finished_steps_leave_no_files(spark, work, steps):
+    def folders():
+        return set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+
+    before = folders()
+    assert work(documents(spark, [prose(1, 60), prose(1, 60), prose(2, 60)])).count() > 0
+    assert not steps & {name.rsplit("-", 1)[0] for name in folders() - before}
+
+
 def test_documents_without_an_id_are_told_apart(spark):
     texts = [prose(i, 20) for i in range(60, 66)]
     texts += [texts[0], f"{texts[1]}\n{prose(70, 20)}", None, None]
