@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import in_blocks, met_blocks, only, stored, text_or_empty
+from rillet.llm.common import discard, in_blocks, met_blocks, only, stored, text_or_empty
 from rillet.llm.components import connected_components
 from rillet.llm.hashing import RangeHashes, mixed
 from rillet.sources.tables import read_table
@@ -267,7 +267,9 @@ def open_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
     )
     placed = stored(placed, "placed")
     split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return stored(placed.join(split.select("signature"), "signature", "left_semi"), "open-groups")
+    open_rows = stored(placed.join(split.select("signature"), "signature", "left_semi"), "open-groups")
+    discard(placed)
+    return open_rows
 
 
 def crossing_pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -326,6 +328,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # From here on one document stands for all with the same set.
     groups = shared_signatures(signed).join(members.select(F.col("doc_id").alias("doc"), "first", "size"), "doc")
     groups = stored(groups.select("signature", F.col("first").alias("doc"), "size").distinct(), "groups")
+    discard(signed)
 
     centres = groups.groupBy("signature").agg(F.min("doc").alias("centre"), F.min_by("size", "doc").alias("centre_size"))
     fits = "100 * least(size, centre_size) >= 75 * greatest(size, centre_size)"
@@ -333,6 +336,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nearest = stars.groupBy("doc").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre"))
     first_links = stored(verified(stored(nearest.select(F.col("centre").alias("a"), F.col("doc").alias("b")), "pairs"), outlines, docs), "found")
     rest = open_groups(groups, connected_components(first_links))
+    discard(groups)
 
     # Copies far from the common origin are often close to some others, so a few random centres join most of them.
     drawn = [F.min(F.struct(F.xxhash64("doc", F.lit(i)), "doc", "size", "component")) for i in range(RANDOM_CENTRES)]
