@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm import bpe, fertility, fuzzy_lines, language_id, mixing, quality_model, repeats, shingle_join, url_filter, vector_links
-from rillet.llm.common import tokenizer_file, word_count
+from rillet.llm.common import discard, in_blocks, tokenizer_file, word_count
 from rillet.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
@@ -163,6 +163,35 @@ def test_finished_steps_leave_no_files(spark, work, steps):
     assert not steps & {name.rsplit("-", 1)[0] for name in folders() - before}
 
 
+def test_sketches_tell_unlike_lines_apart_and_lose_no_similar_ones(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "LEAST_EQUAL", 0)  # leaves the decision to lengths and letter counts
+    draw = random.Random(21)
+    lines = []
+    for i in range(60):
+        line = prose(300 + i, 32).replace("\n", " ").replace(".", "")[: draw.randint(60, 160)]
+        edited = line
+        for _ in range(len(line) // 10):
+            at = draw.choice([draw.randrange(len(edited)), len(edited) - 1])
+            edited = edited[:at] + draw.choice(["", "q", "\u00e9z"]) + edited[at + 1 :]
+        lines += [line, edited]
+    texts = spark.createDataFrame(list(enumerate(lines)), "key long, plain string")
+    sketches = fuzzy_lines.picked_blocks(texts).where("pos = 0").select("key", "picks")
+    other = sketches.select(F.col("key").alias("b"), F.col("picks").alias("picks_b"))
+    left = sketches.join(other, F.col("key") < F.col("b")).where(fuzzy_lines.may_be_similar("picks", "picks_b")).select("key", "b")
+    left = {tuple(r) for r in left.collect()}
+    near = {(i, i + 1) for i in range(0, len(lines), 2) if edits(lines[i], lines[i + 1]) <= max(len(lines[i]), len(lines[i + 1])) // 10}
+    assert len(near) > 40 and near <= left
+    assert len(left) < len(lines) * (len(lines) - 1) / 2 / 4
+
+
+def test_dealt_groups_can_be_removed(spark):
+    before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    pieces = in_blocks(spark.range(6).selectExpr("id % 2 AS pair", "id"), "pair", "id", 2, "dealt")
+    assert pieces.count() > 6
+    discard(pieces)
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == before
+
+
 def test_documents_without_an_id_are_told_apart(spark):
     texts = [prose(i, 20) for i in range(60, 66)]
     texts += [texts[0], f"{texts[1]}\n{prose(70, 20)}", None, None]
