@@ -25,6 +25,7 @@ tasks.  What the outlines leave open is decided by the whole shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,7 @@ COMMON_IN_PART = 4
 RANDOM_CENTRES = 16
 LARGE_GROUP = 200
 BLOCK = 1000
+SLICES = 4  # parts of the signatures that are grouped one after the other, which bounds the disk in use
 
 
 def shingles(text: str) -> np.ndarray:
@@ -206,8 +208,8 @@ def signed_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.mapInPandas(sign, "doc_id long, n_shingles long, set_key long, outline binary, signatures array<long>")
 
 
-def shared_signatures(signed: DataFrame) -> DataFrame:
-    """Rows (signature, doc) of signatures that at least two documents have."""
+def shared_signatures(signed: DataFrame, part: int) -> DataFrame:
+    """Rows (signature, doc) of signatures that at least two documents have, for one of the SLICES parts of all signatures."""
 
     def groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [(b["signature"].to_numpy(), b["doc"].to_numpy()) for b in batches]
@@ -220,6 +222,7 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
             yield pd.DataFrame({"signature": signature[again], "doc": doc[again]})
 
     rows = signed.where("signatures IS NOT NULL").select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("doc"))
+    rows = rows.where(F.pmod("signature", F.lit(SLICES)) == part)
     return rows.repartition("signature").mapInPandas(groups, "signature long, doc long")
 
 
@@ -284,8 +287,8 @@ def crossing_pairs_of_large_groups(rows: DataFrame, outlines: DataFrame) -> Data
 
     Documents outside a piece's main component are compared with all others in it.
     """
-    dealt = in_blocks(rows, "signature", "doc", BLOCK, "blocks").join(outlines.select("doc", "outline"), "doc")
-    dealt = dealt.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
+    blocks = in_blocks(rows, "signature", "doc", BLOCK, "blocks")
+    dealt = blocks.join(outlines.select("doc", "outline"), "doc").repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, left, right in met_blocks(batches, "signature"):
@@ -295,7 +298,9 @@ def crossing_pairs_of_large_groups(rows: DataFrame, outlines: DataFrame) -> Data
             if right is not None:
                 yield from open_pairs(right[right["component"] != main], left[left["component"] == main])
 
-    return stored(dealt.mapInPandas(compare, "a long, b long").distinct(), "pairs")
+    pairs = stored(dealt.mapInPandas(compare, "a long, b long").distinct(), "pairs")
+    discard(blocks)
+    return pairs
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -326,8 +331,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     outlines = classes.select(F.col("first").alias("doc"), "size", "outline")
     # From here on one document stands for all with the same set.
-    groups = shared_signatures(signed).join(members.select(F.col("doc_id").alias("doc"), "first", "size"), "doc")
-    groups = stored(groups.select("signature", F.col("first").alias("doc"), "size").distinct(), "groups")
+    sets = members.select(F.col("doc_id").alias("doc"), "first", "size")
+    slices = [
+        stored(shared_signatures(signed, i).join(sets, "doc").select("signature", F.col("first").alias("doc"), "size").distinct(), "groups")
+        for i in range(SLICES)
+    ]
+    groups = reduce(DataFrame.union, slices)
     discard(signed)
 
     centres = groups.groupBy("signature").agg(F.min("doc").alias("centre"), F.min_by("size", "doc").alias("centre_size"))
@@ -336,7 +345,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nearest = stars.groupBy("doc").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre"))
     first_links = stored(verified(stored(nearest.select(F.col("centre").alias("a"), F.col("doc").alias("b")), "pairs"), outlines, docs), "found")
     rest = open_groups(groups, connected_components(first_links))
-    discard(groups)
+    discard(*slices)
 
     # Copies far from the common origin are often close to some others, so a few random centres join most of them.
     drawn = [F.min(F.struct(F.xxhash64("doc", F.lit(i)), "doc", "size", "component")) for i in range(RANDOM_CENTRES)]

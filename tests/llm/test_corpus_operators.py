@@ -184,6 +184,14 @@ def test_sketches_tell_unlike_lines_apart_and_lose_no_similar_ones(spark, monkey
     assert len(left) < len(lines) * (len(lines) - 1) / 2 / 4
 
 
+def test_parts_of_signatures_add_up_to_all_shared_ones(spark):
+    rows = [(1, [5, -7, 8, 3]), (2, [-7, 8, 9]), (3, [8, 3, 10]), (4, None)]
+    signed = spark.createDataFrame(rows, "doc_id long, signatures array<long>")
+    parts = [{tuple(r) for r in shingle_join.shared_signatures(signed, i).collect()} for i in range(shingle_join.SLICES)]
+    assert set().union(*parts) == {(-7, 1), (-7, 2), (8, 1), (8, 2), (8, 3), (3, 1), (3, 3)}
+    assert sum(map(len, parts)) == 7 and all(len(p) < 7 for p in parts)
+
+
 def test_dealt_groups_can_be_removed(spark):
     before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
     pieces = in_blocks(spark.range(6).selectExpr("id % 2 AS pair", "id"), "pair", "id", 2, "dealt")
