@@ -16,6 +16,7 @@ copies each token's range.
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Iterator
 
 import ahocorasick
@@ -55,7 +56,9 @@ class Encoder:
         letters = byte_letters()
         vocabulary = data["model"]["vocab"]
         self.ids = {bytes(letters[c] for c in token).decode("latin-1"): i for token, i in vocabulary.items()}
-        self.tokens = {i: token for token, i in self.ids.items()}
+        self.lengths = [0] * (max(self.ids.values()) + 1)
+        for token, i in self.ids.items():
+            self.lengths[i] = len(token)
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         for rank, merge in enumerate(data["model"]["merges"]):
@@ -107,32 +110,36 @@ class Encoder:
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word, given as one character for each byte."""
-        longest: list[int | None] = [None] * len(word)
-        reach = [0] * len(word)
+        lengths, allowed, size = self.lengths, self.allowed, len(word)
+        longest: list[int | None] = [None] * size
+        # Matches come in the order of their ends, so the last one from a start is the longest.
         for end, i in self.matcher.iter(word):
-            length = len(self.tokens[i])
-            if length > reach[end + 1 - length]:
-                reach[end + 1 - length], longest[end + 1 - length] = length, i
+            longest[end + 1 - lengths[i]] = i
         ids: list[int] = []
-        at, dead, candidate = 0, bytearray(len(word) + 1), longest[0]
+        at, dead, candidate = 0, bytearray(size + 1), longest[0]
         while True:
-            while candidate is not None and (
-                dead[at + len(self.tokens[candidate])] or (ids and not self.compatible(ids[-1], candidate))
-            ):
+            while candidate is not None:
+                if not dead[at + lengths[candidate]]:
+                    if not ids:
+                        break
+                    known = allowed.get((ids[-1], candidate))
+                    if known or (known is None and self.compatible(ids[-1], candidate)):
+                        break
                 candidate = self.shorter[candidate]
             if candidate is None:
                 dead[at] = 1
                 candidate = ids.pop()
-                at -= len(self.tokens[candidate])
+                at -= lengths[candidate]
                 continue
             ids.append(candidate)
-            at += len(self.tokens[candidate])
-            if at == len(word):
+            at += lengths[candidate]
+            if at == size:
                 return ids
             candidate = longest[at]
 
     def packed_word(self, word: str) -> bytes:
-        packed = np.array(self.encode_word(word.encode().decode("latin-1")), "<u4").tobytes()
+        ids = self.encode_word(word.encode().decode("latin-1"))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= 40:
             if len(self.words) >= REMEMBERED_WORDS:
                 self.words.clear()
