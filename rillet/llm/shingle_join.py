@@ -17,9 +17,12 @@ a document has nothing else.
 
 Documents with a common signature are first compared with one document of the
 group each.  Groups that fall into one component need no more comparisons; in
-the others, documents of different components are compared: first by outlines,
-which tell most differing sets apart, in large groups block by block within
-tasks.  What the outlines leave open is decided by the whole shingle sets.
+the others, documents of different components are compared by outlines, which
+tell most differing sets apart.  Documents that outlines leave open, directly or
+through others, form a family, and the whole shingle sets of a family decide.
+Both comparisons run block by block within tasks, which report a link only if it
+joins what they have not joined yet.  So no step writes more rows than documents
+enter it, however many pairs of them are similar.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import discard, in_blocks, met_blocks, only, stored, text_or_empty
+from rillet.llm.common import complete_groups, discard, in_blocks, met_blocks, only, stored, text_or_empty
 from rillet.llm.components import connected_components
 from rillet.llm.hashing import RangeHashes, mixed
 from rillet.sources.tables import read_table
@@ -89,23 +92,131 @@ def folded(outlines: pd.Series, words: int) -> np.ndarray:
     return cells
 
 
-def open_pairs(left: pd.DataFrame, right: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Pairs (a, b) of documents in different components whose sizes and outlines allow a link.
-
-    Both frames have columns doc, size, component and outline.
+class Outlines:
+    """Outlines of documents of known set sizes, compared by position."""
+
+    def __init__(self, outlines: pd.Series, sizes: np.ndarray) -> None:
+        self.sizes, self.words = sizes, outlines.str.len().to_numpy(np.int64) // 8
+        self.row = np.zeros(len(sizes), np.int64)
+        self.cells: dict[tuple[int, int], np.ndarray] = {}  # by length and number of folds
+        for words in np.unique(self.words).tolist():
+            at = np.flatnonzero(self.words == words)
+            self.row[at] = np.arange(len(at))
+            for folds in (0, 1) if words > 1 else (0,):
+                self.cells[words, folds] = folded(outlines.iloc[at], words >> folds)
+
+    def allow(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Whether the documents at ``i`` and ``j``, whose sizes allow a link, may be linked."""
+        out = np.zeros(len(i), bool)
+        kinds = self.words[i] * (1 << 32) + self.words[j]
+        for kind in np.unique(kinds).tolist():
+            at, x, y = np.flatnonzero(kinds == kind), kind >> 32, kind & 0xFFFFFFFF
+            cells = self.cells[x, int(x > y)][self.row[i[at]]] ^ self.cells[y, int(y > x)][self.row[j[at]]]
+            apart = np.bitwise_count(cells).sum(1, dtype=np.int64)
+            out[at] = apart * (100 + PERCENT) <= (100 - PERCENT) * (self.sizes[i[at]] + self.sizes[j[at]])
+        return out
+
+
+class Forest:
+    """Links that join what earlier links have not joined."""
+
+    def __init__(self) -> None:
+        self.above: dict[int, int] = {}
+
+    def top(self, node: int) -> int:
+        while (above := self.above.get(node, node)) != node:
+            self.above[node] = node = self.above.get(above, above)
+        return node
+
+    def added(self, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+        """Those of the links (a, b) that join two trees."""
+        kept = []
+        for link in zip(a.tolist(), b.tolist(), strict=True):
+            x, y = map(self.top, link)
+            if x != y:
+                self.above[x] = y
+                kept.append(link)
+        return pd.DataFrame(kept, columns=["a", "b"], dtype="int64")
+
+
+def met_in_pieces(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of documents that share a piece, lie in different components and have sizes that allow a link.
+
+    The rows are whole pieces of ``in_blocks``, sorted by signature, ``low``,
+    ``high`` and size.  As two documents of a piece's main component need no
+    comparison, the others are compared with their neighbours at growing distance.
+    """
+    place = rows[["signature", "low", "high"]].to_numpy()
+    borders = np.concatenate([[0], np.flatnonzero((place[1:] != place[:-1]).any(1)) + 1, [len(rows)]])
+    piece = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
+    size, component, own = (rows[c].to_numpy(np.int64) for c in ("size", "component", "own"))
+    whole = place[:, 1] == place[:, 2]
+    order = np.lexsort((component, piece))
+    first = np.flatnonzero(np.diff(component[order], prepend=-1) | np.diff(piece[order], prepend=-1))
+    runs = np.diff(np.append(first, len(rows)))
+    largest = np.lexsort((runs, piece[order][first]))
+    main = component[order][first][largest[np.append(np.flatnonzero(np.diff(piece[order][first][largest])), len(first) - 1)]]
+    outside = component != main[piece]
+    for direction in (1, -1):
+        at, step = np.flatnonzero(outside), 0
+        while len(at):
+            step += direction
+            at = at[(at + step >= borders[piece[at]]) & (at + step < borders[piece[at] + 1])]
+            at = at[100 * np.minimum(size[at], size[at + step]) >= PERCENT * np.maximum(size[at], size[at + step])]
+            other = at + step
+            met = (component[at] != component[other]) & (whole[at] | (own[at] != own[other]))
+            if direction < 0:
+                met &= ~outside[other]
+            yield at[met], other[met]
+
+
+def gathered(pairs: Iterator[tuple[np.ndarray, np.ndarray]], least: int = 100_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs in fewer and larger arrays."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 0
+    for some in pairs:
+        held.append(some)
+        size += len(some[0])
+        if size >= least:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
+def links_of_piece(rows: pd.DataFrame, across: bool) -> pd.DataFrame:
+    """Links (a, b) that join the components of a family's documents, as far as their shingle sets do.
+
+    Columns are doc, size, component, own, outline and tokens; with ``across``,
+    only documents of different blocks are compared.  In a large piece a few
+    documents are compared with all others first, which joins most components;
+    from then on only documents outside the main component are.
     """
-    for length, rows in left.groupby(left["outline"].str.len()):
-        for other_length, others in right.groupby(right["outline"].str.len()):
-            words = int(min(length, other_length)) // 8
-            x, y = folded(rows["outline"], words), folded(others["outline"], words)
-            doc, size, component = (others[c].to_numpy(np.int64) for c in ("doc", "size", "component"))
-            for i, row in enumerate(rows[["doc", "size", "component"]].to_numpy(np.int64)):
-                fits = (component != row[2]) & (100 * np.minimum(size, row[1]) >= PERCENT * np.maximum(size, row[1]))
-                at = np.flatnonzero(fits)
-                apart = np.bitwise_count(y[at] ^ x[i]).sum(1, dtype=np.int64)
-                at = at[apart * (100 + PERCENT) <= (100 - PERCENT) * (size[at] + row[1])]
-                if len(at):
-                    yield pd.DataFrame({"a": np.minimum(doc[at], row[0]), "b": np.maximum(doc[at], row[0])})
+    doc, size, group, own = (rows[c].to_numpy(np.int64) for c in ("doc", "size", "component", "own"))
+    group = group.copy()
+    sets = [np.frombuffer(x, np.uint64) for x in rows["tokens"]]
+    outlines = Outlines(rows["outline"], size)
+    links = []
+
+    def join(i: int) -> None:
+        fits = (group != group[i]) & (100 * np.minimum(size, size[i]) >= PERCENT * np.maximum(size, size[i]))
+        at = np.flatnonzero(fits & (own != own[i]) if across else fits)
+        for j in at[outlines.allow(np.full(len(at), i), at)].tolist():
+            if group[j] != group[i]:
+                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * shared >= PERCENT * (size[i] + size[j] - shared):
+                    links.append((doc[i], doc[j]))
+                    group[group == group[j]] = group[i]
+
+    if len(rows) > LARGE_GROUP:
+        for i in np.linspace(0, len(rows) - 1, RANDOM_CENTRES, dtype=int):
+            join(i)
+    names, members = np.unique(group, return_counts=True)
+    inside = int(np.flatnonzero(group == names[members.argmax()])[0])
+    for i in range(len(rows)):
+        if group[i] != group[inside]:
+            join(i)
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def bands(size: int) -> list[tuple[int, int]]:
@@ -226,6 +337,17 @@ def shared_signatures(signed: DataFrame, part: int) -> DataFrame:
     return rows.repartition("signature").mapInPandas(groups, "signature long, doc long")
 
 
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows (doc_id, tokens) with the packed shingle sets of the wanted documents (doc)."""
+
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingles(t).tobytes() for t in texts], dtype=object)
+
+    texts = docs.join(wanted.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    return texts.select("doc_id", packed("text").alias("tokens"))
+
+
 def verified(pairs: DataFrame, outlines: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough.
 
@@ -233,10 +355,6 @@ def verified(pairs: DataFrame, outlines: DataFrame, docs: DataFrame) -> DataFram
     outline) leave it open.
     """
 
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t).tobytes() for t in texts], dtype=object)
-
     @F.pandas_udf("boolean")
     def possible(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
         return pd.Series([may_be_similar(*x) for x in zip(a, b, size_a, size_b, strict=True)], dtype=bool)
@@ -245,8 +363,7 @@ def verified(pairs: DataFrame, outlines: DataFrame, docs: DataFrame) -> DataFram
     right = outlines.select(F.col("doc").alias("b"), F.col("size").alias("size_b"), F.col("outline").alias("outline_b"))
     pairs = pairs.join(left, "a").join(right, "b").where(possible("outline_a", "outline_b", "size_a", "size_b"))
     pairs = stored(pairs.select("a", "b"), "open-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").select("doc_id", packed("text").alias("tokens")), "shingle-sets")
+    sets = stored(shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc"))), "shingle-sets")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -275,34 +392,44 @@ def open_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
     return open_rows
 
 
-def crossing_pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of documents with a common signature, fitting sizes and different components."""
-    fits = "doc <> b AND component <> component_b AND 100 * least(size, size_b) >= 75 * greatest(size, size_b)"
-    pairs = rows.join(others, "signature").where(fits).select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b"))
-    return stored(pairs.distinct(), "pairs")
-
-
-def crossing_pairs_of_large_groups(rows: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Like ``crossing_pairs`` of ``rows`` with themselves, but only pairs whose outlines allow a link are written.
-
-    Documents outside a piece's main component are compared with all others in it.
-    """
+def possible_links(rows: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all documents of different components whose common signature, sizes and outlines allow a link."""
     blocks = in_blocks(rows, "signature", "doc", BLOCK, "blocks")
-    dealt = blocks.join(outlines.select("doc", "outline"), "doc").repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
+    piece = ["signature", "low", "high"]
+    dealt = blocks.join(outlines.select("doc", "outline"), "doc").repartition(*piece).sortWithinPartitions(*piece, "size")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, left, right in met_blocks(batches, "signature"):
-            both = left if right is None else pd.concat([left, right])
-            main = both["component"].mode().iloc[0]
-            yield from open_pairs(left[left["component"] != main], both if right is None else right)
-            if right is not None:
-                yield from open_pairs(right[right["component"] != main], left[left["component"] == main])
+        forest = Forest()
+        for met in complete_groups(batches, piece):
+            doc, known = met["doc"].to_numpy(np.int64), Outlines(met["outline"], met["size"].to_numpy(np.int64))
+            for pairs in gathered(met_in_pieces(met)):
+                i, j = (x[known.allow(*pairs)] for x in pairs)
+                yield forest.added(doc[i], doc[j])
 
     pairs = stored(dealt.mapInPandas(compare, "a long, b long").distinct(), "pairs")
     discard(blocks)
     return pairs
 
 
+def links_within_families(families: DataFrame, components: DataFrame, outlines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join the components of each family (node, component) as far as whole shingle sets do."""
+    known = components.select(F.col("node").alias("doc"), F.col("component").alias("known"))
+    rows = families.select(F.col("node").alias("doc"), F.col("component").alias("family")).join(known, "doc", "left")
+    rows = rows.select("doc", "family", F.coalesce("known", "doc").alias("component"))
+    sets = stored(shingle_sets(docs, rows.select("doc")).withColumnRenamed("doc_id", "doc").join(outlines, "doc"), "shingle-sets")
+    blocks = in_blocks(rows, "family", "doc", BLOCK, "blocks")
+    piece = ["family", "low", "high"]
+    dealt = blocks.join(sets, "doc").repartition(*piece).sortWithinPartitions(*piece, F.xxhash64("doc"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, left, right in met_blocks(batches, "family"):
+            yield links_of_piece(left if right is None else pd.concat([left, right]), right is not None)
+
+    links = stored(dealt.mapInPandas(compare, "a long, b long"), "found")
+    discard(blocks, sets)
+    return links
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Component of each document (doc_id, text) under links of similar shingle sets.
 
@@ -344,24 +471,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = groups.join(centres, "signature").where(f"doc <> centre AND {fits}").groupBy("doc", "centre").count()
     nearest = stars.groupBy("doc").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre"))
     first_links = stored(verified(stored(nearest.select(F.col("centre").alias("a"), F.col("doc").alias("b")), "pairs"), outlines, docs), "found")
-    rest = open_groups(groups, connected_components(first_links))
+    components = connected_components(first_links)
+    rest = open_groups(groups, components)
     discard(*slices)
-
-    # Copies far from the common origin are often close to some others, so a few random centres join most of them.
-    drawn = [F.min(F.struct(F.xxhash64("doc", F.lit(i)), "doc", "size", "component")) for i in range(RANDOM_CENTRES)]
-    centres = rest.groupBy("signature").agg(F.array_distinct(F.array(*drawn)).alias("drawn"))
-    centres = centres.select("signature", F.explode("drawn").alias("c")).select(
-        "signature", F.col("c.doc").alias("b"), F.col("c.size").alias("size_b"), F.col("c.component").alias("component_b")
-    )
-    more_links = stored(verified(crossing_pairs(rest, centres), outlines, docs), "found")
-    rest = open_groups(rest.select("signature", "doc", "size"), connected_components(first_links.union(more_links)))
-
-    large = rest.groupBy("signature").count().where(F.col("count") > LARGE_GROUP).select("signature")
-    small = rest.join(large, "signature", "left_anti")
-    other = small.select("signature", F.col("doc").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-    within_large = crossing_pairs_of_large_groups(rest.join(large, "signature", "left_semi"), outlines)
-    last_links = verified(crossing_pairs(small, other).union(within_large).distinct(), outlines, docs)
-    found = connected_components(first_links.union(more_links).union(last_links))
+    families = connected_components(possible_links(rest, outlines))
+    discard(rest)
+    found = connected_components(first_links.union(links_within_families(families, components, outlines, docs)))
 
     reached = members.join(found, members["first"] == found["node"], "left")
     return reached.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")).unionByName(unnamed)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm import bpe, fertility, fuzzy_lines, language_id, mixing, quality_model, repeats, shingle_join, url_filter, vector_links
-from rillet.llm.common import discard, in_blocks, tokenizer_file, word_count
+from rillet.llm.common import discard, in_blocks, stored, tokenizer_file, word_count
 from rillet.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
@@ -271,6 +271,24 @@ def test_shingle_join_equals_brute_force(spark, texts, monkeypatch, blocks):
     assert sorted(r["doc_id"] for r in kept) == sorted(set(least))
 
 
+def test_pairs_of_a_large_group_grow_with_its_documents(spark, monkeypatch):
+    written = Counter()
+
+    def counted(rows, label):
+        out = stored(rows, label)
+        written[label] = max(written[label], out.count())
+        return out
+
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    draw = random.Random(9)
+    family = [prose(43, 80).split() for _ in range(120)]
+    for i, words in enumerate(family):
+        for at in draw.sample(range(80), 1 + i % 3):
+            words[at] = f"own{i}"
+    assert shingle_join.near_duplicates(documents(spark, [" ".join(w) for w in family])).count() == len(family)
+    assert 0 < written["pairs"] < 3 * len(family)
+
+
 def test_linked_sets_share_a_signature():
     draw, none = np.random.default_rng(5), np.zeros(0, np.uint64)
     for size in [*range(3, 60), 110, 130, 450, 1000]:
