@@ -2,7 +2,8 @@
 expressed as bucketed window functions, so a hot key is spread over tasks.
 
 Each function takes the ordering columns explicitly: Spark rows have no order
-of their own, and stateful results depend on arrival order.
+of their own, and stateful results depend on arrival order.  With the width
+``WHOLE`` the rows of a key stay together, which suits keys that have few.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.sequence import BUCKET, bucket_of, bucket_width, carry, shared, with_halo
+from rillet.operators.sequence import BUCKET, WHOLE, bucket_of, bucket_width, carry, shared, with_halo
 
 
-def _bucketed(df: DataFrame, order: str, width: int | None) -> DataFrame:
+def _bucketed(df: DataFrame, order: str, width: float | None) -> DataFrame:
     return df.withColumn(BUCKET, bucket_of(order, width or bucket_width(df, order)))
 
 
@@ -62,7 +63,7 @@ def with_rolling_stats(
     order: Sequence[str],
     value: str,
     n: int,
-    width: int | None = None,
+    width: float | None = None,
 ) -> DataFrame:
     """Add ``_earlier`` (rows before this one in the key), and ``_cnt``, ``_mean``
     and ``_std`` (population) of ``value`` over the previous ``n`` rows.
@@ -70,20 +71,21 @@ def with_rolling_stats(
     Each frame holds those rows only, so an extreme value stops counting once it
     is ``n`` rows back.
     """
-    d = _bucketed(df, order[0], width)
-    h = with_halo(d, keys, BUCKET, order, n)
-    part = Window.partitionBy(*keys, BUCKET)
+    whole = width == WHOLE
+    h = df if whole else with_halo(_bucketed(df, order[0], width), keys, BUCKET, order, n)
+    part = Window.partitionBy(*keys) if whole else Window.partitionBy(*keys, BUCKET)
     ordered = part.orderBy(*order)
     frame = ordered.rowsBetween(-n, -1)
-    own = F.row_number().over(ordered) - F.sum(F.col("_halo").cast("long")).over(part)
-    return (
-        h.withColumn("_earlier", F.col("_before") + own - 1)
+    earlier = F.row_number().over(ordered).cast("long") - 1
+    if not whole:
+        earlier = F.col("_before") + earlier - F.sum(F.col("_halo").cast("long")).over(part)
+    h = (
+        h.withColumn("_earlier", earlier)
         .withColumn("_cnt", F.count(value).over(frame))
         .withColumn("_mean", F.avg(value).over(frame))
         .withColumn("_std", F.stddev_pop(value).over(frame))
-        .where(~F.col("_halo"))
-        .drop("_halo", "_before", BUCKET)
     )
+    return h if whole else h.where(~F.col("_halo")).drop("_halo", "_before", BUCKET)
 
 
 def with_running(

@@ -12,6 +12,8 @@ buckets together with a small per-bucket summary:
 * :func:`with_halo` adds to each (key, bucket) copies of the ``k`` rows that
   come right before it in key order, so bounded look-back windows (previous
   row, previous ``k`` rows) see across bucket edges.
+* :func:`by_key_size` keeps the keys that have few rows whole and cuts only
+  the others, so that summaries and copies do not outgrow the rows.
 
 Summaries hold one row per non-empty bucket, a tiny fraction of the input, so
 the only windows without a bucket in their partition run over those.
@@ -19,7 +21,8 @@ the only windows without a bucket in their partition run over those.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,7 +59,7 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(renamed, on).drop(*[f"_r_{k}" for k in keys])
 
 
-def bucket_of(order: str | Column, width: int) -> Column:
+def bucket_of(order: str | Column, width: float) -> Column:
     """Bucket index of an ordering value: monotone, ``width`` values per bucket."""
     c = F.col(order) if isinstance(order, str) else order
     return F.floor(c.cast("double") / F.lit(float(width))).cast("long")
@@ -84,6 +87,33 @@ def bucket_width(df: DataFrame, order: str | Column, rows_per_bucket: int | None
     return max(1, -(-(hi - lo + 1) // buckets))
 
 
+# A bucket width that leaves the sequence of each key in one piece.
+WHOLE = math.inf
+MAX_WHOLE_ROWS = MIN_BUCKET_ROWS
+MAX_CUT_KEYS = 10_000
+
+
+def by_key_size(df: DataFrame, keys: Sequence[str], width: int, job: Callable[[DataFrame, float], DataFrame]) -> DataFrame:
+    """``job(rows, width)`` over all of ``df``, cutting only keys of more than MAX_WHOLE_ROWS rows into buckets.
+
+    Buckets are made for the rows of all keys together.  With many keys each has
+    few rows in a bucket, often fewer than are copied into it.  Such keys get the
+    width WHOLE, and then one shuffle by key serves all steps of ``job``.
+
+    Every task gets the list of keys to cut.  It holds the MAX_CUT_KEYS largest
+    at most, so any other key has less than that fraction of the rows.  Rows with
+    a null key stay whole.
+    """
+    df = shared(df)
+    counts = df.groupBy(*keys).count().where(F.col("count") > MAX_WHOLE_ROWS)
+    large = shared(counts.orderBy(F.desc("count")).limit(MAX_CUT_KEYS).select(*keys))
+    if large.isEmpty():
+        return job(df, WHOLE)
+    large = F.broadcast(large)
+    whole, cut = (df.join(large, list(keys), how) for how in ("left_anti", "left_semi"))
+    return job(whole, WHOLE).unionByName(job(cut, width))
+
+
 def _window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.keyed import with_previous, with_rolling_stats, with_running
-from rillet.operators.sequence import BUCKET, bucket_of, bucket_width, shared
+from rillet.operators.sequence import BUCKET, bucket_of, bucket_width, by_key_size, shared
 from rillet.sources.tables import order_width, sensor_readings
 
 
@@ -42,7 +42,7 @@ def temperature_jump_alerts_ttl(spark: SparkSession, folder: str) -> DataFrame:
     return jump_alerts(sensor_readings(spark, folder), ttl_ms=1_000, width=order_width(spark, folder, "sensor_readings", "seq"))
 
 
-def zscore_alerts(readings: DataFrame, history: int = 100, min_history: int = 30, limit: float = 3.0, width: int | None = None) -> DataFrame:
+def zscore_alerts(readings: DataFrame, history: int = 100, min_history: int = 30, limit: float = 3.0, width: float | None = None) -> DataFrame:
     """Readings more than ``limit`` population standard deviations from the mean
     of the sensor's previous ``history`` valid readings (by event time)."""
     r = readings.where(F.col("name").isNotNull() & F.col("temperature").isNotNull() & ~F.isnan("temperature"))
@@ -55,7 +55,9 @@ def zscore_alerts(readings: DataFrame, history: int = 100, min_history: int = 30
 
 def rolling_zscore_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Readings more than 3 standard deviations from the sensor's previous 100 valid readings."""
-    return zscore_alerts(sensor_readings(spark, folder, "name", "ts_ms", "temperature"), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
+    readings = sensor_readings(spark, folder, "name", "ts_ms", "temperature")
+    width = order_width(spark, folder, "sensor_readings", "ts_ms")
+    return by_key_size(readings, ["name"], width, lambda rows, width: zscore_alerts(rows, width=width))
 
 
 def gap_alerts(readings: DataFrame, threshold_ms: int = 60_000, width: int | None = None) -> DataFrame:

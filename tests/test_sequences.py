@@ -4,6 +4,7 @@ plain per-key window with buckets small enough that keys span many of them."""
 import pytest
 from pyspark.sql import functions as F
 
+from rillet.operators import sequence
 from rillet.plans import counters as ct
 from rillet.plans import sensor_alerts as sa
 from rillet.sources.tables import counter_values, sensor_readings
@@ -68,3 +69,44 @@ def test_fixture_cases(spark):
     r = spark.createDataFrame(rows, "seq long, id int, name string, ts_ms long, temperature double")
     r = r.withColumn("arrived", F.timestamp_millis("ts_ms"))
     assert [x.temperature for x in sa.jump_alerts(r, ttl_ms=1000).collect()] == [38.0]
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+BY_KEY_SIZE = [
+    (sa.rolling_zscore_alerts, sa.zscore_alerts, sa.ROLLING_ZSCORE_ALERTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,_,sql", BY_KEY_SIZE, ids=[c[0].__name__ for c in BY_KEY_SIZE])
+def test_sensors_with_few_readings_stay_whole(spark, sf001, job, _, sql):
+    got = job(spark, sf001)
+    assert _shuffles(got) == 1
+    assert_same(got, sf001, sql)
+
+
+@pytest.mark.parametrize("job,_,sql", BY_KEY_SIZE, ids=[c[0].__name__ for c in BY_KEY_SIZE])
+@pytest.mark.parametrize("whole_rows,cut_keys", [(0, 10_000), (300, 10_000), (0, 2)])
+def test_sensors_with_many_readings_are_cut(spark, odd, monkeypatch, job, _, sql, whole_rows, cut_keys):
+    monkeypatch.setattr(sequence, "MAX_WHOLE_ROWS", whole_rows)
+    monkeypatch.setattr(sequence, "MAX_CUT_KEYS", cut_keys)
+    got = job(spark, odd)
+    assert _shuffles(got) > 1
+    assert_same(got, odd, sql)
+
+
+@pytest.mark.parametrize("alerts", [c[1] for c in BY_KEY_SIZE], ids=[c[1].__name__ for c in BY_KEY_SIZE])
+def test_key_sizes_do_not_change_odd_rows(spark, monkeypatch, alerts):
+    monkeypatch.setattr(sequence, "MAX_WHOLE_ROWS", 60)
+    odd_values = {7: None, 11: float("nan"), 45: 90.0, 50: -0.0}
+    rows = [
+        (i * 3 + n, name, (i // 2) * 9_000, odd_values.get(i, 36.0 + i % 3))
+        for n, (name, size) in enumerate([("many", 90), ("few", 50), (None, 80)])
+        for i in range(size)
+    ]
+    r = spark.createDataFrame(rows + rows[40:60], "seq long, name string, ts_ms long, temperature double")
+    for readings in (r, r.limit(0)):
+        _same(sequence.by_key_size(readings, ["name"], 50_000, lambda part, width: alerts(part, width=width)), alerts(readings, width=1 << 62))
+    assert alerts(r, width=1 << 62).count() > 0
