sensor_sessions: find sessions of sensors with few readings in one shuffle

Symptom: The job shuffled eight times the size of its input.
Evidence: Finding the previous reading, numbering the sessions and grouping them each cut every sensor into buckets of event time. Over 2.9 million readings of 2,633 sensors this gave four shuffles of nearly all rows after the removal of copies, and 0.5 million summary rows in each of three smaller ones.
Fix: Sensors with up to 16,384 readings stay in one piece, so all three steps use one shuffle by name. Only larger sensors are cut into buckets as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 621 -> 410 s, shuffle 4.52 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 606 -> 336 MB; at 6 GB of input CPU 3074 -> 1776 s, shuffle 34.97 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 747 -> 675 MB; with hot keys, at 1 GB of input CPU 551 -> 500 s, shuffle 4.31 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 573 -> 336 MB.

@@ -27,16 +27,18 @@ def with_previous(
     value: Column,
     out: str,
     k: int = 1,
-    width: int | None = None,
+    width: float | None = None,
     descending: bool = False,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the row ``k`` places earlier in the key (null at the start).
 
     With ``descending`` the order is reversed, which gives the next row instead.
     """
+    sort = [F.col(c).desc() if descending else F.col(c) for c in order]
+    if width == WHOLE:
+        return df.withColumn(out, F.lag(value, k).over(Window.partitionBy(*keys).orderBy(*sort)))
     d = _bucketed(df.withColumn("_val", value), order[0], width)
     h = with_halo(d, keys, BUCKET, order, k, descending=descending)
-    sort = [F.col(c).desc() if descending else F.col(c) for c in order]
     w = Window.partitionBy(*keys, BUCKET).orderBy(*sort)
     return h.withColumn(out, F.lag("_val", k).over(w)).where(~F.col("_halo")).drop("_val", "_halo", "_before", BUCKET)
 
@@ -94,7 +96,7 @@ def with_running(
     order: Sequence[str],
     rank: str = "_rank",
     sums: dict[str, Column] | None = None,
-    width: int | None = None,
+    width: float | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row in its key (``rank``) and running sums.
 
@@ -102,6 +104,11 @@ def with_running(
     and including this one.
     """
     sums = sums or {}
+    if width == WHOLE:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        totals = {name: F.sum(expr).over(upto) for name, expr in sums.items()}
+        return df.withColumns({rank: F.row_number().over(w).cast("long"), **totals})
     d = _bucketed(shared(df), order[0], width)
     for name, expr in sums.items():
         d = d.withColumn(f"_v_{name}", expr)

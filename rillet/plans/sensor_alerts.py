@@ -79,7 +79,7 @@ def sensor_gap_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return gap_alerts(sensor_readings(spark, folder, "name", "ts_ms"), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
 
 
-def sessions(readings: DataFrame, gap_ms: int = 10_000, width: int | None = None) -> DataFrame:
+def sessions(readings: DataFrame, gap_ms: int = 10_000, width: float | None = None) -> DataFrame:
     """Per sensor, event-time sessions closing after more than ``gap_ms`` without readings."""
     r = readings.where(F.col("name").isNotNull())
     r = with_previous(r, ["name"], ["ts_ms", "seq"], F.col("ts_ms"), "_prev_ts", width=width)
@@ -96,7 +96,9 @@ def sessions(readings: DataFrame, gap_ms: int = 10_000, width: int | None = None
 
 def sensor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, sessions of readings separated by at most 10 seconds."""
-    return sessions(sensor_readings(spark, folder, "name", "ts_ms", "temperature"), width=order_width(spark, folder, "sensor_readings", "ts_ms"))
+    readings = sensor_readings(spark, folder, "name", "ts_ms", "temperature")
+    width = order_width(spark, folder, "sensor_readings", "ts_ms")
+    return by_key_size(readings, ["name"], width, lambda rows, width: sessions(rows, width=width))
 
 
 def alarm_episodes(readings: DataFrame, start: float = 36.4, end: float = 36.0, width: int | None = None) -> DataFrame:

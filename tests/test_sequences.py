@@ -77,6 +77,7 @@ def _shuffles(df):
 
 BY_KEY_SIZE = [
     (sa.rolling_zscore_alerts, sa.zscore_alerts, sa.ROLLING_ZSCORE_ALERTS_SQL),
+    (sa.sensor_sessions, sa.sessions, sa.SENSOR_SESSIONS_SQL),
 ]
 
 
@@ -97,16 +98,16 @@ def test_sensors_with_many_readings_are_cut(spark, odd, monkeypatch, job, _, sql
     assert_same(got, odd, sql)
 
 
-@pytest.mark.parametrize("alerts", [c[1] for c in BY_KEY_SIZE], ids=[c[1].__name__ for c in BY_KEY_SIZE])
-def test_key_sizes_do_not_change_odd_rows(spark, monkeypatch, alerts):
+@pytest.mark.parametrize("operator", [c[1] for c in BY_KEY_SIZE], ids=[c[1].__name__ for c in BY_KEY_SIZE])
+def test_key_sizes_do_not_change_odd_rows(spark, monkeypatch, operator):
     monkeypatch.setattr(sequence, "MAX_WHOLE_ROWS", 60)
     odd_values = {7: None, 11: float("nan"), 45: 90.0, 50: -0.0}
     rows = [
-        (i * 3 + n, name, (i // 2) * 9_000, odd_values.get(i, 36.0 + i % 3))
+        (i * 3 + n, name, (i // 2) * 9_000 + (i // 20) * 5_000, odd_values.get(i, 36.0 + i % 3))
         for n, (name, size) in enumerate([("many", 90), ("few", 50), (None, 80)])
         for i in range(size)
     ]
     r = spark.createDataFrame(rows + rows[40:60], "seq long, name string, ts_ms long, temperature double")
     for readings in (r, r.limit(0)):
-        _same(sequence.by_key_size(readings, ["name"], 50_000, lambda part, width: alerts(part, width=width)), alerts(readings, width=1 << 62))
-    assert alerts(r, width=1 << 62).count() > 0
+        _same(sequence.by_key_size(readings, ["name"], 50_000, lambda part, width: operator(part, width=width)), operator(readings, width=1 << 62))
+    assert operator(r, width=1 << 62).count() > 0
