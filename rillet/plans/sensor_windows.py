@@ -173,10 +173,16 @@ def count_updates(classified: DataFrame) -> DataFrame:
     # Accepted readings of one sensor and window all fall into its few seconds.
     place = F.row_number().over(Window.partitionBy(*window).orderBy("seq"))
     accepted = r.where(F.col("class") == "accepted").select(*window, "seq", place.alias("_place"))
-    renewed = accepted.join(on_time, window, "left").select(
-        *window, (F.coalesce("n", F.lit(0)) + F.col("_place")).alias("n"), F.col("seq").alias("late_seq")
+    met = on_time.join(accepted, window, "full")
+    first = F.struct("n", F.lit(None).cast("long").alias("late_seq"))
+    renewed = F.struct((F.coalesce("n", F.lit(0)) + F.col("_place")).alias("n"), F.col("seq").alias("late_seq"))
+    # A window's on-time result stands on the row of its first accepted reading, if it has any.
+    results = (
+        F.when(F.col("_place").isNull(), F.array(first))
+        .when(F.col("n").isNotNull() & (F.col("_place") == 1), F.array(first, renewed))
+        .otherwise(F.array(renewed))
     )
-    return on_time.withColumn("late_seq", F.lit(None).cast("long")).unionByName(renewed)
+    return met.select(*window, F.inline(results))
 
 
 def window_count_updates(spark: SparkSession, folder: str) -> DataFrame:
