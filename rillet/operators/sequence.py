sensor_sessions: deal whole sensors to tasks by the size of the table

Symptom: A task of the last step needed more memory than before sensors were kept whole.
Evidence: Over 8.8 million readings, a fifth of them from one sensor, the largest task took 369 MB, against 303 MB when all sensors were cut. It held about a million readings, their sessions, and both steps of grouping them.
Fix: Sensors that stay whole are dealt to one task for each 250,000 stored readings. rolling_zscore_alerts uses the same split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 621 -> 410 s, shuffle 4.52 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 606 -> 336 MB; at 6 GB of input CPU 3074 -> 1776 s, shuffle 34.97 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 747 -> 675 MB; with hot keys, at 1 GB of input CPU 551 -> 500 s, shuffle 4.31 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 573 -> 336 MB.

@@ -93,12 +93,14 @@ MAX_WHOLE_ROWS = MIN_BUCKET_ROWS
 MAX_CUT_KEYS = 10_000
 
 
-def by_key_size(df: DataFrame, keys: Sequence[str], width: int, job: Callable[[DataFrame, float], DataFrame]) -> DataFrame:
+def by_key_size(df: DataFrame, keys: Sequence[str], width: int, tasks: int, job: Callable[[DataFrame, float], DataFrame]) -> DataFrame:
     """``job(rows, width)`` over all of ``df``, cutting only keys of more than MAX_WHOLE_ROWS rows into buckets.
 
     Buckets are made for the rows of all keys together.  With many keys each has
     few rows in a bucket, often fewer than are copied into it.  Such keys get the
-    width WHOLE, and then one shuffle by key serves all steps of ``job``.
+    width WHOLE, and then one shuffle by key serves all steps of ``job``.  It
+    deals them to ``tasks`` tasks, each of which holds the state of all steps, so
+    that number must grow with the input.
 
     Every task gets the list of keys to cut.  It holds the MAX_CUT_KEYS largest
     at most, so any other key has less than that fraction of the rows.  Rows with
@@ -108,10 +110,10 @@ def by_key_size(df: DataFrame, keys: Sequence[str], width: int, job: Callable[[D
     counts = df.groupBy(*keys).count().where(F.col("count") > MAX_WHOLE_ROWS)
     large = shared(counts.orderBy(F.desc("count")).limit(MAX_CUT_KEYS).select(*keys))
     if large.isEmpty():
-        return job(df, WHOLE)
+        return job(df.repartition(tasks, *keys), WHOLE)
     large = F.broadcast(large)
     whole, cut = (df.join(large, list(keys), how) for how in ("left_anti", "left_semi"))
-    return job(whole, WHOLE).unionByName(job(cut, width))
+    return job(whole.repartition(tasks, *keys), WHOLE).unionByName(job(cut, width))
 
 
 def _window(keys: Sequence[str]) -> Window:

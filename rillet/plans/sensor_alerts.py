@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.keyed import with_previous, with_rolling_stats, with_running
 from rillet.operators.sequence import BUCKET, bucket_of, bucket_width, by_key_size, shared
-from rillet.sources.tables import order_width, sensor_readings
+from rillet.sources.tables import order_width, read_table, sensor_readings, tasks_for
 
 
 def _jumped(t: Column, prev: Column, threshold: float) -> Column:
@@ -57,7 +57,8 @@ def rolling_zscore_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Readings more than 3 standard deviations from the sensor's previous 100 valid readings."""
     readings = sensor_readings(spark, folder, "name", "ts_ms", "temperature")
     width = order_width(spark, folder, "sensor_readings", "ts_ms")
-    return by_key_size(readings, ["name"], width, lambda rows, width: zscore_alerts(rows, width=width))
+    tasks = tasks_for(read_table(spark, folder, "sensor_readings"))
+    return by_key_size(readings, ["name"], width, tasks, lambda rows, width: zscore_alerts(rows, width=width))
 
 
 def gap_alerts(readings: DataFrame, threshold_ms: int = 60_000, width: int | None = None) -> DataFrame:
@@ -98,7 +99,8 @@ def sensor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, sessions of readings separated by at most 10 seconds."""
     readings = sensor_readings(spark, folder, "name", "ts_ms", "temperature")
     width = order_width(spark, folder, "sensor_readings", "ts_ms")
-    return by_key_size(readings, ["name"], width, lambda rows, width: sessions(rows, width=width))
+    tasks = tasks_for(read_table(spark, folder, "sensor_readings"))
+    return by_key_size(readings, ["name"], width, tasks, lambda rows, width: sessions(rows, width=width))
 
 
 def alarm_episodes(readings: DataFrame, start: float = 36.4, end: float = 36.0, width: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rillet.operators import sequence
 from rillet.plans import counters as ct
 from rillet.plans import sensor_alerts as sa
+from rillet.sources import tables
 from rillet.sources.tables import counter_values, sensor_readings
 from tests.compare import assert_same
 
@@ -88,6 +89,12 @@ def test_sensors_with_few_readings_stay_whole(spark, sf001, job, _, sql):
     assert_same(got, sf001, sql)
 
 
+def test_whole_sensors_take_more_tasks_for_more_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_IN_TASK", 100)
+    rows = tables.read_table(spark, sf001, "sensor_readings").count()
+    assert sa.sensor_sessions(spark, sf001).rdd.getNumPartitions() >= rows / 100
+
+
 @pytest.mark.parametrize("job,_,sql", BY_KEY_SIZE, ids=[c[0].__name__ for c in BY_KEY_SIZE])
 @pytest.mark.parametrize("whole_rows,cut_keys", [(0, 10_000), (300, 10_000), (0, 2)])
 def test_sensors_with_many_readings_are_cut(spark, odd, monkeypatch, job, _, sql, whole_rows, cut_keys):
@@ -109,5 +116,5 @@ def test_key_sizes_do_not_change_odd_rows(spark, monkeypatch, operator):
     ]
     r = spark.createDataFrame(rows + rows[40:60], "seq long, name string, ts_ms long, temperature double")
     for readings in (r, r.limit(0)):
-        _same(sequence.by_key_size(readings, ["name"], 50_000, lambda part, width: operator(part, width=width)), operator(readings, width=1 << 62))
+        _same(sequence.by_key_size(readings, ["name"], 50_000, 4, lambda part, width: operator(part, width=width)), operator(readings, width=1 << 62))
     assert operator(r, width=1 << 62).count() > 0
